@@ -78,20 +78,35 @@ def fanout_suite_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_suite_join_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every join step of the desk's models against its baseline; the raw comments have none."""
-    d = Desk(spark, data_dir)
+    return growth_summary(_join_step_entries(Desk(spark, data_dir)))
+
+
+def _join_step_entries(d: Desk) -> list[SuiteEntry]:
+    # Every join step of the desk's models against its baseline, with drill-down keys.
     account_cases = models.account_cases_bag(d.accounts, d.cases)
-    entries = [
+    return [
         SuiteEntry("account_contacts", models.account_contacts_bag(d.accounts, d.contacts), d.accounts,
-                   weight=WEIGHT),
-        SuiteEntry("account_cases", account_cases, d.accounts, weight=WEIGHT),
+                   ("account_id",), weight=WEIGHT),
+        SuiteEntry("account_cases", account_cases, d.accounts, ("account_id",), weight=WEIGHT),
         SuiteEntry("account_case_comments", models.account_case_comments_bag(d.accounts, d.cases, d.case_comments),
-                   account_cases, weight=WEIGHT, base_weight=WEIGHT),
+                   account_cases, ("case_id",), weight=WEIGHT, base_weight=WEIGHT),
         SuiteEntry("account_case_history", models.account_case_history_bag(d.accounts, d.cases, d.case_history),
-                   account_cases, weight=WEIGHT, base_weight=WEIGHT),
-        SuiteEntry("users", d.users, models.no_duplicates(d.users)),
+                   account_cases, ("case_id",), weight=WEIGHT, base_weight=WEIGHT),
+        SuiteEntry("users", d.users, models.no_duplicates(d.users), ("customer_id",)),
         SuiteEntry("case_comments", d.case_comments, None),
     ]
-    return growth_summary(entries)
+
+
+def join_step_fanout_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every join step that grew, each key group with more than one row and its share."""
+    return growth_details(_join_step_entries(Desk(spark, data_dir)))
+
+
+def history_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key profile of ``account_case_history`` on ``case_id``, from per-key counts."""
+    d = Desk(spark, data_dir)
+    return _weighted_profile("account_case_history",
+                             models.account_case_history_bag(d.accounts, d.cases, d.case_history), ["case_id"])
 
 
 def case_comment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -627,3 +642,42 @@ FROM r LEFT JOIN c ON r.account_id = c.account_id
 """
 
 WRITE_AND_PROFILE_COMMENTS_SQL = _profile_sql("SELECT * FROM case_comments", "comment_id", "case_comments")
+
+HISTORY_FANOUT_PROFILE_SQL = _profile_sql(models.ACCOUNT_CASE_HISTORY_SQL, "case_id", "account_case_history")
+
+JOIN_STEP_FANOUT_DETAILS_SQL = f"""
+WITH ac AS ({models.ACCOUNT_CASES_SQL}),
+acn AS ({models.ACCOUNT_CONTACTS_SQL}),
+acc AS ({models.ACCOUNT_CASE_COMMENTS_SQL}),
+ach AS ({models.ACCOUNT_CASE_HISTORY_SQL}),
+nd AS ({models.NO_DUPLICATES_SQL}),
+grew AS (
+  SELECT 'account_contacts' AS model WHERE (SELECT count(*) FROM acn) > (SELECT count(*) FROM accounts)
+  UNION ALL SELECT 'account_cases' WHERE (SELECT count(*) FROM ac) > (SELECT count(*) FROM accounts)
+  UNION ALL SELECT 'account_case_comments' WHERE (SELECT count(*) FROM acc) > (SELECT count(*) FROM ac)
+  UNION ALL SELECT 'account_case_history' WHERE (SELECT count(*) FROM ach) > (SELECT count(*) FROM ac)
+  UNION ALL SELECT 'users' WHERE (SELECT count(*) FROM users) > (SELECT count(*) FROM nd)
+),
+d AS (
+  SELECT 'account_contacts' AS model, to_json(struct_pack(account_id := account_id))::VARCHAR AS group_key,
+         count(*)::BIGINT AS group_row_count, {_pct_sql('count(*)', '(SELECT count(*) FROM acn)')} AS percent_of_total
+  FROM acn GROUP BY account_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'account_cases', to_json(struct_pack(account_id := account_id))::VARCHAR, count(*)::BIGINT,
+         {_pct_sql('count(*)', '(SELECT count(*) FROM ac)')}
+  FROM ac GROUP BY account_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'account_case_comments', to_json(struct_pack(case_id := case_id))::VARCHAR, count(*)::BIGINT,
+         {_pct_sql('count(*)', '(SELECT count(*) FROM acc)')}
+  FROM acc GROUP BY case_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'account_case_history', to_json(struct_pack(case_id := case_id))::VARCHAR, count(*)::BIGINT,
+         {_pct_sql('count(*)', '(SELECT count(*) FROM ach)')}
+  FROM ach GROUP BY case_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'users', to_json(struct_pack(customer_id := customer_id))::VARCHAR, count(*)::BIGINT,
+         {_pct_sql('count(*)', '(SELECT count(*) FROM users)')}
+  FROM users GROUP BY customer_id HAVING count(*) > 1
+)
+SELECT d.* FROM d WHERE d.model IN (SELECT model FROM grew)
+"""

@@ -72,6 +72,8 @@ CASES = [
     (builds.account_case_history, models.ACCOUNT_CASE_HISTORY_SQL),
     (reports.daily_load_repeat_profile, reports.DAILY_LOAD_REPEAT_PROFILE_SQL),
     (reports.join_growth_by_level, reports.JOIN_GROWTH_BY_LEVEL_SQL),
+    (reports.history_fanout_profile, reports.HISTORY_FANOUT_PROFILE_SQL),
+    (reports.join_step_fanout_details, reports.JOIN_STEP_FANOUT_DETAILS_SQL),
 ]
 
 # Results whose row order is part of the answer.
