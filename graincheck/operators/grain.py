@@ -4,11 +4,19 @@ A column set is a *grain* of a table when its distinct combinations (NULL a
 value) are as many as the table's distinct rows. ``minimal_grains`` finds every
 grain of up to ``max_width`` columns of which no proper subset is a grain.
 
-Candidates are checked one width at a time. All candidates of a width are
-counted in one job with grouping sets, so the table is scanned once per width;
-supersets of grains already found are skipped, and so is any set whose
-per-column distinct counts multiply to fewer than the rows, since it cannot
-be a grain.
+Candidates are checked one width at a time, and three exact rules keep the work
+small:
+
+* supersets of grains already found are skipped;
+* a set whose columns' distinct counts multiply to fewer than the rows cannot be
+  a grain;
+* two rows that collide on a set also collide on each of its columns. So sets
+  containing the most selective column that is not a grain by itself (the
+  *anchor*) are checked only on the rows whose anchor value is shared with
+  another row; for a nearly unique column that is a small fraction of the table.
+
+Each width takes at most two grouping-sets jobs: one for the sets with the
+anchor, over the colliding rows, and one for the others, over all rows.
 """
 
 from __future__ import annotations
@@ -20,14 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """Distinct combinations of each column set, NULL a value, in one grouping-sets job."""
+def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> tuple[dict[tuple[str, ...], int], int]:
+    """Distinct combinations of each column set (NULL a value) and the row count, in one job.
+
+    All sets are counted with grouping sets over one scan; the row count is
+    the sum of the group sizes of any one set.
+    """
     if not sets:
-        return {}
+        return {}, rows.count()
     columns = sorted({c for s in sets for c in s}, key=rows.columns.index)
     grouped = rows.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in columns]).agg(
-        F.grouping_id().alias("__grain_gid"))
-    counts = grouped.groupBy("__grain_gid").agg(F.count(F.lit(1)).alias("n"))
+        F.grouping_id().alias("__grain_gid"), F.count(F.lit(1)).alias("__grain_rows"))
+    counts = grouped.groupBy("__grain_gid").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("__grain_rows").alias("rows"))
     # grouping_id sets bit (len - 1 - i) for every column i *not* in the set.
     width = len(columns)
     by_gid = {}
@@ -37,8 +50,18 @@ def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple
             if c not in s:
                 gid |= 1 << (width - 1 - i)
         by_gid[gid] = s
-    # One small row per candidate set comes back.
-    return {by_gid[r["__grain_gid"]]: r["n"] for r in counts.collect()}
+    # One small row per candidate set comes back; with no rows, none does.
+    result = counts.collect()
+    found = {by_gid[r["__grain_gid"]]: r["groups"] for r in result}
+    total = int(result[0]["rows"]) if result else 0
+    return {s: found.get(s, 0) for s in sets}, total
+
+
+def _colliding_rows(rows: DataFrame, anchor: str) -> DataFrame:
+    """Rows whose ``anchor`` value (NULL a value) is shared with another row."""
+    shared = rows.groupBy(anchor).agg(F.count(F.lit(1)).alias("__grain_n")).where(F.col("__grain_n") > 1)
+    return rows.join(shared.select(F.col(anchor).alias("__grain_anchor")),
+                     rows[anchor].eqNullSafe(F.col("__grain_anchor")), "left_semi")
 
 
 def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None = None
@@ -46,24 +69,30 @@ def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None
     """Minimal column sets of up to ``max_width`` columns identifying a distinct row of ``df``.
 
     Sets are returned in the table's column order, narrowest first. ``df``
-    should be checkpointed or written by the caller, since it is read once per
-    width.
+    should be checkpointed or written by the caller, since it is read a few
+    times per width.
     """
     columns = list(columns or df.columns)
     rows = df.select(*columns).distinct()
-    n = rows.count()
-    grains: list[tuple[str, ...]] = []
-    singles: dict[tuple[str, ...], int] = {}
-    for width in range(1, max_width + 1):
-        candidates = []
+    singles, n = _distinct_counts(rows, [(c,) for c in columns])
+    grains: list[tuple[str, ...]] = [s for s in singles if singles[s] == n]
+    selectivity = {c: singles[(c,)] for c in columns}
+    non_grains = [c for c in columns if (c,) not in grains]
+    anchor = max(non_grains, key=lambda c: selectivity[c]) if non_grains else None
+    for width in range(2, max_width + 1):
+        anchored, others = [], []
         for combo in combinations(columns, width):
             if any(set(g) <= set(combo) for g in grains):
                 continue
-            if width > 1 and prod(singles[(c,)] for c in combo) < n:
+            if prod(selectivity[c] for c in combo) < n:
                 continue
-            candidates.append(combo)
-        counts = _distinct_counts(rows, candidates)
-        if width == 1:
-            singles = counts
-        grains.extend(c for c in candidates if counts[c] == n)
+            (anchored if anchor in combo else others).append(combo)
+        found = []
+        if anchored:
+            counts, total = _distinct_counts(_colliding_rows(rows, anchor), anchored)
+            found.extend(s for s in anchored if counts[s] == total)
+        if others:
+            counts, total = _distinct_counts(rows, others)
+            found.extend(s for s in others if counts[s] == total)
+        grains.extend(sorted(found, key=lambda s: [columns.index(c) for c in s]))
     return grains
