@@ -1,7 +1,7 @@
 """Approximate and sampled measurements of fanout.
 
 For tables where an exact pass is too costly, these trade a bounded error for
-less work: HyperLogLog++ distinct counts, a Greenwald-Khanna quantile sketch,
+less work: HyperLogLog distinct counts, a Greenwald-Khanna quantile sketch,
 a sample-then-verify search for heavy keys, and a key-consistent sample for
 the rows-per-key ratio.
 """
@@ -17,16 +17,18 @@ from graincheck.functions import safe_ratio
 from graincheck.operators._kernel import as_keys, check_columns
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
     """One row: exact ``total_rows`` and ``approx_distinct_<column>`` per column.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (0.01 keeps the
-    error well inside 5%); NULLs are not counted. One pass, no shuffle of keys.
+    Apache DataSketches HLL sketches with ``2 ** lg_k`` buckets: lg_k 14 gives
+    a relative standard error near 0.8%, so a 5% bound holds by a wide margin.
+    NULLs are not counted. One pass; only the per-partition sketches move.
     """
     check_columns(df, list(columns))
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        *[F.approx_count_distinct(c, rsd).cast("double").alias(f"approx_distinct_{c}") for c in columns],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double").alias(f"approx_distinct_{c}")
+          for c in columns],
     )
 
 

@@ -44,7 +44,7 @@ def discover_case_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_comment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct comment ids and case ids of the raw comments, and the ratio."""
     comments = Desk(spark, data_dir).case_comments
-    est = approx_distinct(comments, ["comment_id", "case_id"], rsd=0.01)
+    est = approx_distinct(comments, ["comment_id", "case_id"])
     return est.select(
         "total_rows",
         F.col("approx_distinct_comment_id").alias("approx_distinct_comment_ids"),

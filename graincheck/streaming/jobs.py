@@ -158,19 +158,23 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
 def stream_daily_comment_volume(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct comments per written date (``created_date`` text), late arrivals included.
 
-    De-duplication state for a date is kept until the stream's event time has
-    moved ``LATE_ARRIVAL`` past it, which bounds the state while still counting
-    rows that arrive up to 90 days after they were written. Dates that are not
-    valid never expire.
+    The event time is the written date, capped at the load time since no
+    comment is loaded before it is written; a bogus future date therefore
+    cannot push the watermark ahead. De-duplication state for a comment is
+    kept until the event time has moved ``LATE_ARRIVAL`` past it, which bounds
+    the state while still counting rows that arrive up to 90 days after they
+    were written; a redelivery after that is late, so it is dropped, never
+    counted twice.
     """
     location = _location(spark, data_dir, "daily_comment_volume", warehouse)
     changes = f"{location}/changes"
+    written = F.try_to_timestamp(F.col("created_date"), F.lit("yyyy-MM-dd"))
     comments = _comments_stream(spark, data_dir).withColumn(
-        "written_at", F.try_to_timestamp(F.col("created_date"), F.lit("yyyy-MM-dd")))
+        "written_at", F.least(F.coalesce(written, F.col("loaded_at")), F.col("loaded_at")))
     daily = (
         comments.where(F.col("comment_id").isNotNull())
         .withWatermark("written_at", LATE_ARRIVAL)
-        .dropDuplicates(["created_date", "comment_id", "written_at"])
+        .dropDuplicatesWithinWatermark(["created_date", "comment_id"])
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("comments"))
     )

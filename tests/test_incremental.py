@@ -185,3 +185,31 @@ def test_validation_rules(spark, tmp_folder):
     reasons = {r["comment_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {"c2": "missing_case_id", "c3": "bad_created_date", "c4": "bad_created_date",
                        "c5": "bad_created_date", "c6": "bad_created_date", "c7": "missing_case_id"}
+
+
+def test_bogus_future_date_drops_nothing_later(spark, data_root, tmp_folder):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    src = f"{data_root}/sf0.001"
+    for name in OTHER_TABLES:
+        pq.write_table(pq.read_table(f"{src}/{name}.parquet"), f"{tmp_folder}/{name}.parquet")
+    folder = f"{tmp_folder}/case_comments.parquet"
+    os.makedirs(folder)
+    schema = pq.read_table(f"{src}/case_comments.parquet").schema
+    utc = dt.timezone.utc
+
+    def load(i, rows):
+        # Made-up comment rows; the first carries an impossible written date.
+        table = pa.Table.from_pylist(
+            [dict(comment_id=c, case_id="k", comment_body="b", created_date=d, is_public=True, loaded_at=t)
+             for c, d, t in rows], schema=schema)
+        pq.write_table(table, f"{folder}/part-{i}.parquet")
+
+    load(0, [("c1", "2999-01-01", dt.datetime(2024, 1, 1, tzinfo=utc))])
+    streaming_jobs.stream_daily_comment_volume(spark, tmp_folder, f"{tmp_folder}/wh").collect()
+    load(1, [("c2", "2024-01-02", dt.datetime(2024, 1, 3, tzinfo=utc)),
+             ("c1", "2999-01-01", dt.datetime(2024, 2, 1, tzinfo=utc))])
+    out = streaming_jobs.stream_daily_comment_volume(spark, tmp_folder, f"{tmp_folder}/wh").collect()
+    assert sorted(tuple(r) for r in out) == [("2024-01-02", 1), ("2999-01-01", 1)]
