@@ -49,9 +49,10 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str], ve
     """Current state after merging ``updates``: one row per key, the newest ``version``.
 
     New keys are inserted; an existing key is replaced only by a strictly newer
-    version (on a tie the rows are equal by contract, so either is the same
-    row). Merging the same updates again changes nothing, and the result does
-    not depend on how updates are split into batches or ordered.
+    version (rows tied on key and version are expected to be identical, so
+    either is the same row). Merging the same updates again changes nothing,
+    and the result does not depend on how updates are split into batches or
+    ordered.
     """
     combined = current.unionByName(updates.select(*current.columns))
     return keep_first(combined, list(keys), [F.col(version).desc_nulls_last()])

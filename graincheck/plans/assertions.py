@@ -3,7 +3,7 @@
 Each returns the violations of one test (no rows is a pass) or, for the suites
 of checks, one result row per check. Tests on the models count them through
 their bags (``graincheck.plans.models``) so that no test expands the joins it
-judges.
+checks.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def run_declared_checks_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key_ratio_sql(source: str, keys: str, limit: str) -> str:
-    # Reference SQL for one key-ratio test over ``source``.
+    # Expected-result SQL for one key-ratio test over ``source``.
     return f"""
 WITH t AS ({source}),
 s AS (SELECT (SELECT count(*) FROM t)::BIGINT AS row_count,

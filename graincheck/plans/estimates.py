@@ -95,7 +95,7 @@ def sampled_fanout_estimate(spark: SparkSession, data_dir: str, fraction: float
 
 
 def _grain_sql() -> str:
-    # Reference SQL: every column set of one to three columns, its distinct
+    # Expected-result SQL: every column set of one to three columns, its distinct
     # count against the distinct rows, and the minimal ones among the grains.
     cols = [f.name for f in CASES.fields]
     parts = []

@@ -234,7 +234,7 @@ def account_contacts_bag(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     return joined
 
 
-# Reference SQL for the models, written from their plain definitions (join
+# Expected-result SQL for the models, written from their plain definitions (join
 # first); the tests run it in DuckDB over the same extracts.
 
 ACCOUNT_CASES_SQL = """

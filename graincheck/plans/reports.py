@@ -420,7 +420,7 @@ def fanout_attribution_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL, written from the plain definitions (join first, count after);
+# Expected-result SQL, written from the plain definitions (join first, count after);
 # the tests run it in DuckDB over the same extracts.
 
 

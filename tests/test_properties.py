@@ -21,7 +21,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 def left_join(parent_rows, child_rows):
-    """Reference left join in plain Python: NULL keys never match."""
+    """A left join in plain Python: NULL keys never match."""
     out = []
     for pk, name in parent_rows:
         matches = [c for c in child_rows if pk is not None and c[1] == pk]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same extracts.
+"""Every job with expected-result SQL, compared with DuckDB over the same extracts.
 
 The SQL states each result from its plain definition (join first, count
 after), so these tests also check the rewrites the jobs use: bags instead of
@@ -94,6 +94,6 @@ def _data_dirs(root: str) -> list[str]:
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, job, sql):
+def test_job_matches_expected_sql(spark, data_root, job, sql):
     for data_dir in _data_dirs(data_root):
         assert_same(job(spark, data_dir), data_dir, sql, ordered=job in ORDERED)
