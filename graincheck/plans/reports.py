@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graincheck.functions import safe_ratio, utc_date
+from graincheck.functions import percent_half_up, safe_ratio, utc_date
 from graincheck.operators.bags import WEIGHT, bag_left_join, to_bag
 from graincheck.operators.profile import (
     PROFILE_COLUMNS,
@@ -243,6 +243,28 @@ def daily_load_repeat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def comment_orphan_rate_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC load date: comment rows, rows without a known case, and their share.
+
+    A row is an orphan when its ``case_id`` is NULL or names no case in the
+    cases extract. ``orphan_pct`` is rounded half up to two places. The case ids
+    are de-duplicated before the anti join, so only one row per case moves.
+    """
+    d = Desk(spark, data_dir)
+    comments = d.case_comments.select("case_id", utc_date(F.col("loaded_at")).alias("load_date"))
+    known = d.cases.where(F.col("case_id").isNotNull()).select(F.col("case_id").alias("__known")).distinct()
+    flagged = comments.join(known, comments["case_id"] == known["__known"], "left").select(
+        "load_date", F.col("__known").isNull().alias("orphan"))
+    per_day = flagged.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.count(F.when(F.col("orphan"), F.lit(1))).alias("orphan_rows"),
+    )
+    return per_day.select(
+        "load_date", "loaded_rows", "orphan_rows",
+        percent_half_up(F.col("orphan_rows"), F.col("loaded_rows")).alias("orphan_pct"),
+    )
+
+
 def latest_comment_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """One comment per case: the most recently written (ties: any one, whole row)."""
     comments = Desk(spark, data_dir).case_comments.where(F.col("case_id").isNotNull())
@@ -681,3 +703,14 @@ d AS (
 )
 SELECT d.* FROM d WHERE d.model IN (SELECT model FROM grew)
 """
+
+COMMENT_ORPHAN_RATE_BY_LOAD_DATE_SQL = f"""
+WITH k AS (SELECT DISTINCT case_id FROM cases WHERE case_id IS NOT NULL),
+f AS (
+  SELECT CAST(timezone('UTC', cc.loaded_at) AS DATE) AS load_date, k.case_id IS NULL AS orphan
+  FROM case_comments cc LEFT JOIN k ON cc.case_id = k.case_id
+)
+SELECT load_date, count(*)::BIGINT AS loaded_rows, count(*) FILTER (WHERE orphan)::BIGINT AS orphan_rows,
+       {_pct_sql('count(*) FILTER (WHERE orphan)', 'count(*)')} AS orphan_pct
+FROM f GROUP BY load_date
+"""

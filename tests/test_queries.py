@@ -74,6 +74,7 @@ CASES = [
     (reports.join_growth_by_level, reports.JOIN_GROWTH_BY_LEVEL_SQL),
     (reports.history_fanout_profile, reports.HISTORY_FANOUT_PROFILE_SQL),
     (reports.join_step_fanout_details, reports.JOIN_STEP_FANOUT_DETAILS_SQL),
+    (reports.comment_orphan_rate_by_load_date, reports.COMMENT_ORPHAN_RATE_BY_LOAD_DATE_SQL),
 ]
 
 # Results whose row order is part of the answer.
