@@ -4,21 +4,22 @@
   each failure labelled with the first rule it breaks;
 * ``merge_latest`` merges new versions into a current-state table keyed on a
   key, the newest version winning;
-* ``VersionedTable`` stores a table as numbered snapshots plus an append-only
-  commit log, so that merges are applied once, survive a stop, and can be
-  re-run without effect.
+* ``VersionedTable`` (kept in ``graincheck.sources.store``) holds a table's
+  versions in a commit log, so that merges are applied once, survive a stop,
+  and can be re-run without effect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from graincheck.operators.repair import keep_first
+from graincheck.sources.store import VersionedTable
+
+__all__ = ["VersionedTable", "merge_latest", "split_valid"]
 
 
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: str = "reason"
@@ -56,59 +57,3 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str], ve
     """
     combined = current.unionByName(updates.select(*current.columns))
     return keep_first(combined, list(keys), [F.col(version).desc_nulls_last()])
-
-
-class VersionedTable:
-    """A table kept as numbered Parquet snapshots plus an append-only commit log.
-
-    ``<location>/v=<n>`` holds snapshot ``n``; ``<location>/_commits`` is a
-    Parquet log of ``(version, batch_id)`` rows. A snapshot counts only once its
-    commit row is written, so a run stopped halfway leaves the last committed
-    snapshot current, and its rerun overwrites the uncommitted folder. Batch
-    ids already in the log are skipped, so re-running a batch changes nothing.
-    Old snapshots are kept for inspection.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.location}/_commits")
-        except AnalysisException:
-            return None
-
-    def state(self) -> tuple[int, set[str]]:
-        """Latest committed version (0 when none) and the batch ids applied so far."""
-        commits = self._commits()
-        if commits is None:
-            return 0, set()
-        # The commit log holds one small row per applied batch.
-        rows = commits.select("version", "batch_id").collect()
-        if not rows:
-            return 0, set()
-        return max(r["version"] for r in rows), {r["batch_id"] for r in rows}
-
-    def current(self) -> DataFrame:
-        """The latest committed snapshot; empty with the table's schema before the first."""
-        version, _ = self.state()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.location}/v={version}")
-
-    def apply(self, batch_id: str, build) -> DataFrame:
-        """Write ``build(current)`` as the next snapshot and commit it under ``batch_id``.
-
-        A batch id that is already committed is skipped. Returns the current
-        table after the call.
-        """
-        version, applied = self.state()
-        if batch_id in applied:
-            return self.current()
-        nxt = version + 1
-        build(self.current()).write.mode("overwrite").parquet(f"{self.location}/v={nxt}")
-        self.spark.createDataFrame([(nxt, batch_id)], "version int, batch_id string").write.mode(
-            "append").parquet(f"{self.location}/_commits")
-        return self.current()

@@ -2,8 +2,8 @@
 
 Each job takes the Spark session and the folder holding the raw extracts,
 reads them with their declared schemas, writes its result under the workspace
-(``graincheck.sources.store``), replacing an earlier build, and returns the
-table as written.
+(``graincheck.sources.store``) as a new committed version that replaces an
+earlier build without deleting it, and returns the table as written.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graincheck.operators.profile import row_counts
-from graincheck.operators.suite import Check, key_ratio_check, not_null_check, run_checks, write_and_profile
+from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, row_counts
+from graincheck.operators.suite import Check, key_ratio_check, not_null_check, run_checks
 from graincheck.operators.checks import check_base_count
 from graincheck.plans import models
 from graincheck.sources.desk import Desk
-from graincheck.sources.store import workspace, write_table
+from graincheck.sources.store import publish, workspace
 
 
 def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame, warehouse: str | None) -> DataFrame:
-    return write_table(df, f"{workspace(spark, data_dir, warehouse)}/{name}")
+    return publish(df, f"{workspace(spark, data_dir, warehouse)}/{name}")
 
 
 def build_account_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -91,11 +91,8 @@ def post_hook_profile_account_cases(spark: SparkSession, data_dir: str, warehous
     and the table stays in place whatever the profile shows.
     """
     d = Desk(spark, data_dir)
-    location = f"{workspace(spark, data_dir, warehouse)}/account_cases"
-    return write_and_profile(
-        models.account_cases(d.accounts, d.cases), ["account_id"], path=location,
-        mode="overwrite", model="account_cases",
-    )
+    written = _write(spark, data_dir, "account_cases", models.account_cases(d.accounts, d.cases), warehouse)
+    return key_profile(written, ["account_id"]).select(F.lit("account_cases").alias("model"), *PROFILE_COLUMNS)
 
 
 def log_row_count_around_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincheck.functions import is_iso_date
-from graincheck.operators.ingest import VersionedTable, merge_latest, split_valid
+from graincheck.operators.ingest import merge_latest, split_valid
 from graincheck.operators.repair import keep_first
 from graincheck.plans import models
 from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table, table_path
-from graincheck.sources.store import workspace, write_table
+from graincheck.sources.store import CommitLog, VersionedTable, publish, workspace
 from graincheck.streaming.changelog import run_available, stream_source_path
 
 def comment_rules() -> list:
@@ -35,12 +35,13 @@ def load_comments(raw: DataFrame, clean_location: str, quarantine_location: str)
     """Validate ``raw`` comments; write the quarantine and the clean table; return both as written.
 
     The clean table holds one row per valid ``comment_id``: its earliest
-    delivery by ``loaded_at``, all columns as delivered. Both writes replace an
-    earlier load, so a rerun over the same files leaves the same tables.
+    delivery by ``loaded_at``, all columns as delivered. Both tables are
+    published as new versions that replace an earlier load, so a rerun over
+    the same files leaves the same tables.
     """
     valid, rejected = split_valid(raw, comment_rules())
-    quarantine = write_table(rejected, quarantine_location)
-    clean = write_table(keep_first(valid, ["comment_id"], [F.col("loaded_at").asc()]), clean_location)
+    quarantine = publish(rejected, quarantine_location)
+    clean = publish(keep_first(valid, ["comment_id"], [F.col("loaded_at").asc()]), clean_location)
     return clean, quarantine
 
 
@@ -63,7 +64,7 @@ def quarantine_case_comments(spark: SparkSession, data_dir: str, warehouse: str
 def ingest_accounts_dedup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the accounts extract without its exact repeated rows, replacing an earlier load."""
     accounts = read_table(spark, data_dir, "accounts").distinct()
-    return write_table(accounts, f"{workspace(spark, data_dir, warehouse)}/accounts")
+    return publish(accounts, f"{workspace(spark, data_dir, warehouse)}/accounts")
 
 
 def dedupe_comment_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,24 +93,24 @@ def incremental_account_case_comments(spark: SparkSession, data_dir: str, wareho
     """``account_case_comments`` kept current as comment files arrive.
 
     Comments are read as a file stream; each micro-batch's rows are joined to
-    ``account_cases`` and written under their batch id, so a replayed batch
-    overwrites itself and the stream's checkpoint applies each file once across
+    ``account_cases`` and committed under their batch id, so a replayed batch
+    is applied once and the stream's checkpoint reads each file once across
     restarts. The table is the comment rows applied so far plus the padded
     rows of every case that has no comment yet: a case's padded row disappears
     as soon as its first comment arrives.
     """
     d = Desk(spark, data_dir)
     location = f"{workspace(spark, data_dir, warehouse)}/incremental_account_case_comments"
-    rows_location = f"{location}/rows"
+    rows = CommitLog(spark, f"{location}/rows")
     parents = models.account_cases_for_comments(d.accounts, d.cases)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        joined = models.attach_comments(parents, batch, padded=False)
-        joined.write.mode("overwrite").parquet(f"{rows_location}/batch_id={batch_id}")
+        rows.append(str(batch_id), models.attach_comments(parents, batch, padded=False))
 
     comments = spark.readStream.schema(CASE_COMMENTS).parquet(stream_source_path(data_dir, "case_comments"))
     run_available(comments.writeStream.foreachBatch(apply_batch), f"{location}/_checkpoint")
-    return models.current_account_case_comments(parents, spark, rows_location)
+    applied = rows.rows(models.attach_comments(parents, d.case_comments, padded=False).schema)
+    return models.current_account_case_comments(parents, applied.drop("batch"))
 
 
 INGEST_CASE_COMMENTS_CLEAN_SQL = """

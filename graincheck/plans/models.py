@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincheck.operators.bags import bag_left_join, to_bag
-from pyspark.sql import SparkSession
-from pyspark.sql.utils import AnalysisException
-
 from graincheck.operators.repair import (
     Link,
     attach_children,
@@ -96,24 +93,18 @@ def attach_comments(parents: DataFrame, comments: DataFrame, padded: bool = True
     return join_children(parents, comments, "case_id", COMMENT_COLUMNS)
 
 
-def current_account_case_comments(parents: DataFrame, spark: SparkSession, rows_location: str) -> DataFrame:
-    """``account_case_comments`` from comment rows applied so far (under ``rows_location``).
+def current_account_case_comments(parents: DataFrame, applied: DataFrame) -> DataFrame:
+    """``account_case_comments`` from the comment rows applied so far.
 
-    The applied rows, plus a padded row for every parent row whose case has no
-    applied comment yet.
+    ``applied`` holds joined comment rows (``attach_comments`` without
+    padding); every parent row whose case has no applied comment yet adds a
+    padded row.
     """
-    try:
-        rows = spark.read.parquet(rows_location).drop("batch_id")
-    except AnalysisException:
-        rows = None
-    if rows is None:
-        return attach_comments(parents, spark.createDataFrame([], "case_id string, comment_id string, "
-                                                              "comment_body string, created_date string"))
-    padded = pad_childless(parents, rows.select("case_id"), "case_id", [])
-    comment_types = dict(rows.dtypes)
+    padded = pad_childless(parents, applied.select("case_id"), "case_id", [])
+    comment_types = dict(applied.dtypes)
     padded = padded.select(*parents.columns, *[F.lit(None).cast(comment_types[c]).alias(c)
                                                for c in COMMENT_COLUMNS.values()])
-    return rows.select(*parents.columns, *COMMENT_COLUMNS.values()).unionByName(padded)
+    return applied.select(*parents.columns, *COMMENT_COLUMNS.values()).unionByName(padded)
 
 
 def account_cases_with_fix(accounts: DataFrame, cases: DataFrame, comments: DataFrame) -> DataFrame:

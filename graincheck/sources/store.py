@@ -3,17 +3,27 @@
 Jobs write under a *workspace*: a folder on storage that every executor can
 reach. Unless a job is given one, the workspace is the shared folder the
 cluster names in ``spark.checkpoint.dir`` (or the Spark context's checkpoint
-folder), never a machine-local temporary folder. Tables are Parquet folders
-named after the table inside the workspace; reading one back cuts the lineage
-of the plan that produced it.
+folder), never a machine-local temporary folder.
+
+Nothing is ever overwritten or deleted. A table is a ``CommitLog``: every write
+goes to a fresh attempt folder, and only a row appended to the log's commit
+table makes it visible. A job that dies halfway leaves an attempt nobody reads,
+and the previous version stays current; a replayed batch is recognised by its
+id and skipped. ``publish`` replaces a table's contents this way, and
+``VersionedTable`` merges new rows into its latest version.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,8 +48,8 @@ def shared_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """A stable workspace folder for jobs over the extracts in ``data_dir``.
 
-    The same inputs map to the same folder, so a rerun replaces its earlier
-    outputs; different inputs never share one.
+    The same inputs map to the same folder, so a rerun publishes a new version
+    of the same tables; different inputs never share one.
     """
     if root is not None:
         return root.rstrip("/")
@@ -47,11 +57,112 @@ def workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> st
     return f"{shared_root(spark)}/graincheck/{digest}"
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table at ``location`` and return the table as written.
+COMMITS_SCHEMA = "batch string, attempt string, seq long"
+
+
+class CommitLog:
+    """Batches of rows under ``location``, visible once committed.
 
-    ``overwrite`` replaces an earlier version of the same table; ``error``
-    refuses an existing location.
+    ``<location>/data/batch=<id>/attempt=<uuid>`` holds one write attempt;
+    ``<location>/_commits`` is a Parquet table of ``(batch, attempt, seq)``
+    rows. The first committed attempt of a batch is the batch; later attempts
+    of a committed batch are never made.
     """
-    df.write.mode(mode).format("parquet").save(location)
-    return df.sparkSession.read.parquet(location)
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def _commit_table(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.location}/_commits")
+        except AnalysisException:
+            return None
+
+    def commits(self) -> list[tuple[str, str, int]]:
+        """Committed ``(batch, attempt, seq)`` in commit order, one per batch."""
+        table = self._commit_table()
+        if table is None:
+            return []
+        # The commit table holds one small row per committed batch.
+        rows = sorted(table.collect(), key=lambda r: r["seq"])
+        first: dict[str, tuple[str, str, int]] = {}
+        for r in rows:
+            first.setdefault(r["batch"], (r["batch"], r["attempt"], r["seq"]))
+        return sorted(first.values(), key=lambda c: c[2])
+
+    def append(self, batch: str, df: DataFrame) -> bool:
+        """Write ``df`` as ``batch`` and commit it; False when the batch was already committed."""
+        committed = self.commits()
+        if any(b == batch for b, _, _ in committed):
+            return False
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.location}/data/batch={batch}/attempt={attempt}")
+        seq = max((s for _, _, s in committed), default=0) + 1
+        self.spark.createDataFrame([(batch, attempt, seq)], COMMITS_SCHEMA).write.mode("append").parquet(
+            f"{self.location}/_commits")
+        return True
+
+    def batch(self, batch: str, attempt: str, schema: StructType) -> DataFrame:
+        """The rows of one committed batch."""
+        return self.spark.read.schema(schema).parquet(f"{self.location}/data/batch={batch}/attempt={attempt}")
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """Rows of every committed batch, with their ``batch`` id; empty before the first."""
+        full = StructType(list(schema.fields) + [StructField("batch", StringType()),
+                                                  StructField("attempt", StringType())])
+        table = self._commit_table()
+        if table is None:
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("string"))
+        data = self.spark.read.schema(full).option("basePath", f"{self.location}/data").parquet(
+            f"{self.location}/data")
+        first = table.groupBy("batch").agg(F.min_by("attempt", "seq").alias("attempt"))
+        return data.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+class VersionedTable:
+    """A table whose versions are the committed batches of a ``CommitLog``.
+
+    ``apply`` writes the next version from the current one and commits it
+    under a batch id: a batch id already committed is skipped, so re-running a
+    merge changes nothing, and a run stopped before its commit leaves the
+    previous version current.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        self.spark = spark
+        self.log = CommitLog(spark, location)
+        self.schema = schema
+
+    def state(self) -> tuple[int, set[str]]:
+        """Number of committed versions and the batch ids applied so far."""
+        commits = self.log.commits()
+        return len(commits), {b for b, _, _ in commits}
+
+    def current(self) -> DataFrame:
+        """The latest committed version; empty with the table's schema before the first."""
+        commits = self.log.commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        batch, attempt, _ = commits[-1]
+        return self.log.batch(batch, attempt, self.schema)
+
+    def apply(self, batch_id: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Commit ``build(current)`` as the next version under ``batch_id``; return the current table."""
+        self.log.append(batch_id, build(self.current()))
+        return self.current()
+
+
+def publish(df: DataFrame, location: str) -> DataFrame:
+    """Replace the table at ``location`` with ``df`` and return it as written.
+
+    The new contents become a new committed version; earlier versions stay on
+    storage, untouched, and a failed write leaves the previous version current.
+    """
+    table = VersionedTable(df.sparkSession, location, df.schema)
+    return table.apply(f"publish-{uuid.uuid4().hex}", lambda current: df)
+
+
+def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The current version of a table written with ``publish``."""
+    return VersionedTable(spark, location, schema).current()

@@ -1,18 +1,22 @@
 """Restartable streaming sinks built from micro-batches.
 
 A stateful streaming query in update mode emits, per micro-batch, the rows
-whose state changed. ``write_batch`` stores each micro-batch's rows under its
-batch id, overwriting that folder, so a batch replayed after a failure
-replaces itself instead of adding twice; the query's checkpoint guarantees
-every input file is processed once. ``read_changes`` reads all batches back,
-and a job's current view is an aggregate over them.
+whose state changed. ``write_batch`` commits each micro-batch's rows to a
+``CommitLog`` under its batch id: a batch replayed after a failure is already
+committed and is skipped, and a write that died before its commit is never
+read. The query's checkpoint guarantees every input file is processed once.
+``read_changes`` reads all committed batches back, and a job's current view is
+an aggregate over them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
+
+from graincheck.sources.store import CommitLog
 
 
 def stream_source_path(data_dir: str, name: str) -> str:
@@ -26,16 +30,16 @@ def stream_source_path(data_dir: str, name: str) -> str:
 
 
 def write_batch(batch: DataFrame, location: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as ``<location>/batch_id=<id>``, replacing a replay."""
-    batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+    """Commit one micro-batch's rows under ``location``; a replayed batch is skipped."""
+    CommitLog(batch.sparkSession, location).append(str(batch_id), batch)
 
 
-def read_changes(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """All stored micro-batch rows with their ``batch_id``; empty before the first batch."""
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+def read_changes(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
+    """All committed micro-batch rows with their ``batch_id``; empty before the first."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    rows = CommitLog(spark, location).rows(schema)
+    return rows.withColumn("batch_id", F.col("batch").cast("long")).drop("batch")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graincheck.operators.ingest import VersionedTable, merge_latest
+from graincheck.sources.store import CommitLog, publish
 from graincheck.plans import ingest, models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.streaming import jobs as streaming_jobs
@@ -148,10 +149,11 @@ def test_upsert_survives_a_stop(spark, data_root, tmp_folder):
     table = VersionedTable(spark, location, CASES)
     table.apply("first", lambda cur: merge_latest(cur, cases.where(F.year("last_modified") == 2023),
                                                    ["case_id"], "last_modified"))
-    # A stop after writing the next snapshot but before committing it leaves
-    # a stray folder that is not part of the table.
-    cases.limit(3).write.parquet(f"{location}/v=2")
+    # A stop after writing the next version but before committing it leaves
+    # an attempt folder that is not part of the table.
+    cases.limit(3).write.parquet(f"{location}/data/batch=rest/attempt=stopped")
     assert table.state()[0] == 1
+    assert table.current().count() == cases.where(F.year("last_modified") == 2023).select("case_id").distinct().count()
     table.apply("rest", lambda cur: merge_latest(cur, cases, ["case_id"], "last_modified"))
     expected = merge_latest(spark.createDataFrame([], CASES), cases, ["case_id"], "last_modified")
     assert sorted(table.current().collect()) == sorted(expected.collect())
@@ -213,3 +215,27 @@ def test_bogus_future_date_drops_nothing_later(spark, data_root, tmp_folder):
              ("c1", "2999-01-01", dt.datetime(2024, 2, 1, tzinfo=utc))])
     out = streaming_jobs.stream_daily_comment_volume(spark, tmp_folder, f"{tmp_folder}/wh").collect()
     assert sorted(tuple(r) for r in out) == [("2024-01-02", 1), ("2999-01-01", 1)]
+
+
+def test_publish_replaces_without_deleting(spark, tmp_folder):
+    location = f"{tmp_folder}/table"
+    first = publish(spark.range(3), location)
+    assert first.count() == 3
+    second = publish(spark.range(5), location)
+    assert second.count() == 5
+    log = CommitLog(spark, location)
+    assert len(log.commits()) == 2
+    # The first version is still on storage, untouched.
+    batch, attempt, _ = log.commits()[0]
+    assert spark.read.parquet(f"{location}/data/batch={batch}/attempt={attempt}").count() == 3
+
+
+def test_commit_log_skips_replayed_batches(spark, tmp_folder):
+    log = CommitLog(spark, f"{tmp_folder}/log")
+    assert log.append("0", spark.range(2)) is True
+    assert log.append("0", spark.range(7)) is False
+    assert log.append("1", spark.range(1)) is True
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    rows = log.rows(StructType([StructField("id", LongType())]))
+    assert sorted((r["batch"], r["id"]) for r in rows.collect()) == [("0", 0), ("0", 1), ("1", 0)]
