@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 
@@ -91,17 +92,21 @@ class CommitLog:
             first.setdefault(r["batch"], (r["batch"], r["attempt"], r["seq"]))
         return sorted(first.values(), key=lambda c: c[2])
 
-    def append(self, batch: str, df: DataFrame) -> bool:
-        """Write ``df`` as ``batch`` and commit it; False when the batch was already committed."""
-        committed = self.commits()
-        if any(b == batch for b, _, _ in committed):
-            return False
+    def append(self, batch: str, df: DataFrame, known_new: bool = False) -> str | None:
+        """Write ``df`` as ``batch`` and commit it; return its attempt, or None when already committed.
+
+        ``known_new`` skips the check for an earlier commit of ``batch``, for
+        callers that just made the id up or have checked it themselves.
+        """
+        if not known_new and any(b == batch for b, _, _ in self.commits()):
+            return None
         attempt = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.location}/data/batch={batch}/attempt={attempt}")
-        seq = max((s for _, _, s in committed), default=0) + 1
+        # One writer per log: the clock orders its commits.
+        seq = time.time_ns()
         self.spark.createDataFrame([(batch, attempt, seq)], COMMITS_SCHEMA).write.mode("append").parquet(
             f"{self.location}/_commits")
-        return True
+        return attempt
 
     def batch(self, batch: str, attempt: str, schema: StructType) -> DataFrame:
         """The rows of one committed batch."""
@@ -149,8 +154,13 @@ class VersionedTable:
 
     def apply(self, batch_id: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit ``build(current)`` as the next version under ``batch_id``; return the current table."""
-        self.log.append(batch_id, build(self.current()))
-        return self.current()
+        commits = self.log.commits()
+        if any(b == batch_id for b, _, _ in commits):
+            return self.current()
+        current = (self.log.batch(commits[-1][0], commits[-1][1], self.schema) if commits
+                   else self.spark.createDataFrame([], self.schema))
+        attempt = self.log.append(batch_id, build(current), known_new=True)
+        return self.log.batch(batch_id, attempt, self.schema)
 
 
 def publish(df: DataFrame, location: str) -> DataFrame:
@@ -159,8 +169,10 @@ def publish(df: DataFrame, location: str) -> DataFrame:
     The new contents become a new committed version; earlier versions stay on
     storage, untouched, and a failed write leaves the previous version current.
     """
-    table = VersionedTable(df.sparkSession, location, df.schema)
-    return table.apply(f"publish-{uuid.uuid4().hex}", lambda current: df)
+    log = CommitLog(df.sparkSession, location)
+    batch = f"publish-{uuid.uuid4().hex}"
+    attempt = log.append(batch, df, known_new=True)
+    return log.batch(batch, attempt, df.schema)
 
 
 def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

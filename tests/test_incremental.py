@@ -232,9 +232,9 @@ def test_publish_replaces_without_deleting(spark, tmp_folder):
 
 def test_commit_log_skips_replayed_batches(spark, tmp_folder):
     log = CommitLog(spark, f"{tmp_folder}/log")
-    assert log.append("0", spark.range(2)) is True
-    assert log.append("0", spark.range(7)) is False
-    assert log.append("1", spark.range(1)) is True
+    assert log.append("0", spark.range(2)) is not None
+    assert log.append("0", spark.range(7)) is None
+    assert log.append("1", spark.range(1)) is not None
     from pyspark.sql.types import LongType, StructField, StructType
 
     rows = log.rows(StructType([StructField("id", LongType())]))
