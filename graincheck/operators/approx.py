@@ -75,6 +75,37 @@ def heavy_hitters(
     )
 
 
+def sampled_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    min_share: float = 0.001,
+    sample_rows: int = 1_000_000,
+    seed: int = 23,
+) -> DataFrame:
+    """Keys that look hot in a sample, with their estimated row counts (``est_rows``).
+
+    Keys with at least ``min_share`` of the sampled rows qualify, so there are
+    at most ``1 / min_share`` of them: a proven bound that makes the result safe
+    to broadcast. The counts are scaled up from the sample; use them to size
+    work, not to report. NULL keys are left out, since they never join.
+    """
+    keys = list(keys)
+    check_columns(df, keys)
+    present = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        present = present & F.col(k).isNotNull()
+    keyed = df.select(*keys).where(present)
+    total = keyed.count()
+    if total == 0:
+        return keyed.select(*keys, F.lit(0.0).alias("est_rows")).limit(0)
+    fraction = min(1.0, sample_rows / total)
+    sample = keyed.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keyed
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__grain_n"))
+    sampled_total = max(1, int(total * fraction))
+    return counts.where(F.col("__grain_n") >= F.lit(min_share * sampled_total)).select(
+        *keys, (F.col("__grain_n") / F.lit(fraction)).alias("est_rows"))
+
+
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float], names: Sequence[str],
                      accuracy: int = 10_000) -> DataFrame:
     """One row: approximate quantiles of ``column`` and its exact maximum (``max_<column>``).

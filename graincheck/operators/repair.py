@@ -97,12 +97,60 @@ def join_children(
     child: DataFrame,
     on: str | tuple[str, str] | Sequence[tuple[str, str]],
     child_columns: Mapping[str, str] | Sequence[str] | None = None,
+    split_hot_keys: bool = False,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
-    """The matched half of ``attach_children``: one row per (parent, matching child) pair."""
+    """The matched half of ``attach_children``: one row per (parent, matching child) pair.
+
+    With ``split_hot_keys``, keys that a sample shows holding more than
+    ``rows_per_task`` child rows are salted: each such key's child rows are
+    spread over ``ceil(rows / rows_per_task)`` buckets by a hash of the row,
+    which is stable across task retries, and its parent rows are copied once
+    per bucket. The join then runs on (key, bucket), so no single task receives
+    a hot key whole, whether or not adaptive execution is on. The result is
+    the same rows as without it.
+    """
     pairs, child_columns, renamed = _prepare(parent, child, on, child_columns)
-    return parent.join(renamed, _condition(parent, renamed, pairs), "inner").select(
-        *[parent[c] for c in parent.columns], *[renamed[c] for c in child_columns.values()]
+    if not split_hot_keys:
+        return parent.join(renamed, _condition(parent, renamed, pairs), "inner").select(
+            *[parent[c] for c in parent.columns], *[renamed[c] for c in child_columns.values()]
+        )
+    from graincheck.operators.approx import sampled_hot_keys
+
+    key_cols = [f"__grain_k{i}" for i in range(len(pairs))]
+    hot = sampled_hot_keys(renamed, key_cols).select(
+        *key_cols,
+        F.greatest(F.lit(1), F.ceil(F.col("est_rows") / F.lit(rows_per_task)).cast("int")).alias("__grain_buckets"),
     )
+    buckets = F.coalesce(F.col("__grain_buckets"), F.lit(1))
+    child_side = (
+        renamed.join(F.broadcast(hot), key_cols, "left")
+        .withColumn("__grain_salt", F.pmod(F.xxhash64(*[F.col(c) for c in renamed.columns]), buckets).cast("int"))
+        .drop("__grain_buckets")
+        .alias("__grain_c")
+    )
+    parent_hot = hot.select(*[F.col(k).alias(f"__grain_p{i}") for i, k in enumerate(key_cols)],
+                            "__grain_buckets").alias("__grain_h")
+    base = parent.alias("__grain_b")
+    hot_cond = None
+    for i, (p, _) in enumerate(pairs):
+        term = _qualified("__grain_b", p) == _qualified("__grain_h", f"__grain_p{i}")
+        hot_cond = term if hot_cond is None else hot_cond & term
+    parent_side = base.join(F.broadcast(parent_hot), hot_cond, "left").select(
+        *[_qualified("__grain_b", c).alias(c) for c in parent.columns],
+        F.explode(F.sequence(F.lit(0), buckets - 1)).alias("__grain_salt"),
+    ).alias("__grain_p")
+    cond = _qualified("__grain_p", "__grain_salt") == _qualified("__grain_c", "__grain_salt")
+    for i, (p, _) in enumerate(pairs):
+        cond = cond & (_qualified("__grain_p", p) == _qualified("__grain_c", f"__grain_k{i}"))
+    return parent_side.join(child_side, cond, "inner").select(
+        *[_qualified("__grain_p", c).alias(c) for c in parent.columns],
+        *[_qualified("__grain_c", c).alias(c) for c in child_columns.values()],
+    )
+
+
+def _qualified(alias: str, name: str) -> Column:
+    return F.col(f"`{alias}`.`{name}`")
 
 
 def pad_childless(
@@ -130,6 +178,7 @@ def attach_children(
     child: DataFrame,
     on: str | tuple[str, str] | Sequence[tuple[str, str]],
     child_columns: Mapping[str, str] | Sequence[str] | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Left-join: one row per (parent row, matching child row), childless parents padded.
 
@@ -143,8 +192,9 @@ def attach_children(
     the distinct child keys) rather than a left outer join: adaptive execution
     can split a skewed key on either side of an inner join, but only the
     preserved side of an outer join, and here the skew is in the children.
+    ``split_hot_keys`` salts hot keys explicitly (see ``join_children``).
     """
-    return join_children(parent, child, on, child_columns).unionByName(
+    return join_children(parent, child, on, child_columns, split_hot_keys).unionByName(
         pad_childless(parent, child, on, child_columns)
     )
 
@@ -154,13 +204,15 @@ class Link:
     """One one-to-many step of a join chain.
 
     ``child`` joins the rows built so far where ``parent_on`` equals
-    ``child_on``; ``columns`` picks (and optionally renames) child columns.
+    ``child_on``; ``columns`` picks (and optionally renames) child columns;
+    ``split_hot_keys`` salts keys that hold very many children.
     """
 
     child: DataFrame
     parent_on: str
     child_on: str
     columns: Mapping[str, str] | Sequence[str] | None = field(default=None)
+    split_hot_keys: bool = False
 
 
 def join_chain(root: DataFrame, links: Sequence[Link]) -> DataFrame:
@@ -173,7 +225,7 @@ def join_chain(root: DataFrame, links: Sequence[Link]) -> DataFrame:
     """
     out = root
     for link in links:
-        out = attach_children(out, link.child, (link.parent_on, link.child_on), link.columns)
+        out = attach_children(out, link.child, (link.parent_on, link.child_on), link.columns, link.split_hot_keys)
     return out
 
 

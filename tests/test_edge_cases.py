@@ -163,3 +163,13 @@ def test_bad_keys_raise(spark):
         top_duplicate_keys(df, ["row_count"])
     with pytest.raises(ValueError):
         key_profile(df, ["missing"])
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from graincheck.operators.repair import join_children
+
+    parents = spark.createDataFrame([("k", "p1"), ("k", "p2"), ("j", "p3")], "id string, name string")
+    children = spark.createDataFrame([(f"c{i}", "k") for i in range(300)] + [("x", "j")], "cid string, id string")
+    salted = join_children(parents, children, "id", split_hot_keys=True, rows_per_task=50)
+    assert salted.count() == 601
+    assert sorted(salted.where(F.col("id") == "j").collect()) == [("j", "p3", "x")]

@@ -164,3 +164,14 @@ def test_fanout_attribution_adds_up(spark, desk_dir):
     assert all(s["extra_rows"] >= 0 for s in steps)
     assert sum(s["extra_rows"] for s in steps) == total - steps[0]["row_count"]
     assert sum(s["percent_of_extra"] for s in steps) == pytest.approx(100.0)
+
+
+def test_salting_the_hot_case_keeps_every_row(spark, desk_dir):
+    from graincheck.operators.repair import join_children
+
+    d = Desk(spark, desk_dir)
+    parents = models.account_cases_for_comments(d.accounts, d.cases)
+    plain = join_children(parents, d.case_comments, "case_id", models.COMMENT_COLUMNS)
+    salted = join_children(parents, d.case_comments, "case_id", models.COMMENT_COLUMNS,
+                           split_hot_keys=True, rows_per_task=100)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))

@@ -92,3 +92,16 @@ def test_keep_first_restores_the_grain(spark, rows):
     for k, v in rows:
         best[k] = max(best.get(k, v), v)
     assert {(r["k"], r["v"]) for r in kept.collect()} == set(best.items())
+
+
+@SETTINGS
+@given(parents, st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3", None]), keys), max_size=30))
+def test_salted_join_equals_plain_join(spark, parent_rows, child_rows):
+    from graincheck.operators.repair import join_children
+
+    # Hot keys: every key with more than two children is split into buckets.
+    p = spark.createDataFrame(parent_rows, "id string, name string")
+    c = spark.createDataFrame(child_rows + [("hot", "a")] * 12, "cid string, id string")
+    plain = Counter(map(tuple, join_children(p, c, "id").collect()))
+    salted = join_children(p, c, "id", split_hot_keys=True, rows_per_task=2)
+    assert Counter(map(tuple, salted.collect())) == plain
