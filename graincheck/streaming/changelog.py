@@ -42,6 +42,21 @@ def read_changes(spark: SparkSession, location: str, schema: str | StructType) -
     return rows.withColumn("batch_id", F.col("batch").cast("long")).drop("batch")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, off the JVM heap, unless the session names a store.
+
+    Exact de-duplication keeps one state entry per id seen, which outgrows an
+    executor's heap on large streams. A stream records its store in its
+    checkpoint, so a restart keeps the store it started with.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; rerunning resumes from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

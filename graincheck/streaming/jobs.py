@@ -6,8 +6,8 @@ returning the current result. Rerunning a job resumes from its checkpoint:
 files already processed are not read again and nothing is counted twice.
 
 Exact distinct counts need to remember every id seen, so those jobs keep
-their de-duplication state for as long as late rows may arrive; on a cluster,
-the RocksDB state store provider keeps that state off the JVM heap.
+their de-duplication state for as long as late rows may arrive. Unless the
+session names a state store, they keep it in RocksDB, off the JVM heap.
 """
 
 from __future__ import annotations
@@ -21,7 +21,13 @@ from graincheck.operators.profile import key_profile
 from graincheck.operators.repair import keep_first
 from graincheck.sources.desk import CASE_COMMENTS, USERS
 from graincheck.sources.store import workspace
-from graincheck.streaming.changelog import read_changes, run_available, stream_source_path, write_batch
+from graincheck.streaming.changelog import (
+    prefer_rocksdb_state,
+    read_changes,
+    run_available,
+    stream_source_path,
+    write_batch,
+)
 
 # Rows may arrive up to this long after the date they were written; daily
 # volumes keep their de-duplication state at least that long.
@@ -29,6 +35,7 @@ LATE_ARRIVAL = "91 days"
 
 
 def _comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_rocksdb_state(spark)
     return spark.readStream.schema(CASE_COMMENTS).parquet(stream_source_path(data_dir, "case_comments"))
 
 
@@ -144,6 +151,7 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
     """
     location = _location(spark, data_dir, "users_latest", warehouse)
     changes = f"{location}/changes"
+    prefer_rocksdb_state(spark)
     users = spark.readStream.schema(USERS).parquet(stream_source_path(data_dir, "users"))
     latest = users.groupBy("customer_id").agg(
         F.max(F.struct(_newest().alias("rank"), F.col("name"), F.col("email"))).alias("v"))
