@@ -217,13 +217,12 @@ def account_case_history_bag(accounts: DataFrame, cases: DataFrame, history: Dat
 
 
 def account_contacts_bag(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``account_id``, ``weight``: rows of ``account_contacts`` per account."""
-    joined = bag_left_join(
+    """``account_id``, ``contact_id``, ``weight``: rows of ``account_contacts`` per pair."""
+    return bag_left_join(
         to_bag(accounts, ["account_id"]),
-        to_bag(contacts, ["account_id"]).withColumnRenamed("account_id", "__contact_account"),
+        to_bag(contacts, ["account_id", "contact_id"]).withColumnRenamed("account_id", "__contact_account"),
         ("account_id", "__contact_account"),
     )
-    return joined
 
 
 # Expected-result SQL for the models, written from their plain definitions (join

@@ -102,6 +102,16 @@ def join_step_fanout_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_details(_join_step_entries(Desk(spark, data_dir)))
 
 
+def account_contacts_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key profile of ``account_contacts`` on ``(account_id, contact_id)``, from per-key counts.
+
+    The pair should identify a row; repeated account or contact rows multiply it.
+    """
+    d = Desk(spark, data_dir)
+    return _weighted_profile("account_contacts", models.account_contacts_bag(d.accounts, d.contacts),
+                             ["account_id", "contact_id"])
+
+
 def history_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key profile of ``account_case_history`` on ``case_id``, from per-key counts."""
     d = Desk(spark, data_dir)
@@ -714,3 +724,6 @@ SELECT load_date, count(*)::BIGINT AS loaded_rows, count(*) FILTER (WHERE orphan
        {_pct_sql('count(*) FILTER (WHERE orphan)', 'count(*)')} AS orphan_pct
 FROM f GROUP BY load_date
 """
+
+ACCOUNT_CONTACTS_KEY_PROFILE_SQL = _profile_sql(models.ACCOUNT_CONTACTS_SQL, "account_id, contact_id",
+                                                "account_contacts")

@@ -46,8 +46,10 @@ def test_attach_children_is_a_left_join(spark, parent_rows, child_rows):
 def test_rollup_equals_join_then_group(spark, parent_rows, child_rows):
     p = spark.createDataFrame(parent_rows, "id string, name string")
     c = spark.createDataFrame(child_rows, "cid string, id string")
-    got = {(r[0], r[1]): (r[2], r[3]) for r in
-           rollup_children(p, c, "id", ["id", "name"], counts={"n": "cid"}, maxes={"m": "cid"}).collect()}
+    rolled = rollup_children(p, c, "id", ["id", "name"], counts={"n": "cid"}, maxes={"m": "cid"})
+    # The rollup restores the parent grain: its group columns identify a row.
+    assert check_key_ratio(rolled, ["id", "name"], 1.0).count() == 0
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rolled.collect()}
     want: dict = {}
     for pk, name, cid in left_join(parent_rows, child_rows):
         n, m = want.get((pk, name), (0, None))

@@ -75,6 +75,7 @@ CASES = [
     (reports.history_fanout_profile, reports.HISTORY_FANOUT_PROFILE_SQL),
     (reports.join_step_fanout_details, reports.JOIN_STEP_FANOUT_DETAILS_SQL),
     (reports.comment_orphan_rate_by_load_date, reports.COMMENT_ORPHAN_RATE_BY_LOAD_DATE_SQL),
+    (reports.account_contacts_key_profile, reports.ACCOUNT_CONTACTS_KEY_PROFILE_SQL),
 ]
 
 # Results whose row order is part of the answer.
