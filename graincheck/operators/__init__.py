@@ -1,0 +1 @@
+"""Generic operators over any DataFrame: checks, profiles, suites, repairs, bags and sketches."""
