@@ -154,17 +154,17 @@ n_cases AS (SELECT count(*) AS n FROM cases),
 results AS (
   SELECT 0 AS pos, 'account_cases' AS model, 'detect_fanout' AS check_name,
          CASE WHEN (SELECT count(*) FROM ac)::DOUBLE
-                   / (SELECT count(*) FROM (SELECT case_id FROM ac GROUP BY case_id)) > 1.0
+                   / nullif((SELECT count(*) FROM (SELECT case_id FROM ac GROUP BY case_id)), 0) > 1.0
               THEN 1 ELSE 0 END::BIGINT AS failures
   UNION ALL SELECT 1, 'account_cases', 'not_null_case_id', (SELECT count(*) FROM ac WHERE case_id IS NULL)
   UNION ALL SELECT 2, 'account_cases', 'not_null_account_id', (SELECT count(*) FROM ac WHERE account_id IS NULL)
   UNION ALL SELECT 3, 'account_case_comments', 'detect_fanout',
          CASE WHEN (SELECT count(*) FROM acc)::DOUBLE
-                   / (SELECT count(*) FROM (SELECT case_id FROM acc GROUP BY case_id)) > 1.05
+                   / nullif((SELECT count(*) FROM (SELECT case_id FROM acc GROUP BY case_id)), 0) > 1.05
               THEN 1 ELSE 0 END
   UNION ALL SELECT 4, 'account_cases_with_fix', 'detect_fanout',
          CASE WHEN (SELECT count(*) FROM fix)::DOUBLE
-                   / (SELECT count(*) FROM (SELECT case_id FROM fix GROUP BY case_id)) > 1.0
+                   / nullif((SELECT count(*) FROM (SELECT case_id FROM fix GROUP BY case_id)), 0) > 1.0
               THEN 1 ELSE 0 END
   UNION ALL SELECT 5, 'account_cases', 'no_case_fanout',
          CASE WHEN (SELECT count(*) FROM ac) > (SELECT n FROM n_cases) THEN 1 ELSE 0 END

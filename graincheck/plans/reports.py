@@ -615,8 +615,8 @@ WITH c AS (
          (SELECT count(*) FROM ({models.ACCOUNT_CASE_COMMENTS_SQL}))::BIGINT AS l3
 )
 SELECT 1 AS level, 'accounts' AS model, l1 AS row_count, NULL::DOUBLE AS growth_ratio FROM c
-UNION ALL SELECT 2, 'account_cases', l2, l2::DOUBLE / l1 FROM c
-UNION ALL SELECT 3, 'account_case_comments', l3, l3::DOUBLE / l2 FROM c
+UNION ALL SELECT 2, 'account_cases', l2, l2::DOUBLE / nullif(l1, 0) FROM c
+UNION ALL SELECT 3, 'account_case_comments', l3, l3::DOUBLE / nullif(l2, 0) FROM c
 """
 
 DAILY_LOAD_REPEAT_PROFILE_SQL = """

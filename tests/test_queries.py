@@ -13,7 +13,7 @@ import pytest
 
 from graincheck.plans import assertions, builds, ingest, models, reports, estimates
 from graincheck.streaming import jobs as streaming_jobs
-from tests.oracle import assert_same
+from tests.oracle import DESK_TABLES, assert_same
 
 CASES = [
     (reports.analyze_fanout_all_models, reports.ANALYZE_FANOUT_ALL_MODELS_SQL),
@@ -88,14 +88,28 @@ ORDERED = {
 }
 
 
-def _data_dirs(root: str) -> list[str]:
-    dirs = [f"{root}/sf0.01"]
+@pytest.fixture(scope="module")
+def empty_desk(data_root, scratch):
+    """The six extracts with their columns and no rows."""
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    for name in DESK_TABLES:
+        table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
+        pq.write_table(table.slice(0, 0), f"{folder}/{name}.parquet")
+    return folder
+
+
+def _data_dirs(root: str, empty: str) -> list[str]:
+    dirs = [f"{root}/sf0.01", empty]
     if os.path.isdir(f"{root}/odd"):
         dirs.append(f"{root}/odd")
     return dirs
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_expected_sql(spark, data_root, job, sql):
-    for data_dir in _data_dirs(data_root):
+def test_job_matches_expected_sql(spark, data_root, empty_desk, job, sql):
+    for data_dir in _data_dirs(data_root, empty_desk):
         assert_same(job(spark, data_dir), data_dir, sql, ordered=job in ORDERED)
