@@ -118,10 +118,13 @@ def join_children(
     from graincheck.operators.approx import sampled_hot_keys
 
     key_cols = [f"__grain_k{i}" for i in range(len(pairs))]
-    hot = sampled_hot_keys(renamed, key_cols).select(
+    sampled = sampled_hot_keys(renamed, key_cols).select(
         *key_cols,
         F.greatest(F.lit(1), F.ceil(F.col("est_rows") / F.lit(rows_per_task)).cast("int")).alias("__grain_buckets"),
     )
+    # Both sides must see the very same buckets, so the hot keys (at most a
+    # thousand rows, by the sample's share threshold) are fixed once here.
+    hot = parent.sparkSession.createDataFrame(sampled.collect(), sampled.schema)
     buckets = F.coalesce(F.col("__grain_buckets"), F.lit(1))
     child_side = (
         renamed.join(F.broadcast(hot), key_cols, "left")
