@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from graincheck.functions import safe_ratio
 from graincheck.operators.checks import check_key_ratio
@@ -86,8 +87,9 @@ def stream_case_comments_dedup(spark: SparkSession, data_dir: str, warehouse: st
     run_available(deduped.writeStream.format("parquet").option("path", table).outputMode("append"),
                   f"{location}/_checkpoint")
     try:
-        return spark.read.parquet(table)
-    except Exception:
+        return spark.read.schema(CASE_COMMENTS).parquet(table)
+    except AnalysisException:
+        # No micro-batch has written yet.
         return spark.createDataFrame([], CASE_COMMENTS)
 
 
