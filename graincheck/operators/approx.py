@@ -50,6 +50,7 @@ def heavy_hitters(
     """
     keys = as_keys(keys)
     check_columns(df, keys)
+    _check_share(min_share)
     total = df.count()
     if total == 0:
         return df.select(*keys, F.lit(0.0).alias("est_rows")).limit(0)
@@ -89,8 +90,9 @@ def sampled_hot_keys(
     to broadcast. The counts are scaled up from the sample; use them to size
     work, not to report. NULL keys are left out, since they never join.
     """
-    keys = list(keys)
+    keys = as_keys(keys)
     check_columns(df, keys)
+    _check_share(min_share)
     present = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
         present = present & F.col(k).isNotNull()
@@ -114,6 +116,8 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
     most ``n / accuracy``.
     """
     check_columns(df, [column])
+    if len(probabilities) != len(names) or not all(0.0 <= p <= 1.0 for p in probabilities):
+        raise ValueError("give one name per probability, each probability in [0, 1]")
     q = F.percentile_approx(F.col(column), list(probabilities), accuracy)
     summary = df.agg(q.alias("__grain_q"), F.max(column).alias(f"max_{column}"))
     return summary.select(
@@ -128,6 +132,7 @@ def key_sample(column: Column, fraction: float, seed: int = 42) -> Column:
     Hashing the key (NULL included) rather than drawing per row keeps all rows
     of a sampled key together, which is what a per-key ratio needs.
     """
+    _check_fraction(fraction)
     buckets = 1 << 20
     return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
 
@@ -156,3 +161,13 @@ def sampled_key_ratio(df: DataFrame, key: str, fraction: float, weight: str | No
         (F.col("sampled_rows") / F.lit(float(fraction))).alias("estimated_rows"),
         (F.col("sampled_keys") / F.lit(float(fraction))).alias("estimated_keys"),
     )
+
+
+def _check_share(share: float) -> None:
+    if not 0.0 < share <= 1.0:
+        raise ValueError(f"a share must be in (0, 1], got {share}")
+
+
+def _check_fraction(fraction: float) -> None:
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError(f"a sample fraction must be in (0, 1], got {fraction}")

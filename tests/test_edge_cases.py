@@ -173,3 +173,15 @@ def test_salted_join_spreads_a_hot_key(spark):
     salted = join_children(parents, children, "id", split_hot_keys=True, rows_per_task=50)
     assert salted.count() == 601
     assert sorted(salted.where(F.col("id") == "j").collect()) == [("j", "p3", "x")]
+
+
+def test_sampling_arguments_are_checked(spark):
+    from graincheck.operators.approx import approx_quantiles, heavy_hitters, sampled_key_ratio
+
+    df = ints(spark, [1, 2, 3])
+    with pytest.raises(ValueError):
+        heavy_hitters(df, ["k"], min_share=0.0)
+    with pytest.raises(ValueError):
+        sampled_key_ratio(df, "k", 1.5)
+    with pytest.raises(ValueError):
+        approx_quantiles(df, "k", [0.5, 0.9], ["p50"])
