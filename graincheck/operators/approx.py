@@ -97,7 +97,9 @@ def sampled_hot_keys(
     for k in keys[1:]:
         present = present & F.col(k).isNotNull()
     keyed = df.select(*keys).where(present)
-    total = keyed.count()
+    # Sizing the sample needs only the row count, which a scan answers from
+    # its metadata; NULL keys in it merely make the sample a little smaller.
+    total = df.count()
     if total == 0:
         return keyed.select(*keys, F.lit(0.0).alias("est_rows")).limit(0)
     fraction = min(1.0, sample_rows / total)

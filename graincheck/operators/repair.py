@@ -97,20 +97,24 @@ def join_children(
     child: DataFrame,
     on: str | tuple[str, str] | Sequence[tuple[str, str]],
     child_columns: Mapping[str, str] | Sequence[str] | None = None,
-    split_hot_keys: bool = False,
+    split_hot_keys: bool | str = False,
     rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """The matched half of ``attach_children``: one row per (parent, matching child) pair.
 
-    With ``split_hot_keys``, keys that a sample shows holding more than
+    With ``split_hot_keys=True``, keys that a sample shows holding more than
     ``rows_per_task`` child rows are salted: each such key's child rows are
     spread over ``ceil(rows / rows_per_task)`` buckets by a hash of the row,
     which is stable across task retries, and its parent rows are copied once
     per bucket. The join then runs on (key, bucket), so no single task receives
     a hot key whole, whether or not adaptive execution is on. The result is
-    the same rows as without it.
+    the same rows as without it. ``"auto"`` salts only when the session's
+    adaptive execution would not split a skewed partition of this inner join
+    by itself (adaptive execution or its skew-join handling switched off).
     """
     pairs, child_columns, renamed = _prepare(parent, child, on, child_columns)
+    if split_hot_keys == "auto":
+        split_hot_keys = not _adaptive_splits_skew(parent.sparkSession)
     if not split_hot_keys:
         return parent.join(renamed, _condition(parent, renamed, pairs), "inner").select(
             *[parent[c] for c in parent.columns], *[renamed[c] for c in child_columns.values()]
@@ -152,6 +156,14 @@ def join_children(
     )
 
 
+def _adaptive_splits_skew(spark) -> bool:
+    """Whether adaptive execution will split skewed partitions of sort-merge joins."""
+    def on(key: str) -> bool:
+        return str(spark.conf.get(key, "true")).lower() == "true"
+
+    return on("spark.sql.adaptive.enabled") and on("spark.sql.adaptive.skewJoin.enabled")
+
+
 def _qualified(alias: str, name: str) -> Column:
     return F.col(f"`{alias}`.`{name}`")
 
@@ -181,7 +193,7 @@ def attach_children(
     child: DataFrame,
     on: str | tuple[str, str] | Sequence[tuple[str, str]],
     child_columns: Mapping[str, str] | Sequence[str] | None = None,
-    split_hot_keys: bool = False,
+    split_hot_keys: bool | str = False,
 ) -> DataFrame:
     """Left-join: one row per (parent row, matching child row), childless parents padded.
 
@@ -215,7 +227,7 @@ class Link:
     parent_on: str
     child_on: str
     columns: Mapping[str, str] | Sequence[str] | None = field(default=None)
-    split_hot_keys: bool = False
+    split_hot_keys: bool | str = False
 
 
 def join_chain(root: DataFrame, links: Sequence[Link]) -> DataFrame:

@@ -77,7 +77,7 @@ def account_case_comments(accounts: DataFrame, cases: DataFrame, comments: DataF
             Link(cases, "account_id", "account_id",
                  {**{c: c for c in CASE_COLUMNS}, "created_date": "case_created_date"}),
             # One long-running case can hold a large share of all comments.
-            Link(comments, "case_id", "case_id", COMMENT_COLUMNS, split_hot_keys=True),
+            Link(comments, "case_id", "case_id", COMMENT_COLUMNS, split_hot_keys="auto"),
         ],
     )
 
@@ -166,7 +166,7 @@ def account_case_history(accounts: DataFrame, cases: DataFrame, history: DataFra
             Link(cases, "account_id", "account_id",
                  {**{c: c for c in CASE_COLUMNS}, "created_date": "case_created_date"}),
             Link(history, "case_id", "case_id",
-                 ["history_id", "field", "old_value", "new_value", "changed_at"], split_hot_keys=True),
+                 ["history_id", "field", "old_value", "new_value", "changed_at"], split_hot_keys="auto"),
         ],
     )
 

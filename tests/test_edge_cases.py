@@ -185,3 +185,19 @@ def test_sampling_arguments_are_checked(spark):
         sampled_key_ratio(df, "k", 1.5)
     with pytest.raises(ValueError):
         approx_quantiles(df, "k", [0.5, 0.9], ["p50"])
+
+
+def test_auto_salting_follows_adaptive_execution(spark):
+    from graincheck.operators.repair import _adaptive_splits_skew
+
+    assert _adaptive_splits_skew(spark) is True
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        assert _adaptive_splits_skew(spark) is False
+        from graincheck.operators.repair import join_children
+
+        parents = spark.createDataFrame([("k", "p1")], "id string, name string")
+        children = spark.createDataFrame([(f"c{i}", "k") for i in range(40)], "cid string, id string")
+        assert join_children(parents, children, "id", split_hot_keys="auto", rows_per_task=5).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
