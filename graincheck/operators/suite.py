@@ -186,13 +186,17 @@ def write_and_profile(
     """Write ``df``, then profile what was written on ``keys``.
 
     Give ``path`` for Parquet files, ``table`` for a catalog table, or both for
-    a table stored at ``path``. ``mode`` is the writer's save mode; the default
-    refuses to write into an existing location. The profile reads the written
-    data back, so the upstream query is not run again, and the written data
-    stays whatever the profile shows.
+    a table stored at ``path``. ``mode`` is the writer's save mode: ``error``
+    (the default) refuses an existing location, ``append`` adds to it.
+    Overwriting is refused, since it would delete what is there; use
+    ``graincheck.sources.store.publish`` to replace a table with a new version
+    instead. The profile reads the written data back, so the upstream query is
+    not run again, and the written data stays whatever the profile shows.
     """
     if path is None and table is None:
         raise ValueError("give a path, a table name or both")
+    if mode.lower() not in ("error", "errorifexists", "append"):
+        raise ValueError(f"save mode {mode!r} is not allowed here; use 'error' or 'append'")
     writer = df.write.mode(mode).format("parquet")
     spark = df.sparkSession
     if table is not None:

@@ -201,3 +201,8 @@ def test_auto_salting_follows_adaptive_execution(spark):
         assert join_children(parents, children, "id", split_hot_keys="auto", rows_per_task=5).count() == 40
     finally:
         spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+
+
+def test_write_and_profile_never_overwrites(spark, tmp_folder):
+    with pytest.raises(ValueError):
+        write_and_profile(ints(spark, [1]), ["k"], path=f"{tmp_folder}/x", mode="overwrite")
