@@ -62,6 +62,14 @@ def _summary_row(entry: SuiteEntry, position: int) -> DataFrame:
     )
 
 
+def _summary_rows(entries: Sequence[SuiteEntry]) -> DataFrame:
+    out = None
+    for i, entry in enumerate(entries):
+        one = _summary_row(entry, i)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def growth_summary(entries: Sequence[SuiteEntry]) -> DataFrame:
     """One row per entry, in order: ``model``, ``base_count``, ``model_count``,
     ``row_increase`` (may be negative), ``status`` ('fanout' when the table has
@@ -69,27 +77,24 @@ def growth_summary(entries: Sequence[SuiteEntry]) -> DataFrame:
     counts are NULL)."""
     if not entries:
         raise ValueError("the suite has no entries")
-    out = None
-    for i, entry in enumerate(entries):
-        one = _summary_row(entry, i)
-        out = one if out is None else out.unionByName(one)
-    return out.orderBy("__grain_pos").drop("__grain_pos")
+    return _summary_rows(entries).orderBy("__grain_pos").drop("__grain_pos")
 
 
-def growth_details(entries: Sequence[SuiteEntry], summary: DataFrame | None = None) -> DataFrame:
+def growth_details(entries: Sequence[SuiteEntry]) -> DataFrame:
     """Key groups with more than one row for every entry that grew and has keys.
 
     ``group_key`` is the compact JSON object of the entry's key columns, so
-    entries with different keys share one schema. Deciding which entries grew
-    needs the summary's values: one small row per entry is collected, and the
-    detail rows themselves stay distributed.
+    entries with different keys share one schema. The result is one lazy
+    plan: the drill-down of every keyed entry, kept only for entries whose
+    status is 'fanout' (a semi-join against at most one row per entry), so
+    each input is read in the same job as its count and nothing passes
+    through the driver.
     """
-    if summary is None:
-        summary = growth_summary(entries)
-    status = {row["model"]: row["status"] for row in summary.select("model", "status").collect()}
+    if not entries:
+        raise ValueError("the suite has no entries")
     parts = []
     for entry in entries:
-        if status.get(entry.model) != "fanout" or not entry.keys:
+        if not entry.keys or entry.base is None:
             continue
         keys = as_keys(entry.keys)
         groups = oversized_groups(entry.table, keys, threshold=1, weight=entry.weight)
@@ -106,16 +111,16 @@ def growth_details(entries: Sequence[SuiteEntry], summary: DataFrame | None = No
         return spark.createDataFrame(
             [], "model string, group_key string, group_row_count bigint, percent_of_total double"
         )
-    out = parts[0]
+    details = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        details = details.unionByName(part)
+    grown = _summary_rows(entries).where(F.col("status") == "fanout").select("model")
+    return details.join(F.broadcast(grown), "model", "left_semi")
 
 
 def growth_suite(entries: Sequence[SuiteEntry]) -> tuple[DataFrame, DataFrame]:
     """``(summary, details)``; see ``growth_summary`` and ``growth_details``."""
-    summary = growth_summary(entries)
-    return summary, growth_details(entries, summary)
+    return growth_summary(entries), growth_details(entries)
 
 
 @dataclass(frozen=True)
