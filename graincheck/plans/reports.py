@@ -8,6 +8,8 @@ be too large to store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +202,6 @@ def write_and_profile_comments(spark: SparkSession, data_dir: str, warehouse: st
 
     Every run writes a folder of its own; writing into an existing folder is an error.
     """
-    import uuid
-
     d = Desk(spark, data_dir)
     target = f"{workspace(spark, data_dir, warehouse)}/case_comments_copies/{uuid.uuid4().hex}"
     return write_and_profile(d.case_comments, ["comment_id"], path=target, mode="error", model="case_comments")
