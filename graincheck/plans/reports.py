@@ -114,6 +114,36 @@ def account_contacts_key_profile(spark: SparkSession, data_dir: str) -> DataFram
                              ["account_id", "contact_id"])
 
 
+def padding_rows_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL-padded rows at each level of the account models, and their share.
+
+    Padding is what makes a row-count baseline check fire without any
+    duplication: level 1 counts ``account_cases`` rows of accounts without a
+    case, level 2 counts ``account_case_comments`` rows without a comment
+    (accounts without a case, and cases without a comment). Columns:
+    ``level``, ``model``, ``padded_rows``, ``model_rows``, ``padded_pct``
+    (half up, two places). Counted from per-key counts, never from the
+    joined rows.
+    """
+    d = Desk(spark, data_dir)
+    cases_bag = models.account_cases_bag(d.accounts, d.cases)
+    commented = d.case_comments.where(F.col("case_id").isNotNull()).select(
+        F.col("case_id").alias("__commented")).distinct()
+    level1 = cases_bag.agg(
+        F.coalesce(F.sum(F.when(F.col("case_id").isNull(), F.col(WEIGHT))), F.lit(0)).cast("long").alias("padded"),
+        F.coalesce(F.sum(WEIGHT), F.lit(0)).cast("long").alias("rows"),
+    )
+    uncommented = cases_bag.join(commented, cases_bag["case_id"] == commented["__commented"], "left_anti")
+    level2 = uncommented.agg(F.coalesce(F.sum(WEIGHT), F.lit(0)).cast("long").alias("padded")).crossJoin(
+        total_rows(models.account_case_comments_bag(d.accounts, d.cases, d.case_comments), WEIGHT, name="rows"))
+    out = level1.select(F.lit(1).alias("level"), F.lit("account_cases").alias("model"), "padded", "rows").unionByName(
+        level2.select(F.lit(2).alias("level"), F.lit("account_case_comments").alias("model"), "padded", "rows"))
+    return out.select(
+        "level", "model", F.col("padded").alias("padded_rows"), F.col("rows").alias("model_rows"),
+        percent_half_up(F.col("padded"), F.col("rows")).alias("padded_pct"),
+    )
+
+
 def history_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key profile of ``account_case_history`` on ``case_id``, from per-key counts."""
     d = Desk(spark, data_dir)
@@ -727,3 +757,15 @@ FROM f GROUP BY load_date
 
 ACCOUNT_CONTACTS_KEY_PROFILE_SQL = _profile_sql(models.ACCOUNT_CONTACTS_SQL, "account_id, contact_id",
                                                 "account_contacts")
+
+PADDING_ROWS_BY_LEVEL_SQL = f"""
+WITH ac AS ({models.ACCOUNT_CASES_SQL}),
+acc AS ({models.ACCOUNT_CASE_COMMENTS_SQL}),
+l AS (
+  SELECT 1 AS level, 'account_cases' AS model, count(*) FILTER (WHERE case_id IS NULL)::BIGINT AS padded_rows,
+         count(*)::BIGINT AS model_rows FROM ac
+  UNION ALL
+  SELECT 2, 'account_case_comments', count(*) FILTER (WHERE comment_id IS NULL)::BIGINT, count(*)::BIGINT FROM acc
+)
+SELECT level, model, padded_rows, model_rows, {_pct_sql('padded_rows', 'model_rows')} AS padded_pct FROM l
+"""

@@ -76,6 +76,7 @@ CASES = [
     (reports.join_step_fanout_details, reports.JOIN_STEP_FANOUT_DETAILS_SQL),
     (reports.comment_orphan_rate_by_load_date, reports.COMMENT_ORPHAN_RATE_BY_LOAD_DATE_SQL),
     (reports.account_contacts_key_profile, reports.ACCOUNT_CONTACTS_KEY_PROFILE_SQL),
+    (reports.padding_rows_by_level, reports.PADDING_ROWS_BY_LEVEL_SQL),
 ]
 
 # Results whose row order is part of the answer.
