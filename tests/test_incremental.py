@@ -239,3 +239,16 @@ def test_commit_log_skips_replayed_batches(spark, tmp_folder):
 
     rows = log.rows(StructType([StructField("id", LongType())]))
     assert sorted((r["batch"], r["id"]) for r in rows.collect()) == [("0", 0), ("0", 1), ("1", 0)]
+
+
+def test_commit_log_ignores_a_crashed_attempt(spark, tmp_folder):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    location = f"{tmp_folder}/log"
+    log = CommitLog(spark, location)
+    log.append("0", spark.range(2))
+    # A replay of batch 1 that died after writing its rows but before committing them.
+    spark.range(100, 105).write.parquet(f"{location}/data/batch=1/attempt=crashed")
+    assert log.append("1", spark.range(10, 13)) is not None
+    rows = log.rows(StructType([StructField("id", LongType())]))
+    assert sorted(r["id"] for r in rows.collect()) == [0, 1, 10, 11, 12]
