@@ -4,10 +4,9 @@ A column set is a *grain* of a table when its distinct combinations (NULL a
 value) are as many as the table's distinct rows. ``minimal_grains`` finds every
 grain of up to ``max_width`` columns of which no proper subset is a grain.
 
-Candidates are checked one width at a time, and three exact rules keep the work
-small:
+Three exact rules keep the work small:
 
-* supersets of grains already found are skipped;
+* supersets of single-column grains are skipped;
 * a set whose columns' distinct counts multiply to fewer than the rows cannot be
   a grain;
 * two rows that collide on a set also collide on each of its columns. So sets
@@ -15,8 +14,9 @@ small:
   *anchor*) are checked only on the rows whose anchor value is shared with
   another row; for a nearly unique column that is a small fraction of the table.
 
-Each width takes at most two grouping-sets jobs: one for the sets with the
-anchor, over the colliding rows, and one for the others, over all rows.
+After the single columns, all wider candidates take two grouping-sets jobs:
+one for the sets with the anchor, over the colliding rows, and one for the
+others, over all rows. Minimality is then decided from the counts.
 """
 
 from __future__ import annotations
@@ -69,8 +69,9 @@ def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None
     """Minimal column sets of up to ``max_width`` columns identifying a distinct row of ``df``.
 
     Sets are returned in the table's column order, narrowest first. ``df``
-    should be checkpointed or written by the caller, since it is read a few
-    times per width.
+    should be checkpointed or written by the caller, since it is read three
+    times: once for single columns, then once for the wider sets with the
+    anchor (over its colliding rows only) and once for the others.
     """
     columns = list(columns or df.columns)
     rows = df.select(*columns).distinct()
@@ -79,20 +80,23 @@ def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None
     selectivity = {c: singles[(c,)] for c in columns}
     non_grains = [c for c in columns if (c,) not in grains]
     anchor = max(non_grains, key=lambda c: selectivity[c]) if non_grains else None
+    anchored, others = [], []
     for width in range(2, max_width + 1):
-        anchored, others = [], []
         for combo in combinations(columns, width):
             if any(set(g) <= set(combo) for g in grains):
                 continue
             if prod(selectivity[c] for c in combo) < n:
                 continue
             (anchored if anchor in combo else others).append(combo)
-        found = []
-        if anchored:
-            counts, total = _distinct_counts(_colliding_rows(rows, anchor), anchored)
-            found.extend(s for s in anchored if counts[s] == total)
-        if others:
-            counts, total = _distinct_counts(rows, others)
-            found.extend(s for s in others if counts[s] == total)
+    unique = set()
+    if anchored:
+        counts, total = _distinct_counts(_colliding_rows(rows, anchor), anchored)
+        unique.update(s for s in anchored if counts[s] == total)
+    if others:
+        counts, total = _distinct_counts(rows, others)
+        unique.update(s for s in others if counts[s] == total)
+    # Every width is counted at once; a set is minimal when no narrower grain is inside it.
+    for width in range(2, max_width + 1):
+        found = [s for s in unique if len(s) == width and not any(set(g) <= set(s) for g in grains)]
         grains.extend(sorted(found, key=lambda s: [columns.index(c) for c in s]))
     return grains

@@ -107,3 +107,31 @@ def test_salted_join_equals_plain_join(spark, parent_rows, child_rows):
     plain = Counter(map(tuple, join_children(p, c, "id").collect()))
     salted = join_children(p, c, "id", split_hot_keys=True, rows_per_task=2)
     assert Counter(map(tuple, salted.collect())) == plain
+
+
+def brute_force_grains(rows, columns, max_width):
+    """Minimal unique column sets over the distinct rows, in plain Python."""
+    from itertools import combinations
+
+    distinct = set(rows)
+    grains = []
+    for width in range(1, max_width + 1):
+        for combo in combinations(range(len(columns)), width):
+            if any(set(g) <= set(combo) for g in grains):
+                continue
+            if len({tuple(r[i] for i in combo) for r in distinct}) == len(distinct):
+                grains.append(combo)
+    return [tuple(columns[i] for i in g) for g in grains]
+
+
+small = st.one_of(st.none(), st.integers(0, 2))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(small, small, small, small), min_size=1, max_size=12))
+def test_minimal_grains_match_brute_force(spark, rows):
+    from graincheck.operators.grain import minimal_grains
+
+    columns = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, "a long, b long, c long, d long")
+    assert minimal_grains(df, max_width=3) == brute_force_grains(rows, columns, 3)
