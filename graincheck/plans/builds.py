@@ -52,20 +52,22 @@ def build_no_duplicates_users(spark: SparkSession, data_dir: str, warehouse: str
 def build_and_test_models(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the four models, then run every declared test on the written tables.
 
-    Tests run only after all builds have finished, against the tables as
-    written; the results are written as ``model_test_results`` and returned, one
-    row per test: ``model``, ``check_name``, ``failures``, ``passed``. A rerun
-    rebuilds and replaces every output.
+    The comment models are built on ``account_cases`` as written, the way
+    models build on models, so the accounts-to-cases join runs once and its
+    lineage ends at the written table. Tests run only after all builds have
+    finished, against the tables as written; the results are written as
+    ``model_test_results`` and returned, one row per test: ``model``,
+    ``check_name``, ``failures``, ``passed``. A rerun rebuilds and replaces
+    every output.
     """
     d = Desk(spark, data_dir)
     account_cases = _write(spark, data_dir, "account_cases", models.account_cases(d.accounts, d.cases), warehouse)
+    parents = models.parents_from_account_cases(account_cases)
     comments_model = _write(
-        spark, data_dir, "account_case_comments",
-        models.account_case_comments(d.accounts, d.cases, d.case_comments), warehouse,
+        spark, data_dir, "account_case_comments", models.attach_comments(parents, d.case_comments), warehouse,
     )
     fixed = _write(
-        spark, data_dir, "account_cases_with_fix",
-        models.account_cases_with_fix(d.accounts, d.cases, d.case_comments), warehouse,
+        spark, data_dir, "account_cases_with_fix", models.fix_comments(parents, d.case_comments), warehouse,
     )
     _write(spark, data_dir, "no_duplicates", models.no_duplicates(d.users), warehouse)
 

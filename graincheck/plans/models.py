@@ -90,10 +90,27 @@ def account_cases_for_comments(accounts: DataFrame, cases: DataFrame) -> DataFra
 def attach_comments(parents: DataFrame, comments: DataFrame, padded: bool = True) -> DataFrame:
     """Comments joined to ``account_cases_for_comments`` rows; ``padded`` keeps cases without one."""
     if padded:
-        return attach_children(parents, comments, "case_id", COMMENT_COLUMNS)
+        return attach_children(parents, comments, "case_id", COMMENT_COLUMNS, split_hot_keys="auto")
     return join_children(parents, comments, "case_id", COMMENT_COLUMNS)
 
 
+def parents_from_account_cases(account_cases_table: DataFrame) -> DataFrame:
+    """A built ``account_cases`` table as the parent side of the comment models."""
+    return account_cases_table.withColumnRenamed("created_date", "case_created_date")
+
+
+def fix_comments(parents: DataFrame, comments: DataFrame) -> DataFrame:
+    """``account_cases_with_fix`` from ``account_cases_for_comments`` rows and the comments."""
+    return rollup_children(
+        parents,
+        comments,
+        "case_id",
+        ACCOUNT_CASE_GRAIN,
+        counts={"comment_count": "comment_id"},
+        maxes={"latest_comment_date": "created_date"},
+    )
+
+
 def current_account_case_comments(parents: DataFrame, applied: DataFrame) -> DataFrame:
     """``account_case_comments`` from the comment rows applied so far.
 
@@ -115,14 +132,7 @@ def account_cases_with_fix(accounts: DataFrame, cases: DataFrame, comments: Data
     (NULL equal to NULL) and counting non-NULL comment ids; comments are rolled
     up per case before the join instead.
     """
-    return rollup_children(
-        _account_cases_renamed(accounts, cases),
-        comments,
-        "case_id",
-        ACCOUNT_CASE_GRAIN,
-        counts={"comment_count": "comment_id"},
-        maxes={"latest_comment_date": "created_date"},
-    )
+    return fix_comments(_account_cases_renamed(accounts, cases), comments)
 
 
 def no_duplicates(users: DataFrame) -> DataFrame:
