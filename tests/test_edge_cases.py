@@ -206,3 +206,13 @@ def test_auto_salting_follows_adaptive_execution(spark):
 def test_write_and_profile_never_overwrites(spark, tmp_folder):
     with pytest.raises(ValueError):
         write_and_profile(ints(spark, [1]), ["k"], path=f"{tmp_folder}/x", mode="overwrite")
+
+
+def test_write_and_profile_to_a_catalog_table(spark, tmp_folder):
+    df = ints(spark, [1, 1, 2, 3])
+    name = f"profiled_{abs(hash(tmp_folder)) % 10**8}"
+    row = write_and_profile(df, ["k"], table=name, path=f"{tmp_folder}/tbl", model="t").collect()[0]
+    assert (row["model"], row["total_rows"], row["distinct_groups"]) == ("t", 4, 3)
+    assert spark.read.table(name).count() == 4
+    with pytest.raises(Exception):
+        write_and_profile(df, ["k"], table=name, path=f"{tmp_folder}/tbl").collect()
