@@ -5,7 +5,8 @@
   clean table (``quarantine_case_comments`` returns the quarantine side);
 * ``ingest_accounts_dedup`` loads accounts without their repeated rows;
 * ``dedupe_comment_redeliveries`` keeps the first delivery of every comment;
-* ``upsert_cases_current`` merges case versions into a current-state table;
+* ``upsert_cases_current`` merges case versions into a current-state table,
+  merged on read;
 * ``incremental_account_case_comments`` keeps ``account_case_comments``
   current as comment files arrive, as a restartable stream.
 """
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincheck.functions import is_iso_date
-from graincheck.operators.ingest import merge_latest, split_valid
+from graincheck.operators.ingest import split_valid
 from graincheck.operators.repair import keep_first
 from graincheck.plans import models
 from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table, table_path
-from graincheck.sources.store import CommitLog, VersionedTable, publish, workspace
+from graincheck.sources.store import CommitLog, LatestTable, publish, workspace
 from graincheck.streaming.changelog import run_available, stream_source_path
 
 def comment_rules() -> list:
@@ -76,16 +77,17 @@ def dedupe_comment_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_cases_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the cases extract into the current-state cases table, newest version winning.
 
-    The target is a versioned table; the extract is applied as one batch named
-    after its location, so a rerun (or a restart after a stop) applies it at
-    most once.
+    The target is merged on read (``LatestTable``): the extract is appended as
+    one batch named after its location, so a rerun (or a restart after a stop)
+    applies it at most once, and a merge costs the batch, not the table. The
+    current state keeps, per ``case_id``, the version with the greatest
+    ``last_modified``.
     """
     cases = read_table(spark, data_dir, "cases")
-    target = VersionedTable(spark, f"{workspace(spark, data_dir, warehouse)}/cases_current", CASES)
-    return target.apply(
-        f"cases@{table_path(data_dir, 'cases')}",
-        lambda current: merge_latest(current, cases, ["case_id"], "last_modified"),
-    )
+    target = LatestTable(spark, f"{workspace(spark, data_dir, warehouse)}/cases_current", CASES,
+                         ["case_id"], "last_modified")
+    target.merge(f"cases@{table_path(data_dir, 'cases')}", cases)
+    return target.current()
 
 
 def incremental_account_case_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None

@@ -59,12 +59,19 @@ def workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> st
 
 
 COMMITS_SCHEMA = "batch string, attempt string, seq long"
+TOKEN_LENGTH = 24
+
+
+def _token(batch: str) -> str:
+    """A folder-safe name for a batch id: a prefix of its SHA-1 in hex."""
+    return hashlib.sha1(batch.encode("utf-8")).hexdigest()[:TOKEN_LENGTH]
 
 
 class CommitLog:
     """Batches of rows under ``location``, visible once committed.
 
-    ``<location>/data/batch=<id>/attempt=<uuid>`` holds one write attempt;
+    ``<location>/data/batch=<token>/attempt=<uuid>`` holds one write attempt,
+    where the token is a hash of the batch id, so any id is a safe folder name;
     ``<location>/_commits`` is a Parquet table of ``(batch, attempt, seq)``
     rows. The first committed attempt of a batch is the batch; later attempts
     of a committed batch are never made.
@@ -101,19 +108,25 @@ class CommitLog:
         if not known_new and any(b == batch for b, _, _ in self.commits()):
             return None
         attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.location}/data/batch={batch}/attempt={attempt}")
+        df.write.mode("errorifexists").parquet(self._folder(batch, attempt))
         # One writer per log: the clock orders its commits.
         seq = time.time_ns()
         self.spark.createDataFrame([(batch, attempt, seq)], COMMITS_SCHEMA).write.mode("append").parquet(
             f"{self.location}/_commits")
         return attempt
 
+    def _folder(self, batch: str, attempt: str) -> str:
+        return f"{self.location}/data/batch={_token(batch)}/attempt={attempt}"
+
     def batch(self, batch: str, attempt: str, schema: StructType) -> DataFrame:
         """The rows of one committed batch."""
-        return self.spark.read.schema(schema).parquet(f"{self.location}/data/batch={batch}/attempt={attempt}")
+        return self.spark.read.schema(schema).parquet(self._folder(batch, attempt))
 
-    def rows(self, schema: StructType) -> DataFrame:
-        """Rows of every committed batch, with their ``batch`` id; empty before the first."""
+    def rows(self, schema: StructType, since: str | None = None) -> DataFrame:
+        """Rows of every committed batch, with their ``batch`` id; empty before the first.
+
+        With ``since``, only that batch and the batches committed after it.
+        """
         full = StructType(list(schema.fields) + [StructField("batch", StringType()),
                                                   StructField("attempt", StringType())])
         table = self._commit_table()
@@ -121,8 +134,18 @@ class CommitLog:
             return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("string"))
         data = self.spark.read.schema(full).option("basePath", f"{self.location}/data").parquet(
             f"{self.location}/data")
-        first = table.groupBy("batch").agg(F.min_by("attempt", "seq").alias("attempt"))
-        return data.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
+        first = table.groupBy("batch").agg(F.min("seq").alias("seq"), F.min_by("attempt", "seq").alias("attempt"))
+        if since is not None:
+            start = first.where(F.col("batch") == since).select(F.col("seq").alias("__start"))
+            first = first.crossJoin(F.broadcast(start)).where(F.col("seq") >= F.col("__start"))
+        # Folders carry the batch's token; the commit table carries its id.
+        committed = first.select(F.substring(F.sha1(F.col("batch")), 1, TOKEN_LENGTH).alias("__token"),
+                                 "attempt", "batch")
+        return (
+            data.withColumnRenamed("batch", "__token")
+            .join(committed, ["__token", "attempt"], "inner")
+            .select(*[f.name for f in schema.fields], "batch")
+        )
 
 
 class VersionedTable:
@@ -178,3 +201,49 @@ def publish(df: DataFrame, location: str) -> DataFrame:
 def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The current version of a table written with ``publish``."""
     return VersionedTable(spark, location, schema).current()
+
+
+class LatestTable:
+    """A current-state table keyed on ``keys``, merged on read.
+
+    ``merge`` appends a batch as it comes, so a merge costs the size of the
+    batch, not of the table; a batch id already committed is skipped.
+    ``current`` keeps, per key, the row with the greatest ``version`` among
+    the latest compacted base and the batches committed after it, so an older
+    version never replaces a newer one and the result does not depend on how
+    rows were split into batches or their order. ``compact`` writes the
+    current state as the new base, which keeps reads proportional to the
+    table plus the batches since.
+    """
+
+    COMPACTED = "compacted-"
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: list[str], version: str):
+        self.spark = spark
+        self.log = CommitLog(spark, location)
+        self.schema = schema
+        self.keys = list(keys)
+        self.version = version
+
+    def merge(self, batch_id: str, rows: DataFrame) -> bool:
+        """Append ``rows`` as batch ``batch_id``; False when it was already merged."""
+        if batch_id.startswith(self.COMPACTED):
+            raise ValueError(f"batch ids starting with {self.COMPACTED!r} are reserved")
+        return self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields])) is not None
+
+    def _base(self) -> str | None:
+        bases = [b for b, _, _ in self.log.commits() if b.startswith(self.COMPACTED)]
+        return bases[-1] if bases else None
+
+    def current(self) -> DataFrame:
+        """One row per key: the newest version merged so far."""
+        from graincheck.operators.repair import keep_first
+
+        rows = self.log.rows(self.schema, since=self._base()).drop("batch")
+        return keep_first(rows, self.keys, [F.col(self.version).desc_nulls_last()])
+
+    def compact(self) -> DataFrame:
+        """Write the current state as the new base and return it."""
+        batch = f"{self.COMPACTED}{uuid.uuid4().hex}"
+        attempt = self.log.append(batch, self.current(), known_new=True)
+        return self.log.batch(batch, attempt, self.schema)

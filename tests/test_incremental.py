@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graincheck.operators.ingest import VersionedTable, merge_latest
-from graincheck.sources.store import CommitLog, publish
+from graincheck.sources.store import CommitLog, _token, publish
 from graincheck.plans import ingest, models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.streaming import jobs as streaming_jobs
@@ -151,7 +151,7 @@ def test_upsert_survives_a_stop(spark, data_root, tmp_folder):
                                                    ["case_id"], "last_modified"))
     # A stop after writing the next version but before committing it leaves
     # an attempt folder that is not part of the table.
-    cases.limit(3).write.parquet(f"{location}/data/batch=rest/attempt=stopped")
+    cases.limit(3).write.parquet(f"{location}/data/batch={_token('rest')}/attempt=stopped")
     assert table.state()[0] == 1
     assert table.current().count() == cases.where(F.year("last_modified") == 2023).select("case_id").distinct().count()
     table.apply("rest", lambda cur: merge_latest(cur, cases, ["case_id"], "last_modified"))
@@ -227,7 +227,7 @@ def test_publish_replaces_without_deleting(spark, tmp_folder):
     assert len(log.commits()) == 2
     # The first version is still on storage, untouched.
     batch, attempt, _ = log.commits()[0]
-    assert spark.read.parquet(f"{location}/data/batch={batch}/attempt={attempt}").count() == 3
+    assert log.batch(batch, attempt, first.schema).count() == 3
 
 
 def test_commit_log_skips_replayed_batches(spark, tmp_folder):
@@ -248,7 +248,27 @@ def test_commit_log_ignores_a_crashed_attempt(spark, tmp_folder):
     log = CommitLog(spark, location)
     log.append("0", spark.range(2))
     # A replay of batch 1 that died after writing its rows but before committing them.
-    spark.range(100, 105).write.parquet(f"{location}/data/batch=1/attempt=crashed")
+    spark.range(100, 105).write.parquet(f"{location}/data/batch={_token('1')}/attempt=crashed")
     assert log.append("1", spark.range(10, 13)) is not None
     rows = log.rows(StructType([StructField("id", LongType())]))
     assert sorted(r["id"] for r in rows.collect()) == [0, 1, 10, 11, 12]
+
+
+def test_latest_table_merges_on_read(spark, data_root, tmp_folder):
+    from graincheck.sources.store import LatestTable
+
+    cases = Desk(spark, f"{data_root}/sf0.01").cases
+    years = [cases.where(F.year("last_modified") == y) for y in (2023, 2024, 2025)]
+    expected = Counter(map(tuple, merge_latest(spark.createDataFrame([], CASES), cases, ["case_id"],
+                                               "last_modified").collect()))
+    table = LatestTable(spark, f"{tmp_folder}/latest", CASES, ["case_id"], "last_modified")
+    assert table.merge("2025", years[2]) is True
+    assert table.merge("2023", years[0]) is True
+    base = table.compact()
+    assert base.count() == table.current().count()
+    assert table.merge("2024", years[1]) is True
+    assert table.merge("2023", years[0]) is False
+    assert Counter(map(tuple, table.current().collect())) == expected
+    # A second compaction changes nothing the readers see.
+    table.compact()
+    assert Counter(map(tuple, table.current().collect())) == expected
