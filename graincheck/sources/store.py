@@ -208,39 +208,52 @@ class LatestTable:
 
     ``merge`` appends a batch as it comes, so a merge costs the size of the
     batch, not of the table; a batch id already committed is skipped.
-    ``current`` keeps, per key, the row with the greatest ``version`` among
-    the latest compacted base and the batches committed after it, so an older
-    version never replaces a newer one and the result does not depend on how
-    rows were split into batches or their order. ``compact`` writes the
-    current state as the new base, which keeps reads proportional to the
-    table plus the batches since.
+    ``current`` keeps, per key (NULL a key of its own), the first row in
+    ``order`` (a column name sorted newest first, or ``Column`` sort orders)
+    among the latest compacted base and the batches committed after it. An
+    older version therefore never replaces a newer one, and the result does
+    not depend on how rows were split into batches or their order. Every
+    ``compact_every`` merges the current state is written as the new base,
+    which keeps reads proportional to the table plus the batches since.
     """
 
     COMPACTED = "compacted-"
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: list[str], version: str):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: list[str],
+                 order, compact_every: int | None = 32):
         self.spark = spark
         self.log = CommitLog(spark, location)
         self.schema = schema
         self.keys = list(keys)
-        self.version = version
+        self.order = [F.col(order).desc_nulls_last()] if isinstance(order, str) else list(order)
+        self.compact_every = compact_every
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Append ``rows`` as batch ``batch_id``; False when it was already merged."""
         if batch_id.startswith(self.COMPACTED):
             raise ValueError(f"batch ids starting with {self.COMPACTED!r} are reserved")
-        return self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields])) is not None
+        commits = self.log.commits()
+        if any(b == batch_id for b, _, _ in commits):
+            return False
+        self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields]), known_new=True)
+        if self.compact_every:
+            since_base = 0
+            for b, _, _ in commits:
+                since_base = 0 if b.startswith(self.COMPACTED) else since_base + 1
+            if since_base + 1 >= self.compact_every:
+                self.compact()
+        return True
 
     def _base(self) -> str | None:
         bases = [b for b, _, _ in self.log.commits() if b.startswith(self.COMPACTED)]
         return bases[-1] if bases else None
 
     def current(self) -> DataFrame:
-        """One row per key: the newest version merged so far."""
+        """One row per key: the first in ``order`` among the rows merged so far."""
         from graincheck.operators.repair import keep_first
 
         rows = self.log.rows(self.schema, since=self._base()).drop("batch")
-        return keep_first(rows, self.keys, [F.col(self.version).desc_nulls_last()])
+        return keep_first(rows, self.keys, self.order)
 
     def compact(self) -> DataFrame:
         """Write the current state as the new base and return it."""

@@ -6,7 +6,8 @@ whose state changed. ``write_batch`` commits each micro-batch's rows to a
 committed and is skipped, and a write that died before its commit is never
 read. The query's checkpoint guarantees every input file is processed once.
 ``read_changes`` reads all committed batches back, and a job's current view is
-an aggregate over them.
+an aggregate over them. Running values that only grow go through
+``merge_latest_batch`` instead, into a self-compacting ``LatestTable``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from graincheck.sources.store import CommitLog
+from graincheck.sources.store import CommitLog, LatestTable
 
 
 def stream_source_path(data_dir: str, name: str) -> str:
@@ -57,6 +58,24 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE, ROCKSDB)
 
 
+def merge_latest_batch(batch: DataFrame, location: str, batch_id: int, keys: list[str], order) -> None:
+    """Merge one micro-batch of running values into a ``LatestTable`` keyed on ``keys``.
+
+    Fits update-mode output whose values only grow (running counts, the
+    newest version so far): the current view keeps the latest value per key,
+    and the table compacts itself, so reading it stays bounded however long
+    the stream runs. A replayed batch is skipped.
+    """
+    LatestTable(batch.sparkSession, location, batch.schema, keys, order).merge(str(batch_id), batch)
+
+
+def read_latest(spark: SparkSession, location: str, schema: str | StructType, keys: list[str], order) -> DataFrame:
+    """The current view of a table written with ``merge_latest_batch``."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return LatestTable(spark, location, schema, keys, order).current()
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; rerunning resumes from ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -19,12 +19,13 @@ from pyspark.sql.utils import AnalysisException
 from graincheck.functions import safe_ratio
 from graincheck.operators.checks import check_key_ratio
 from graincheck.operators.profile import key_profile
-from graincheck.operators.repair import keep_first
 from graincheck.sources.desk import CASE_COMMENTS, USERS
 from graincheck.sources.store import workspace
 from graincheck.streaming.changelog import (
+    merge_latest_batch,
     prefer_rocksdb_state,
     read_changes,
+    read_latest,
     run_available,
     stream_source_path,
     write_batch,
@@ -111,9 +112,9 @@ def stream_comment_counts_per_case(spark: SparkSession, data_dir: str, warehouse
         .agg(F.count(F.lit(1)).alias("comment_count"))
     )
     run_available(counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, changes, batch_id)), f"{location}/_checkpoint")
-    current = read_changes(spark, changes, "case_id string, comment_count bigint")
-    return current.groupBy("case_id").agg(F.max("comment_count").cast("long").alias("comment_count"))
+        lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["case_id"], "comment_count")),
+        f"{location}/_checkpoint")
+    return read_latest(spark, changes, "case_id string, comment_count bigint", ["case_id"], "comment_count")
 
 
 def stream_key_profile_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -126,9 +127,9 @@ def stream_key_profile_comments(spark: SparkSession, data_dir: str, warehouse: s
     changes = f"{location}/changes"
     per_id = _comments_stream(spark, data_dir).groupBy("comment_id").agg(F.count(F.lit(1)).alias("rows"))
     run_available(per_id.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, changes, batch_id)), f"{location}/_checkpoint")
-    latest = read_changes(spark, changes, "comment_id string, rows bigint").groupBy("comment_id").agg(
-        F.max("rows").alias("rows"))
+        lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["comment_id"], "rows")),
+        f"{location}/_checkpoint")
+    latest = read_latest(spark, changes, "comment_id string, rows bigint", ["comment_id"], "rows")
     summary = latest.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
         F.count("comment_id").alias("distinct_ids"),
@@ -159,9 +160,10 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
         F.max(F.struct(_newest().alias("rank"), F.col("name"), F.col("email"))).alias("v"))
     flat = latest.select("customer_id", F.col("v.rank.time").alias("created_at"), "v.name", "v.email")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, changes, batch_id)), f"{location}/_checkpoint")
-    current = read_changes(spark, changes, "customer_id bigint, created_at timestamp, name string, email string")
-    newest = keep_first(current, ["customer_id"], [_newest().desc(), F.col("batch_id").desc()])
+        lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["customer_id"], [_newest().desc()])),
+        f"{location}/_checkpoint")
+    newest = read_latest(spark, changes, "customer_id bigint, created_at timestamp, name string, email string",
+                         ["customer_id"], [_newest().desc()])
     return newest.select("customer_id", "name", "email", "created_at")
 
 
@@ -189,9 +191,9 @@ def stream_daily_comment_volume(spark: SparkSession, data_dir: str, warehouse: s
         .agg(F.count(F.lit(1)).alias("comments"))
     )
     run_available(daily.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, changes, batch_id)), f"{location}/_checkpoint")
-    current = read_changes(spark, changes, "created_date string, comments bigint")
-    return current.groupBy("created_date").agg(F.max("comments").cast("long").alias("comments"))
+        lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["created_date"], "comments")),
+        f"{location}/_checkpoint")
+    return read_latest(spark, changes, "created_date string, comments bigint", ["created_date"], "comments")
 
 
 STREAM_COMMENT_COUNTS_PER_CASE_SQL = """

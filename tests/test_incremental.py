@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from graincheck.operators.ingest import VersionedTable, merge_latest
 from graincheck.sources.store import CommitLog, _token, publish
@@ -272,3 +273,15 @@ def test_latest_table_merges_on_read(spark, data_root, tmp_folder):
     # A second compaction changes nothing the readers see.
     table.compact()
     assert Counter(map(tuple, table.current().collect())) == expected
+
+
+def test_latest_table_compacts_itself(spark, tmp_folder):
+    from graincheck.sources.store import LatestTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = LatestTable(spark, f"{tmp_folder}/auto", schema, ["k"], "v", compact_every=2)
+    for i, rows in enumerate([[("a", 1), (None, 5)], [("a", 3), ("b", 1)], [("a", 2), ("b", 4)]]):
+        table.merge(str(i), spark.createDataFrame(rows, schema))
+    assert any(b.startswith(LatestTable.COMPACTED) for b, _, _ in table.log.commits())
+    assert sorted(map(tuple, table.current().collect()), key=repr) == sorted(
+        [("a", 3), ("b", 4), (None, 5)], key=repr)
