@@ -9,8 +9,9 @@ Nothing is ever overwritten or deleted. A table is a ``CommitLog``: every write
 goes to a fresh attempt folder, and only a row appended to the log's commit
 table makes it visible. A job that dies halfway leaves an attempt nobody reads,
 and the previous version stays current; a replayed batch is recognised by its
-id and skipped. ``publish`` replaces a table's contents this way, and
-``VersionedTable`` merges new rows into its latest version.
+id and skipped. ``publish`` replaces a table's contents this way,
+``VersionedTable`` merges new rows into its latest version (copy on write),
+and ``LatestTable`` appends new versions and merges them on read.
 """
 
 from __future__ import annotations
