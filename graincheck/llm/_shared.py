@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def slices(texts: Iterable[str], most: int = 4_000_000) -> Iterator[list[str]]:
+def slices(texts: Iterable[str], most: int) -> Iterator[list[str]]:
     """Consecutive runs of texts of about ``most`` characters; a longer text stays whole."""
     run: list[str] = []
     held = 0
@@ -54,3 +55,34 @@ def word_chunks(text: str) -> list[str]:
     if "\0" in text or _LOOSE_SPACE.search(text):
         return _WORD_START.split(text)
     return text.replace(" ", "\0 ").split("\0")
+
+
+class WordMemory:
+    """Encodes texts word by word and remembers the words, since most of them come again.
+
+    A comma or full stop right after a letter is encoded apart: byte-level tokenizers never
+    join the two, and without it far fewer words are new.
+    """
+
+    #: Words are forgotten beyond this number, which bounds a worker's memory.
+    MOST = 300_000
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode = encode
+        self.stops = dict(zip(".,", encode([".", ","])))
+        self.words: dict[str, bytes] = {}
+
+    def join(self, texts: list[list[str]]) -> list[bytes]:
+        """Encoded texts from the chunks they consist of."""
+        chunks = list(set(chain.from_iterable(texts)))
+        stopped = [chunk[-1:] in self.stops and chunk[-2:-1].isalpha() for chunk in chunks]
+        words = [chunk[:-1] if stop else chunk for chunk, stop in zip(chunks, stopped)]
+        if len(self.words) > self.MOST:
+            self.words.clear()
+        new = list(set(words) - self.words.keys())
+        self.words.update(zip(new, self.encode(new)))
+        found = {
+            chunk: self.words[word] + self.stops[chunk[-1]] if stop else self.words[word]
+            for chunk, word, stop in zip(chunks, words, stopped)
+        }.__getitem__
+        return [b"".join(map(found, text)) for text in texts]

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graincheck.llm._shared import slices, word_chunks
+from graincheck.llm._shared import WordMemory, slices, word_chunks
 
 #: Where byte-level vocabularies cut a text before encoding.
 PRETOKEN = regex.compile(
@@ -28,8 +28,6 @@ PRETOKEN = regex.compile(
 #: Words of more bytes than this are merged one by one with a heap, so that a
 #: text without any space takes time in proportion to its length.
 LONG_WORD = 256
-#: A worker forgets the words it has encoded beyond this number.
-WORDS_KEPT = 600_000
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -64,18 +62,11 @@ class BytePairCodec:
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)[order]
         self.by_pair = {int(k): (int(r), int(m)) for k, r, m in zip(self.keys, self.ranks, self.merged)}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.chunks: dict[str, bytes] = {}
+        self.memory = WordMemory(self._encode_chunks)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        parts = [self._parts(text) for text in texts]
-        if len(self.chunks) > WORDS_KEPT:
-            self.chunks.clear()
-        new = list(set(chain.from_iterable(parts)) - self.chunks.keys())
-        if new:
-            self.chunks.update(zip(new, self._encode_chunks(new)))
-        known = self.chunks.__getitem__
-        return [b"".join(map(known, part)) for part in parts]
+        return self.memory.join([self._parts(text) for text in texts])
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -199,7 +190,7 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
     def encode(column: pa.Array) -> pa.Array:
         coder = codec(tokenizer_json)
         found: list[bytes] = []
-        for run in slices(value.as_py() or "" for value in column):
+        for run in slices((value.as_py() or "" for value in column), 2_000_000):
             found += coder.encode(run)
         return int_lists(found, column)
 

@@ -54,7 +54,7 @@ def language_profiles(docs: DataFrame, declared_col: str = "lang", text_col: str
     rows = docs.where(F.col(declared_col).isNotNull()).select(declared_col, F.col(text_col).cast("binary"))
     cells = rows.mapInArrow(count, "language string, cell int, n long").groupBy("language", "cell").agg(F.sum("n").alias("n"))
     profiles: dict[str, np.ndarray] = {}
-    for language, part in cells.toPandas().groupby("language"):  # 2^16 rows a language at most
+    for language, part in cells.toArrow().to_pandas().groupby("language"):  # 2^16 rows a language at most
         counts = np.full(_CELLS, 0.5)
         counts[part["cell"]] += part["n"]
         profiles[str(language)] = np.log(counts / counts.sum())

@@ -12,13 +12,14 @@ Beside it stands a word model with add-one smoothing, whose counts are joined in
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ from graincheck.llm._shared import pinned
 _EDGE = b"\xff"
 #: The longest context, in bytes, and the cells an order keeps (16 bytes each).
 ORDER = 5
-MAX_CELLS = 1 << 21
+MAX_CELLS = 1 << 20
 #: A block of documents shares one word list; it is closed at this many words.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 #: Stands for the end of a text among the words; no word holds a space.
 _END = b" "
 
@@ -53,7 +54,7 @@ def _cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return packed[given], starts
 
 
-def _runs(values: Iterator[bytes], most: int = 4_000_000) -> Iterator[list[bytes]]:
+def _runs(values: Iterator[bytes], most: int = 1_500_000) -> Iterator[list[bytes]]:
     run, held = [], 0
     for value in values:
         run.append(value)
@@ -72,7 +73,7 @@ def context_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         cells, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
         return cells, np.bincount(place, weights=np.concatenate([n for _, n in parts])).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for run in _runs(v.as_py() or b"" for v in batch.column(0)):
@@ -84,7 +85,7 @@ def context_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         if parts:
             yield pa.RecordBatch.from_arrays([*map(pa.array, merged(parts))], names=["cell", "n"])
 
-    cells = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "cell long, n long")
+    cells = docs.select(F.col(text_col).cast("binary")).mapInArrow(tally, "cell long, n long")
     return cells.groupBy("cell").agg(F.sum("n").alias("n"))
 
 
@@ -136,7 +137,7 @@ def train(docs: DataFrame, text_col: str = "text") -> PartialMatching:
         if order < ORDER:
             shorter = F.col("cell").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
             cells = cells.groupBy(shorter.alias("cell")).agg(F.sum("n").alias("n"))
-        kept = cells.where(F.col("n") >= least_count(cells)).toPandas()  # MAX_CELLS rows at most
+        kept = cells.where(F.col("n") >= least_count(cells)).toArrow()  # MAX_CELLS rows at most
         orders.append((kept["cell"].to_numpy(), kept["n"].to_numpy()))
     return PartialMatching(orders[::-1])
 
@@ -183,48 +184,58 @@ def score_corpus(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_c
     scored = rows.withColumn("score", log10_probability("text", train(rows.where("trains"))))
     blocks = pinned(_word_blocks(scored))
 
-    words = blocks.select("block", F.inline(F.arrays_zip("words", "trained")))
-    counts = words.where("trained > 0").groupBy("words").agg(F.sum("trained").alias("n"))
-    counts = pinned(counts)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = words.join(counts, "words").groupBy("block").agg(
-        F.collect_list("words").alias("known"), F.collect_list("n").alias("counts")
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "w")).select(
+        F.col("block").alias("owner"), "at", F.col("w.words").alias("word"), F.col("w.trained").alias("trained")
+    )
+    words = words.repartition("word")  # one shuffle serves both the counts and their way back
+    corpus = F.sum("trained").over(Window.partitionBy("word"))
+    known = words.withColumn("n", corpus).where("n != trained").select("owner", "at", "n")
+    sums = blocks.drop("words").groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(
+        _block_sums, "id long, n_tokens long, n_known long, log_counts double, score double"
+    )
+    counts = words.where("trained > 0").groupBy("word").agg(F.sum("trained").alias("n"))
+    # Every token's probability has the same denominator, so one row of totals settles them all.
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count("*").alias("distinct"))
+    denominator = F.log10(F.col("train_tokens") + F.col("distinct") + 1)
+    return sums.crossJoin(F.broadcast(totals)).select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", "train_tokens",
+        (F.col("log_counts") - F.col("n_tokens") * denominator).alias("base_score"), "score",
     )
-    schema = f"{id_col} long, n_tokens long, n_known long, base_score double, score double"
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                row = {name: batch.column(name)[n] for name in batch.schema.names}
-                yield _score_block(row, total, distinct, id_col)
 
-    return blocks.drop("trained").join(known, "block", "left").mapInArrow(finish, schema).select(
-        id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, laid out byte by byte: the high bytes hardly vary."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4")[:, 0]
 
 
 def _word_blocks(rows: DataFrame) -> DataFrame:
     """Blocks of documents: their tokens as packed numbers into one list of distinct words."""
-    schema = ("block string, ids array<long>, lengths array<int>, scores array<double>, tokens binary, "
-              "words array<long>, trained array<long>")
+    schema = ("block long, ids array<long>, lengths array<int>, scores array<double>, tokens binary, "
+              "words array<long>, trained array<int>")
 
-    def block(ids: list, scores: list, trains: list, texts: list[list[bytes]]) -> pa.RecordBatch:
+    def block(numbers: Iterator[int], ids: list, scores: list, trains: list, texts: list[list[bytes]]) -> pa.RecordBatch:
         coded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
         tokens, lengths = coded.indices.to_numpy(), [len(words) for words in texts]
         trained = np.bincount(tokens, weights=np.repeat(trains, lengths), minlength=len(coded.dictionary))
         words = [xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()]
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(pa.int64())),
+                pa.array([next(numbers)]), pa.array([ids], pa.list_(pa.int64())),
                 pa.array([lengths], pa.list_(pa.int32())), pa.array([scores], pa.list_(pa.float64())),
-                pa.array([zstandard.compress(tokens.astype("<i4").tobytes(), 1)], pa.binary()),
+                pa.array([_packed(tokens)], pa.binary()),
                 pa.array([np.array(words, dtype=np.uint64).view(np.int64)], pa.list_(pa.int64())),
-                pa.array([trained.astype(np.int64)], pa.list_(pa.int64())),
+                pa.array([trained.astype(np.int32)], pa.list_(pa.int32())),
             ],
             names=["block", "ids", "lengths", "scores", "tokens", "words", "trained"],
         )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
         held: tuple[list, list, list, list] = ([], [], [], [])
         size = 0
         for batch in batches:
@@ -234,27 +245,26 @@ def _word_blocks(rows: DataFrame) -> DataFrame:
                     part.append(value)
                 size += len(words)
                 if size >= BLOCK_WORDS:
-                    yield block(*held)
+                    yield block(numbers, *held)
                     held, size = ([], [], [], []), 0
         if held[0]:
-            yield block(*held)
+            yield block(numbers, *held)
 
     return rows.mapInArrow(build, schema)
 
 
-def _score_block(row: dict[str, pa.Scalar], total: int, distinct: int, id_col: str) -> pa.RecordBatch:
-    """Word-model scores of one block's documents from the corpus counts of its words."""
-    words, counts = row["words"].values.to_numpy(), np.zeros(len(row["words"]))
-    if row["known"].is_valid:
-        order = np.argsort(words)
-        at = order[np.searchsorted(words, row["known"].values.to_numpy(), sorter=order)]
-        counts[at] = row["counts"].values.to_numpy()
-    tokens = np.frombuffer(zstandard.decompress(row["tokens"].as_py()), dtype="<i4")
+def _block_sums(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Each document's sums over its tokens. ``known`` has the corpus counts that differ from the block's own."""
+    row = {name: block.column(name)[0] for name in block.column_names}
+    tokens = _unpacked(row["tokens"].as_py())
+    counts = row["trained"].values.to_numpy().astype(np.int64)
+    counts[known["at"].to_numpy()] = known["n"].to_numpy()
     lengths = row["lengths"].values.to_numpy()
     starts = np.cumsum(lengths) - lengths
-    cost = np.log10((counts + 1) / (total + distinct + 1))
-    return pa.RecordBatch.from_arrays(
-        [row["ids"].values, pa.array(lengths, pa.int64()), pa.array(np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts)),
-         pa.array(np.add.reduceat(cost[tokens], starts)), row["scores"].values],
-        names=[id_col, "n_tokens", "n_known", "base_score", "score"],
-    )
+    return pa.table({
+        "id": row["ids"].values,
+        "n_tokens": pa.array(lengths, pa.int64()),
+        "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts),
+        "log_counts": np.add.reduceat(np.log10(counts + 1)[tokens], starts),
+        "score": row["scores"].values,
+    })

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = byte_level_vocabulary()
     folder = f"{shared_root(spark)}/token-files/{uuid.uuid4().hex}"
     files = token_files.write_token_files(
-        table(spark, data_dir, "documents"), folder, lambda text: token_files.tokenize(text, vocabulary)
+        table(spark, data_dir, "documents"), folder, partial(token_files.tokenize, tokenizer_json=vocabulary)
     )
     return token_files.read_token_files(files, folder).select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,10 @@ import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graincheck.llm._shared import pinned, slices, word_chunks
-from graincheck.llm.bpe import WORDS_KEPT, int_lists
+from graincheck.llm._shared import WordMemory, pinned, slices, word_chunks
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
@@ -37,7 +37,10 @@ _HAS_CHECKSUMS = 0x80
 
 
 class LibraryEncoder:
-    """The ``tokenizers`` library behind a memory of chunks it has already encoded."""
+    """The ``tokenizers`` library behind a memory of the words it has already encoded.
+
+    For tokenizers with a byte-level pre-tokenizer, which never joins two words.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -45,23 +48,32 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(e.ids, dtype="<i4").tobytes()
-            for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        ]
+        #: Special tokens by their text; a text is always cut at them before anything else.
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.memory = WordMemory(self._word_ids)
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        """Ids of all texts in a row."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in found), dtype="<i4")
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. A special token between them keeps them apart in a single call."""
+        if not self.special:
+            return [self._ids([word]).tobytes() for word in words]
+        mark, mark_id = next(iter(self.special.items()))
+        found: list[bytes] = []
+        for at in range(0, len(words), 2000):
+            ids = self._ids([mark.join([*words[at : at + 2000], ""])])
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == mark_id) * 4).tolist()
+            found += [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed token ids of each text. A text that spells a special token is encoded in one go."""
-        parts = [[t] if any(s in t for s in self.special) else word_chunks(t) for t in texts]
-        if len(self.chunks) > WORDS_KEPT:
-            self.chunks.clear()
-        new = list({chunk for part in parts for chunk in part} - self.chunks.keys())
-        self.chunks.update(zip(new, self._ids(new)))
-        return [b"".join([self.chunks[chunk] for chunk in part]) for part in parts]
+        """Packed 32-bit ids of each text. A text that spells a special token is encoded in one go."""
+        plain = [not any(mark in text for mark in self.special) for text in texts]
+        found = self.memory.join([word_chunks(text) if known else [] for text, known in zip(texts, plain)])
+        return [ids if known else self._ids([text]).tobytes() for text, ids, known in zip(texts, found, plain)]
 
 
 @lru_cache(maxsize=2)
@@ -70,28 +82,16 @@ def library_encoder(tokenizer_json: str) -> LibraryEncoder:
     return LibraryEncoder(tokenizer_json)
 
 
-def tokenize(text: Column | str, tokenizer_json: str) -> Column:
-    """Token ids (``array<int>``) of whole texts by the ``tokenizers`` library; NULL stays NULL.
-
-    For tokenizers with a byte-level pre-tokenizer, which never joins two words.
-    """
-
-    @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        encoder = library_encoder(tokenizer_json)
-        found: list[bytes] = []
-        for run in slices(value.as_py() or "" for value in column):
-            found += encoder.encode(run)
-        return int_lists(found, column)
-
-    return encode(text)
+def tokenize(texts: list[str], tokenizer_json: str) -> list[bytes]:
+    """Packed token ids of whole texts by the ``tokenizers`` library."""
+    return library_encoder(tokenizer_json).encode(texts)
 
 
 class TokenFileWriter:
     """Writes one token file to a stream, frame by frame."""
 
     def __init__(self, stream):
-        self.stream, self.pack = stream, zstandard.ZstdCompressor(level=3).compress
+        self.stream, self.pack = stream, zstandard.ZstdCompressor(level=1).compress
         self.entries: list[tuple[int, int, int]] = []
         self.ids: list[int | None] = []
         self.tokens = 0
@@ -101,10 +101,10 @@ class TokenFileWriter:
         self.stream.write(packed)
         self.entries.append((len(packed), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF))
 
-    def add(self, doc_id: int | None, tokens: np.ndarray) -> None:
-        self._frame(tokens.astype("<u4").tobytes())
+    def add(self, doc_id: int | None, tokens: bytes) -> None:
+        self._frame(tokens)
         self.ids.append(doc_id)
-        self.tokens += len(tokens)
+        self.tokens += len(tokens) // 4
 
     def finish(self) -> None:
         ids = np.array([i or 0 for i in self.ids], dtype="<i8")
@@ -149,12 +149,13 @@ class TokenFileReader:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encode, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
+    docs: DataFrame, folder: str, encode: Callable[[list[str]], list[bytes]], id_col: str = "doc_id",
+    text_col: str = "text", end_id: int = 0,
 ) -> DataFrame:
     """Write the token ids of every text to files under ``folder``, in ascending id order.
 
-    ``encode`` turns the text column into an ``array<int>`` column; ``end_id`` closes each
-    document. A NULL text counts as empty, a NULL id sorts first, and repeated ids keep a
+    ``encode`` turns texts into packed 32-bit ids; ``end_id`` closes each document.
+    A NULL text counts as empty, a NULL id sorts first, and repeated ids keep a
     frame each. Returns one row per file: ``path``, ``part`` (its place in the order),
     ``n_docs``, ``n_tokens`` and ``start``, the tokens in all files before it. A task that
     is run again writes a new file; only files named in the result belong to the data set.
@@ -164,9 +165,10 @@ def write_token_files(
         docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id")
-        .select("id", encode(F.col("text")).alias("tokens"))
     )
 
+    end = struct.pack("<I", end_id)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         writer, name = None, f"{root}/{uuid.uuid4().hex}.tokens"
@@ -174,9 +176,10 @@ def write_token_files(
             if writer is None and batch.num_rows:
                 store.create_dir(root, recursive=True)
                 writer = TokenFileWriter(store.open_output_stream(name))
-            ids, lists = batch.column("id"), batch.column("tokens")
-            for doc_id, tokens in zip(ids.to_pylist(), lists):
-                writer.add(doc_id, np.append(tokens.values.to_numpy(), end_id))
+            ids = iter(batch.column("id").to_pylist())
+            for run in slices((text.as_py() for text in batch.column("text")), 1_500_000):
+                for tokens in encode(run):
+                    writer.add(next(ids), tokens + end)
         if writer is not None:
             writer.finish()
             writer.stream.close()
