@@ -40,14 +40,15 @@ def percent_half_up(part: Column, total: Column) -> Column:
     Both arguments must be non-negative integral columns. NULL when ``total``
     is 0.
     """
-    numerator = part.cast("long") * F.lit(20000) + total.cast("long")
-    denominator = total.cast("long") * F.lit(2)
+    part, total = part.cast("decimal(30,0)"), total.cast("decimal(30,0)")  # counts of a join can pass 64 bits here
+    numerator = part * F.lit(20000) + total
+    denominator = total * F.lit(2)
     quotient = F.when(denominator != 0, _floor_div(numerator, denominator))
     return quotient.cast("double") / F.lit(100.0)
 
 
 def _floor_div(numerator: Column, denominator: Column) -> Column:
-    # SQL's integral ``div``: exact for longs, with no detour through double.
+    # SQL's integral ``div``: exact, with no detour through double.
     return F.call_function("div", numerator, denominator)
 
 

@@ -32,45 +32,21 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> Da
     )
 
 
-def heavy_hitters(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    min_share: float = 0.01,
-    sample_rows: int = 1_000_000,
-    seed: int = 17,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: str | Sequence[str], min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts.
 
-    A sample of about ``sample_rows`` rows proposes candidates (keys with at
-    least half the share in the sample, so at most ``2 / min_share`` of them);
-    the candidates are then counted exactly over the whole table through a
-    broadcast semi-join, whose size is bounded by that limit. Tables smaller
-    than the sample are counted in full. No shuffle of all keys is needed.
-    Output: keys, ``est_rows`` (the exact count, as double), ordered largest first.
+    One grouped count, folded before its shuffle, gives both the keys' counts and
+    the total, so the counts are exact at every size. At most ``1 / min_share``
+    keys qualify. Output: keys, ``est_rows`` (as double), ordered largest first.
     """
     keys = as_keys(keys)
     check_columns(df, keys)
     _check_share(min_share)
-    total = df.count()
-    if total == 0:
-        return df.select(*keys, F.lit(0.0).alias("est_rows")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sampled = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__grain_n"))
-    sample_total = sampled.agg(F.sum("__grain_n").alias("__grain_t"))
-    candidates = (
-        sampled.crossJoin(F.broadcast(sample_total))
-        .where(F.col("__grain_n") >= F.col("__grain_t") * F.lit(min_share / 2.0))
-        .select(*keys)
-    )
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(candidates[k])
-        cond = term if cond is None else cond & term
-    exact = df.join(F.broadcast(candidates), cond, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__grain_n"))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__grain_n"))
+    total = counted.agg(F.sum("__grain_n").alias("__grain_t"))
     return (
-        exact.where(F.col("__grain_n") >= F.lit(min_share * total))
+        counted.crossJoin(F.broadcast(total))
+        .where(F.col("__grain_n") >= F.col("__grain_t") * F.lit(min_share))
         .select(*keys, F.col("__grain_n").cast("double").alias("est_rows"))
         .orderBy(F.col("est_rows").desc())
     )

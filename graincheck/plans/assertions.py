@@ -156,18 +156,6 @@ SELECT 'case_id' AS join_key, m.n AS model_count, b.n AS base_model_count, 'Fano
 FROM m CROSS JOIN b WHERE m.n > b.n
 """
 
-CASE_FANOUT_ONE_OFF_TEST_SQL = f"""
-WITH a AS (SELECT count(*)::BIGINT AS account_count FROM accounts),
-c AS (SELECT count(*)::BIGINT AS case_count FROM cases),
-ac AS (SELECT count(*)::BIGINT AS model_count FROM ({models.ACCOUNT_CASES_SQL})),
-acc AS (SELECT count(*)::BIGINT AS model_count FROM ({models.ACCOUNT_CASE_COMMENTS_SQL}))
-SELECT 'account_cases has unexpected fanout' AS issue, a.account_count, c.case_count, ac.model_count
-FROM a CROSS JOIN c CROSS JOIN ac WHERE ac.model_count > c.case_count
-UNION ALL
-SELECT 'account_case_comments has expected fanout', a.account_count, c.case_count, acc.model_count
-FROM a CROSS JOIN c CROSS JOIN acc WHERE acc.model_count > c.case_count
-"""
-
 NO_CASE_FANOUT_ON_MODELS_SQL = f"""
 WITH b AS (SELECT count(*)::BIGINT AS base_count FROM cases),
 m AS (

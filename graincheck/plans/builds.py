@@ -8,7 +8,7 @@ earlier build without deleting it, and returns the table as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, row_counts
@@ -100,17 +100,13 @@ def post_hook_profile_account_cases(spark: SparkSession, data_dir: str, warehous
 def log_row_count_around_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Row count of ``case_comments`` before building ``account_case_comments``, and of the model after.
 
-    The upstream count is taken before the build starts; the model's count is
-    observed while it is written, so it costs no second pass.
+    The upstream count is taken before the build starts. The model's rows are
+    counted in the written table, from the metadata of its Parquet files.
     """
     d = Desk(spark, data_dir)
     before = d.case_comments.count()
-    observed = Observation("account_case_comments_rows")
-    model = models.account_case_comments(d.accounts, d.cases, d.case_comments).observe(
-        observed, F.count(F.lit(1)).alias("rows")
-    )
-    _write(spark, data_dir, "account_case_comments", model, warehouse)
-    after = observed.get["rows"]
+    model = models.account_case_comments(d.accounts, d.cases, d.case_comments)
+    after = _write(spark, data_dir, "account_case_comments", model, warehouse).count()
     return spark.createDataFrame(
         [("case_comments", int(before)), ("account_case_comments", int(after))],
         "model string, row_count bigint",

@@ -20,9 +20,10 @@ from graincheck.functions import is_iso_date
 from graincheck.operators.ingest import split_valid
 from graincheck.operators.repair import keep_first
 from graincheck.plans import models
-from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table, table_path
+from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table
 from graincheck.sources.store import CommitLog, LatestTable, publish, workspace
-from graincheck.streaming.changelog import run_available, stream_source_path
+from graincheck.streaming.changelog import read_files, run_available
+
 
 def comment_rules() -> list:
     """Validation of a raw comment, in priority order: the first rule a row breaks is its reason."""
@@ -75,18 +76,22 @@ def dedupe_comment_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_cases_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the cases extract into the current-state cases table, newest version winning.
-
-    The target is merged on read (``LatestTable``): the extract is appended as
-    one batch named after its location, so a rerun (or a restart after a stop)
-    applies it at most once, and a merge costs the batch, not the table. The
-    current state keeps, per ``case_id``, the version with the greatest
-    ``last_modified``.
+    """Merge the files of the cases extract into the current-state cases table, newest version winning.
+
+    Cases are read as a file stream, so each run merges the files that arrived
+    since the last one. The target is merged on read (``LatestTable``): a
+    micro-batch is appended under its id, so a restart applies it at most once,
+    and a merge costs the batch, not the table. The current state keeps, per
+    ``case_id``, the version with the greatest ``last_modified``, in whatever
+    order versions arrive.
     """
-    cases = read_table(spark, data_dir, "cases")
-    target = LatestTable(spark, f"{workspace(spark, data_dir, warehouse)}/cases_current", CASES,
-                         ["case_id"], "last_modified")
-    target.merge(f"cases@{table_path(data_dir, 'cases')}", cases)
+    location = f"{workspace(spark, data_dir, warehouse)}/cases_current"
+    target = LatestTable(spark, f"{location}/versions", CASES, ["case_id"], "last_modified")
+    run_available(
+        read_files(spark, data_dir, "cases", CASES).writeStream.foreachBatch(
+            lambda batch, batch_id: target.merge(str(batch_id), batch)),
+        f"{location}/_checkpoint",
+    )
     return target.current()
 
 
@@ -94,25 +99,22 @@ def incremental_account_case_comments(spark: SparkSession, data_dir: str, wareho
                                       ) -> DataFrame:
     """``account_case_comments`` kept current as comment files arrive.
 
-    Comments are read as a file stream; each micro-batch's rows are joined to
-    ``account_cases`` and committed under their batch id, so a replayed batch
-    is applied once and the stream's checkpoint reads each file once across
-    restarts. The table is the comment rows applied so far plus the padded
-    rows of every case that has no comment yet: a case's padded row disappears
-    as soon as its first comment arrives.
+    Comments are read as a file stream; each micro-batch's rows are committed
+    under their batch id, so a replayed batch is applied once and the stream's
+    checkpoint reads each file once across restarts. The model is joined from
+    the comments loaded so far and the accounts and cases as they are now, so it
+    equals a full build even where a case, a case version or an account arrives
+    after its comments.
     """
     d = Desk(spark, data_dir)
     location = f"{workspace(spark, data_dir, warehouse)}/incremental_account_case_comments"
-    rows = CommitLog(spark, f"{location}/rows")
-    parents = models.account_cases_for_comments(d.accounts, d.cases)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows.append(str(batch_id), models.attach_comments(parents, batch, padded=False))
-
-    comments = spark.readStream.schema(CASE_COMMENTS).parquet(stream_source_path(data_dir, "case_comments"))
-    run_available(comments.writeStream.foreachBatch(apply_batch), f"{location}/_checkpoint")
-    applied = rows.rows(models.attach_comments(parents, d.case_comments, padded=False).schema)
-    return models.current_account_case_comments(parents, applied.drop("batch"))
+    loaded = CommitLog(spark, f"{location}/comments")
+    comments = read_files(spark, data_dir, "case_comments", CASE_COMMENTS)
+    run_available(
+        comments.writeStream.foreachBatch(lambda batch, batch_id: loaded.append(str(batch_id), batch)),
+        f"{location}/_checkpoint",
+    )
+    return models.account_case_comments(d.accounts, d.cases, loaded.rows(CASE_COMMENTS).drop("batch"))
 
 
 INGEST_CASE_COMMENTS_CLEAN_SQL = """

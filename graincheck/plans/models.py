@@ -111,20 +111,6 @@ def fix_comments(parents: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def current_account_case_comments(parents: DataFrame, applied: DataFrame) -> DataFrame:
-    """``account_case_comments`` from the comment rows applied so far.
-
-    ``applied`` holds joined comment rows (``attach_comments`` without
-    padding); every parent row whose case has no applied comment yet adds a
-    padded row.
-    """
-    padded = pad_childless(parents, applied.select("case_id"), "case_id", [])
-    comment_types = dict(applied.dtypes)
-    padded = padded.select(*parents.columns, *[F.lit(None).cast(comment_types[c]).alias(c)
-                                               for c in COMMENT_COLUMNS.values()])
-    return applied.select(*parents.columns, *COMMENT_COLUMNS.values()).unionByName(padded)
-
-
 def account_cases_with_fix(accounts: DataFrame, cases: DataFrame, comments: DataFrame) -> DataFrame:
     """``ACCOUNT_CASE_GRAIN`` with ``comment_count`` and ``latest_comment_date``.
 

@@ -2,8 +2,8 @@
 
 Jobs write under a *workspace*: a folder on storage that every executor can
 reach. Unless a job is given one, the workspace is the shared folder the
-cluster names in ``spark.checkpoint.dir`` (or the Spark context's checkpoint
-folder), never a machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``, or else lies in the warehouse, never in
+a temporary folder.
 
 Nothing is ever overwritten or deleted. A table is a ``CommitLog``: every write
 goes to a fresh attempt folder, and only a row appended to the log's commit
@@ -17,7 +17,6 @@ and ``LatestTable`` appends new versions and merges them on read.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 from collections.abc import Callable
@@ -29,21 +28,16 @@ from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings.
+    """The shared folder for jobs: ``spark.checkpoint.dir``, else one in the session's warehouse.
 
-    Only a local-mode session, whose executors share the driver's disk, gets a
-    scratch folder of its own when none is set; elsewhere that is an error.
+    Both are the same in every session of a job, so a restarted job finds its
+    tables, checkpoints and stream state again.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graincheck-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "no workspace: pass one explicitly or set spark.checkpoint.dir to a shared folder"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
     return root.rstrip("/")
 
 

@@ -30,6 +30,16 @@ def stream_source_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+#: Files a micro-batch takes at most, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """An extract as a stream of files, ``FILES_PER_BATCH`` at a time."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return files.parquet(stream_source_path(data_dir, name))
+
+
 def write_batch(batch: DataFrame, location: str, batch_id: int) -> None:
     """Commit one micro-batch's rows under ``location``; a replayed batch is skipped."""
     CommitLog(batch.sparkSession, location).append(str(batch_id), batch)

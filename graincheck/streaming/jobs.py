@@ -25,20 +25,16 @@ from graincheck.streaming.changelog import (
     merge_latest_batch,
     prefer_rocksdb_state,
     read_changes,
+    read_files,
     read_latest,
     run_available,
-    stream_source_path,
     write_batch,
 )
 
-# Rows may arrive up to this long after the date they were written; daily
-# volumes keep their de-duplication state at least that long.
-LATE_ARRIVAL = "91 days"
-
 
 def _comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prefer_rocksdb_state(spark)
-    return spark.readStream.schema(CASE_COMMENTS).parquet(stream_source_path(data_dir, "case_comments"))
+    return read_files(spark, data_dir, "case_comments", CASE_COMMENTS)
 
 
 def _location(spark: SparkSession, data_dir: str, job: str, warehouse: str | None) -> str:
@@ -155,7 +151,7 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
     location = _location(spark, data_dir, "users_latest", warehouse)
     changes = f"{location}/changes"
     prefer_rocksdb_state(spark)
-    users = spark.readStream.schema(USERS).parquet(stream_source_path(data_dir, "users"))
+    users = read_files(spark, data_dir, "users", USERS)
     latest = users.groupBy("customer_id").agg(
         F.max(F.struct(_newest().alias("rank"), F.col("name"), F.col("email"))).alias("v"))
     flat = latest.select("customer_id", F.col("v.rank.time").alias("created_at"), "v.name", "v.email")
@@ -170,23 +166,16 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
 def stream_daily_comment_volume(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct comments per written date (``created_date`` text), late arrivals included.
 
-    The event time is the written date, capped at the load time since no
-    comment is loaded before it is written; a bogus future date therefore
-    cannot push the watermark ahead. De-duplication state for a comment is
-    kept until the event time has moved ``LATE_ARRIVAL`` past it, which bounds
-    the state while still counting rows that arrive up to 90 days after they
-    were written; a redelivery after that is late, so it is dropped, never
-    counted twice.
+    Files may arrive in any order and however late: there is no watermark, so
+    no first delivery is ever dropped, and the stream remembers every comment
+    it has counted.
     """
     location = _location(spark, data_dir, "daily_comment_volume", warehouse)
     changes = f"{location}/changes"
-    written = F.try_to_timestamp(F.col("created_date"), F.lit("yyyy-MM-dd"))
-    comments = _comments_stream(spark, data_dir).withColumn(
-        "written_at", F.least(F.coalesce(written, F.col("loaded_at")), F.col("loaded_at")))
     daily = (
-        comments.where(F.col("comment_id").isNotNull())
-        .withWatermark("written_at", LATE_ARRIVAL)
-        .dropDuplicatesWithinWatermark(["created_date", "comment_id"])
+        _comments_stream(spark, data_dir)
+        .where(F.col("comment_id").isNotNull())
+        .dropDuplicates(["created_date", "comment_id"])
         .groupBy("created_date")
         .agg(F.count(F.lit(1)).alias("comments"))
     )

@@ -111,11 +111,11 @@ def test_heavy_hitters(spark, desk_dir, comments):
             assert key not in out
 
 
-def test_heavy_hitters_from_a_sample(spark):
-    # One key holds a third of the rows; the sample must find it and the count stay exact.
+def test_heavy_hitters_with_a_hot_key(spark):
+    # One key holds a third of the rows.
     rows = [(0,)] * 5000 + [(i,) for i in range(1, 10001)]
     df = spark.createDataFrame(rows, "k long")
-    out = heavy_hitters(df, ["k"], min_share=0.01, sample_rows=2000).collect()
+    out = heavy_hitters(df, ["k"], min_share=0.01).collect()
     assert [(r["k"], r["est_rows"]) for r in out] == [(0, 5000.0)]
 
 

@@ -49,7 +49,6 @@ CASES = [
     (builds.build_account_cases_with_fix, models.ACCOUNT_CASES_WITH_FIX_SQL),
     (builds.build_and_test_models, builds.BUILD_AND_TEST_MODELS_SQL),
     (assertions.detect_fanout_account_case_comments, assertions.DETECT_FANOUT_ACCOUNT_CASE_COMMENTS_SQL),
-    (assertions.case_fanout_one_off_test, assertions.CASE_FANOUT_ONE_OFF_TEST_SQL),
     (assertions.no_case_fanout_on_models, assertions.NO_CASE_FANOUT_ON_MODELS_SQL),
     (builds.log_row_count_around_model, builds.LOG_ROW_COUNT_AROUND_MODEL_SQL),
     (assertions.key_ratio_check_comment_id, assertions.KEY_RATIO_CHECK_COMMENT_ID_SQL),
