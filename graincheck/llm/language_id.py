@@ -111,10 +111,9 @@ def identify(
 
     def says(column: str, name: str, trust: float) -> Column:
         """Evidence of a declared language; one outside the corpus's languages says nothing."""
-        wrong = (1 - trust) / max(1, len(names) - 2)
-        value = F.lit(0.0) if name == UNKNOWN else F.when(F.col(column) == name, float(np.log(trust))).otherwise(float(np.log(wrong)))
+        wrong = (1 - trust) / max(1, len(profiles) - 1)
         known = F.coalesce(F.col(column).isin([*profiles]), F.lit(False))
-        return F.when(known, value if name != UNKNOWN else F.lit(float(np.log(1 / max(1, len(names) - 1))))).otherwise(0.0)
+        return F.when(known, F.log(F.when(F.col(column) == name, F.lit(trust)).otherwise(F.lit(wrong)))).otherwise(0.0)
 
     prior = F.coalesce("prior", F.array(*(F.lit(float(np.log(b))) for b in base)))
     fused = by_text.join(of_host, "host", "left").withColumn("fused", F.array(*(
