@@ -60,12 +60,14 @@ def word_chunks(text: str) -> list[str]:
 class WordMemory:
     """Encodes texts word by word and remembers the words, since most of them come again.
 
+    ``forget`` at a task's end: idle workers live on and would hold the memory.
+
     A comma or full stop right after a letter is encoded apart: byte-level tokenizers never
     join the two, and without it far fewer words are new.
     """
 
     #: Words are forgotten beyond this number, which bounds a worker's memory.
-    MOST = 300_000
+    MOST = 500_000
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
@@ -86,3 +88,6 @@ class WordMemory:
             for chunk, word, stop in zip(chunks, words, stopped)
         }.__getitem__
         return [b"".join(map(found, text)) for text in texts]
+
+    def forget(self) -> None:
+        self.words.clear()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -83,13 +84,17 @@ class BytePairCodec:
         ]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        cut = [[] if c in self.special else PRETOKEN.findall(c) for c in chunks]
-        words = list(set(chain.from_iterable(cut)))
+        # Letters alone, with or without a space before them, are one word already.
+        cut = {
+            c: [] if c in self.special else PRETOKEN.findall(c)
+            for c in chunks if not (c[1:] if c[:1] == " " else c).isalpha()
+        }
+        words = list({c for c in chunks if c not in cut}.union(*cut.values()))
         ids = dict(zip(words, self._encode_words([w.encode("utf-8") for w in words])))
-        return [
-            np.int32(self.special[c]).tobytes() if c in self.special else b"".join([ids[w] for w in part])
-            for c, part in zip(chunks, cut)
-        ]
+        for chunk, part in cut.items():
+            special = self.special.get(chunk)
+            ids[chunk] = b"".join([ids[w] for w in part]) if special is None else np.int32(special).tobytes()
+        return [ids[chunk] for chunk in chunks]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         found: list[bytes] = [b""] * len(words)
@@ -119,27 +124,34 @@ class BytePairCodec:
         they stand after the last round, in the order of the words.
         """
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = np.full(len(symbols), _NO_PAIR)
+        merged = np.zeros(len(symbols), dtype=np.int64)
+        changed = np.arange(len(symbols))
         while len(symbols):
-            pairs = symbols[:-1] * self.size + symbols[1:]
+            # Only pairs beside a merge are new; all others keep what was found before.
+            changed = changed[(changed >= 0) & (changed < len(symbols) - 1)]
+            pairs = symbols[changed] * self.size + symbols[changed + 1]
             at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            known = (self.keys[at] == pairs) & (owners[:-1] == owners[1:])
-            rank = np.append(np.where(known, self.ranks[at], _NO_PAIR), _NO_PAIR)
+            known = (self.keys[at] == pairs) & (owners[changed] == owners[changed + 1])
+            rank[changed] = np.where(known, self.ranks[at], _NO_PAIR)
+            merged[changed] = self.merged[at]
+            rank[-1] = _NO_PAIR
+
             starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
             lengths = np.diff(np.append(starts, len(owners)))
-            lowest = np.minimum.reduceat(rank, starts)
-            open_words = np.repeat(lowest != _NO_PAIR, lengths)
-            if not open_words.all():
-                done.append((symbols[~open_words], owners[~open_words]))
-            chosen = (rank == np.repeat(lowest, lengths)) & open_words
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
+            kept = lowest != _NO_PAIR
+            if not kept.all():
+                done.append((symbols[~kept], owners[~kept]))
+            left = np.flatnonzero((rank == lowest) & kept)
             # In a run like "aaaa" the pairs overlap: take every other one from the left.
-            place = np.arange(len(chosen))
-            run_start = np.maximum.accumulate(np.where(chosen, -1, place))
-            chosen &= (place - run_start) % 2 == 1
-            left = np.flatnonzero(chosen)
-            symbols = symbols.copy()
-            symbols[left] = self.merged[at[left]]
-            open_words[left + 1] = False
-            symbols, owners = symbols[open_words], owners[open_words]
+            run = np.flatnonzero(np.append(True, np.diff(left) != 1)[: len(left)])
+            left = left[(left - np.repeat(left[run], np.diff(np.append(run, len(left))))) % 2 == 0]
+            symbols[left] = merged[left]
+            kept[left + 1] = False
+            moved = (np.cumsum(kept) - 1)[left]
+            symbols, owners, rank, merged = symbols[kept], owners[kept], rank[kept], merged[kept]
+            changed = np.concatenate([moved - 1, moved])
         if not done:
             return symbols, owners
         symbols, owners = (np.concatenate(part) for part in zip(*done))
@@ -187,12 +199,14 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = codec(tokenizer_json)
-        found: list[bytes] = []
-        for run in slices((value.as_py() or "" for value in column), 2_000_000):
-            found += coder.encode(run)
-        return int_lists(found, column)
+        for column in columns:
+            found: list[bytes] = []
+            for run in slices((value.as_py() or "" for value in column), 1_000_000):
+                found += coder.encode(run)
+            yield int_lists(found, column)
+        coder.memory.forget()
 
     return encode(text)
 

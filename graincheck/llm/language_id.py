@@ -97,7 +97,8 @@ def identify(
         (missing if host is None else host).alias("host"),
     ))
     by_text = rows.withColumn("text_language", _best(F.col("evidence"), names))
-    shares = by_text.groupBy("host", "text_language").agg(F.count("*").alias("n"))
+    told = by_text.where(F.array_min("evidence") < F.array_max("evidence"))  # texts that say something at all
+    shares = told.groupBy("host", "text_language").agg(F.count("*").alias("n"))
     everywhere = {r["text_language"]: r["n"] for r in shares.groupBy("text_language").agg(F.sum("n").alias("n")).collect()}
     total = sum(everywhere.values()) + len(names)
     base = [(everywhere.get(name, 0) + 1) / total for name in names]

@@ -83,7 +83,7 @@ def library_encoder(tokenizer_json: str) -> LibraryEncoder:
 
 
 def tokenize(texts: list[str], tokenizer_json: str) -> list[bytes]:
-    """Packed token ids of whole texts by the ``tokenizers`` library."""
+    """Packed 32-bit token ids of whole texts by the ``tokenizers`` library."""
     return library_encoder(tokenizer_json).encode(texts)
 
 
