@@ -126,6 +126,11 @@ def oversized_groups(
     result is unbounded and stays distributed.
     """
     keys = as_keys(keys)
+    return unsorted_groups(df, keys, threshold, weight).orderBy(*order_largest_first("group_row_count", keys))
+
+
+def unsorted_groups(df: DataFrame, keys: Sequence[str], threshold: int = 1, weight: str | None = None) -> DataFrame:
+    """The rows of ``oversized_groups`` in no order, for callers that combine them further."""
     check_columns(df, keys + ([weight] if weight else []), reserved=["group_row_count", "percent_of_total"])
     counts = group_counts(df, keys, weight)
     total = counts.agg(F.coalesce(F.sum(N), F.lit(0)).cast("long").alias(TOTAL))
@@ -137,7 +142,6 @@ def oversized_groups(
             F.col(N).alias("group_row_count"),
             percent_half_up(F.col(N), F.col(TOTAL)).alias("percent_of_total"),
         )
-        .orderBy(*order_largest_first("group_row_count", keys))
     )
 
 

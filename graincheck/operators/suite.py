@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from graincheck.functions import key_json
 from graincheck.operators._kernel import as_keys, total_rows
 from graincheck.operators.checks import check_key_ratio, check_not_null
-from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, oversized_groups
+from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, unsorted_groups
 
 SUMMARY_COLUMNS = ["model", "base_count", "model_count", "row_increase", "status"]
 DETAIL_COLUMNS = ["model", "group_key", "group_row_count", "percent_of_total"]
@@ -88,7 +88,7 @@ def growth_details(entries: Sequence[SuiteEntry]) -> DataFrame:
     plan: the drill-down of every keyed entry, kept only for entries whose
     status is 'fanout' (a semi-join against at most one row per entry), so
     each input is read in the same job as its count and nothing passes
-    through the driver.
+    through the driver. The rows come in no particular order.
     """
     if not entries:
         raise ValueError("the suite has no entries")
@@ -97,7 +97,7 @@ def growth_details(entries: Sequence[SuiteEntry]) -> DataFrame:
         if not entry.keys or entry.base is None:
             continue
         keys = as_keys(entry.keys)
-        groups = oversized_groups(entry.table, keys, threshold=1, weight=entry.weight)
+        groups = unsorted_groups(entry.table, keys, threshold=1, weight=entry.weight)
         parts.append(
             groups.select(
                 F.lit(entry.model).alias("model"),

@@ -23,6 +23,7 @@ from graincheck.operators.checks import (
 from graincheck.operators.suite import key_ratio_check, not_null_check, run_checks
 from graincheck.plans import models
 from graincheck.sources.desk import Desk
+from graincheck.sources.store import publish, workspace
 
 
 def detect_fanout_account_case_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +98,20 @@ def orphan_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_case_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment rows whose ``case_id`` names no case in the cases extract."""
+def orphan_case_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Comment rows whose ``case_id`` names no case in the cases extract.
+
+    The unknown case ids are found and written first, from the id columns alone.
+    Spark then knows their size: a short list is broadcast, so that no comment
+    body is shuffled, and a long one is joined like any other table.
+    """
     d = Desk(spark, data_dir)
-    known = d.cases.select("case_id")
-    return d.case_comments.where(F.col("case_id").isNotNull()).join(known, "case_id", "left_anti").select(
-        *d.case_comments.columns
+    comments = d.case_comments.where(F.col("case_id").isNotNull())
+    unknown = publish(
+        comments.select("case_id").distinct().join(d.cases.select("case_id"), "case_id", "left_anti"),
+        f"{workspace(spark, data_dir, warehouse)}/orphan_case_ids",
     )
+    return comments.join(unknown, "case_id", "left_semi").select(*d.case_comments.columns)
 
 
 def run_declared_checks_raw(spark: SparkSession, data_dir: str) -> DataFrame:

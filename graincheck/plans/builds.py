@@ -3,7 +3,9 @@
 Each job takes the Spark session and the folder holding the raw extracts,
 reads them with their declared schemas, writes its result under the workspace
 (``graincheck.sources.store``) as a new committed version that replaces an
-earlier build without deleting it, and returns the table as written.
+earlier build without deleting it, and returns the table as written. The
+session can also read the latest build by the model's name, for example with
+``spark.table("account_cases")``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from graincheck.sources.store import publish, workspace
 
 
 def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame, warehouse: str | None) -> DataFrame:
-    return publish(df, f"{workspace(spark, data_dir, warehouse)}/{name}")
+    written = publish(df, f"{workspace(spark, data_dir, warehouse)}/{name}")
+    written.createOrReplaceTempView(name)
+    return written
 
 
 def build_account_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -17,11 +17,8 @@ from graincheck.operators.approx import (
     approx_quantiles,
     heavy_hitters,
     key_sample,
-    sampled_key_ratio,
 )
-from graincheck.operators.bags import WEIGHT
 from graincheck.operators.grain import minimal_grains
-from graincheck.plans import models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.sources.store import shared_root
 
@@ -73,25 +70,65 @@ def approx_comments_per_case_quantiles(spark: SparkSession, data_dir: str) -> Da
 SAMPLE_FRACTION = 0.05
 
 
-def sampled_fanout_estimate(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION
-                            ) -> DataFrame:
-    """Rows per ``case_id`` of ``account_case_comments``, estimated from a sample of case keys.
+def sampled_fanout_estimate(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
+                            seed: int = 42) -> DataFrame:
+    """Rows per ``case_id`` of ``account_case_comments``, estimated from samples of its inputs.
 
-    The key sample is applied to cases and comments before the join, so only
-    about ``fraction`` of them are joined; accounts are read in full to find
-    the accounts without any case (the NULL key, which is sampled like any
-    other value). Output: ``sample_fraction``, ``sampled_keys``,
-    ``sampled_rows``, ``estimated_ratio``, ``estimated_rows``, ``estimated_keys``.
+    Three samples of the same ``fraction`` add up to the model:
+
+    * comment rows, drawn one by one, so that a case with very many comments counts
+      by its share instead of being wholly in or out;
+    * case ids, for the number of keys and for the cases without a comment;
+    * account ids, for the accounts without a case, which share the NULL key.
+
+    With n sampled comment rows and k sampled case ids, the relative standard error of the
+    ratio is about ``sqrt(1/n + 1/k)``, and a little more where cases come in many
+    versions; with ``fraction=1`` the result is exact. Output: ``sample_fraction``,
+    ``sampled_keys``, ``sampled_rows``, ``estimated_ratio``, ``estimated_rows``, ``estimated_keys``.
     """
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError(f"a sample fraction must be in (0, 1], got {fraction}")
     d = Desk(spark, data_dir)
-    cases = d.cases.where(key_sample(F.col("case_id"), fraction))
-    comments = d.case_comments.where(key_sample(F.col("case_id"), fraction))
-    sampled = models.account_case_comments_bag(d.accounts, cases, comments).where(F.col("case_id").isNotNull())
-    # Accounts without any case form the NULL key. Whether that key is sampled
-    # is decided by the same hash, so the filter keeps all of its rows or none.
-    padded = models.account_cases_bag(d.accounts, d.cases).where(F.col("case_id").isNull())
-    bag = sampled.unionByName(padded.where(key_sample(F.col("case_id"), fraction)))
-    return sampled_key_ratio(bag, "case_id", fraction, weight=WEIGHT)
+    accounts, cases = d.accounts.select("account_id"), d.cases.select("case_id", "account_id")
+    comments = d.case_comments.select("case_id")
+
+    def some(df: DataFrame, key: str) -> DataFrame:
+        return df.where(key_sample(F.col(key), fraction, seed))
+
+    drawn = comments.sample(fraction=fraction, seed=seed).groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+    commented = cases.join(drawn, "case_id").join(accounts, "account_id").agg(F.sum("n").alias("rows"))
+
+    per_case = some(cases, "case_id").join(accounts, "account_id").groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    has_comment = some(comments, "case_id").distinct().withColumn("commented", F.lit(True))
+    by_case = per_case.join(has_comment, "case_id", "left").agg(
+        F.count("case_id").alias("keys"),
+        F.sum(F.when(F.col("commented").isNull(), F.col("n"))).alias("rows"),
+        F.count_if(F.col("case_id").isNull()).alias("missing"),
+    )
+    childless = some(accounts, "account_id").join(some(cases, "account_id"), "account_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+    def part(df: DataFrame, keys=F.lit(0), missing=F.lit(0)) -> DataFrame:
+        return df.select(F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), keys.cast("long").alias("keys"),
+                         missing.cast("long").alias("missing"))
+
+    parts = part(commented).unionByName(part(by_case, F.col("keys"), F.col("missing"))).unionByName(
+        part(childless, missing=F.col("rows")))
+    total = parts.agg(F.sum("rows").alias("rows"), F.sum("keys").alias("keys"),
+                      (F.sum("missing") > 0).cast("long").alias("null_key"))
+    share = F.lit(float(fraction))
+    return total.select(
+        share.alias("sample_fraction"),
+        (F.col("keys") + F.col("null_key")).alias("sampled_keys"),
+        F.col("rows").alias("sampled_rows"),
+        (F.col("rows") / share).alias("estimated_rows"),
+        (F.col("keys") / share + F.col("null_key")).alias("estimated_keys"),
+    ).select(
+        "sample_fraction", "sampled_keys", "sampled_rows",
+        safe_ratio(F.col("estimated_rows"), F.col("estimated_keys")).alias("estimated_ratio"),
+        "estimated_rows", "estimated_keys",
+    )
 
 
 def _grain_sql() -> str:

@@ -41,26 +41,31 @@ def load_comments(raw: DataFrame, clean_location: str, quarantine_location: str)
     published as new versions that replace an earlier load, so a rerun over
     the same files leaves the same tables.
     """
-    valid, rejected = split_valid(raw, comment_rules())
-    quarantine = publish(rejected, quarantine_location)
+    valid, _ = split_valid(raw, comment_rules())
+    quarantine = quarantine_comments(raw, quarantine_location)
     clean = publish(keep_first(valid, ["comment_id"], [F.col("loaded_at").asc()]), clean_location)
     return clean, quarantine
 
 
-def _load_desk_comments(spark: SparkSession, data_dir: str, warehouse: str | None) -> tuple[DataFrame, DataFrame]:
-    ws = workspace(spark, data_dir, warehouse)
-    raw = read_table(spark, data_dir, "case_comments")
-    return load_comments(raw, f"{ws}/case_comments_clean", f"{ws}/case_comments_quarantine")
+def quarantine_comments(raw: DataFrame, location: str) -> DataFrame:
+    """Write the ``raw`` comments that fail validation, with their reason; return them as written."""
+    return publish(split_valid(raw, comment_rules())[1], location)
 
 
 def ingest_case_comments_clean(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load raw comments into the clean comments table (invalid rows quarantined)."""
-    return _load_desk_comments(spark, data_dir, warehouse)[0]
+    ws = workspace(spark, data_dir, warehouse)
+    raw = read_table(spark, data_dir, "case_comments")
+    return load_comments(raw, f"{ws}/case_comments_clean", f"{ws}/case_comments_quarantine")[0]
 
 
 def quarantine_case_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Run the comment load and return its quarantine table: failing rows with their reason."""
-    return _load_desk_comments(spark, data_dir, warehouse)[1]
+    """Write the quarantine side of the comment load: failing rows with their reason.
+
+    The table lies beside the clean comments, which this job neither reads nor writes.
+    """
+    location = f"{workspace(spark, data_dir, warehouse)}/case_comments_quarantine"
+    return quarantine_comments(read_table(spark, data_dir, "case_comments"), location)
 
 
 def ingest_accounts_dedup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from graincheck.operators.ingest import VersionedTable, merge_latest
 from graincheck.sources.store import CommitLog, _token, publish
-from graincheck.plans import ingest, models
+from graincheck.plans import builds, ingest, models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.streaming import jobs as streaming_jobs
 
@@ -166,9 +166,21 @@ def test_ingest_rerun_is_stable(spark, data_root, tmp_folder):
     second = sorted(ingest.ingest_case_comments_clean(spark, data_dir, tmp_folder).collect())
     assert first == second
     quarantine = ingest.quarantine_case_comments(spark, data_dir, tmp_folder)
+    assert quarantine.count() > 0
     assert set(quarantine.columns) - set(ingest.read_table(spark, data_dir, "case_comments").columns) == {"reason"}
 
 
+def test_quarantine_writes_no_clean_table(spark, data_root, tmp_folder):
+    ingest.quarantine_case_comments(spark, f"{data_root}/sf0.001", tmp_folder)
+    assert os.listdir(tmp_folder) == ["case_comments_quarantine"]
+
+
+def test_built_models_are_read_by_name(spark, data_root, tmp_folder):
+    for size in ("sf0.001", "sf0.01"):
+        built = builds.build_account_cases(spark, f"{data_root}/{size}", f"{tmp_folder}/{size}")
+        assert spark.table("account_cases").count() == built.count()
+
+
 def test_validation_rules(spark, tmp_folder):
     # Made-up comment rows: one per validation outcome.
     rows = [

@@ -141,7 +141,15 @@ def test_sampled_ratio_is_exact_at_full_fraction(spark, desk_dir):
     assert (full["sampled_rows"], full["sampled_keys"]) == (exact["total_rows"], exact["distinct_groups"])
     est = estimates.sampled_fanout_estimate(spark, desk_dir).collect()[0]
     assert 0 < est["sampled_keys"] < exact["distinct_groups"]
-    assert est["estimated_ratio"] > 1.0
+
+
+def test_sampled_ratio_holds_for_any_seed(spark, data_root):
+    desk = f"{data_root}/sf0.1"
+    exact = reports.analyze_fanout_all_models(spark, desk).where(
+        F.col("model") == "account_case_comments").collect()[0]["fanout_ratio"]
+    for seed in range(20):
+        (est,) = estimates.sampled_fanout_estimate(spark, desk, seed=seed).collect()
+        assert abs(est["estimated_ratio"] / exact - 1) < 0.1, seed
 
 
 def test_key_sample_keeps_whole_keys(spark):

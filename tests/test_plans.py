@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from graincheck.operators.checks import check_key_ratio, check_row_growth
 from graincheck.operators.profile import key_profile, oversized_groups
 from graincheck.operators.repair import attach_children, keep_first
+from graincheck.operators.suite import SuiteEntry, growth_details
 from graincheck.plans import assertions, builds, models, reports
 from graincheck.sources.desk import Desk
 
@@ -57,6 +58,17 @@ def test_filters_reach_the_scan(desk):
     assert "PushedFilters: [IsNotNull(case_id)]" in text
 
 
+def test_orphans_leave_comment_bodies_in_place(desk, tmp_folder):
+    text = plan(assertions.orphan_case_comments(desk.spark, desk.data_dir, tmp_folder))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert "hashpartitioning" not in text
+
+
+def test_suite_details_are_not_sorted(desk):
+    entry = SuiteEntry("comments", desk.case_comments, desk.cases, keys=["case_id"])
+    assert "rangepartitioning" not in plan(growth_details([entry]))
+
+
 def test_no_python_in_any_query(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     jobs = [reports.analyze_fanout_all_models, reports.chasm_trap_profile, reports.case_activity_rollup,
