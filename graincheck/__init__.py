@@ -15,7 +15,7 @@ from graincheck.operators.checks import (
     check_row_growth,
 )
 from graincheck.operators.grain import minimal_grains
-from graincheck.operators.ingest import VersionedTable, merge_latest, split_valid
+from graincheck.operators.ingest import merge_latest, split_valid
 from graincheck.sources.store import CommitLog, LatestTable, publish, read_published
 from graincheck.operators.profile import (
     child_count_distribution,
@@ -49,7 +49,7 @@ from graincheck.operators.suite import (
 )
 
 __all__ = [
-    "Check", "CommitLog", "LatestTable", "Link", "SuiteEntry", "VersionedTable", "publish", "read_published",
+    "Check", "CommitLog", "LatestTable", "Link", "SuiteEntry", "publish", "read_published",
     "approx_distinct", "approx_quantiles", "attach_children", "bag_left_join", "check_against_base",
     "check_base_count", "check_join_growth", "check_key_ratio", "check_not_null", "check_row_growth",
     "child_count_distribution", "growth_details", "growth_suite", "growth_summary", "heavy_hitters",

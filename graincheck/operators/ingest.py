@@ -3,10 +3,7 @@
 * ``split_valid`` separates rows that pass validation from those that fail it,
   each failure labelled with the first rule it breaks;
 * ``merge_latest`` merges new versions into a current-state table keyed on a
-  key, the newest version winning;
-* ``VersionedTable`` (kept in ``graincheck.sources.store``) holds a table's
-  versions in a commit log, so that merges are applied once, survive a stop,
-  and can be re-run without effect.
+  key, the newest version winning.
 """
 
 from __future__ import annotations
@@ -17,9 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincheck.operators.repair import keep_first
-from graincheck.sources.store import VersionedTable
-
-__all__ = ["VersionedTable", "merge_latest", "split_valid"]
 
 
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], reason: str = "reason"

@@ -9,9 +9,8 @@ Nothing is ever overwritten or deleted. A table is a ``CommitLog``: every write
 goes to a fresh attempt folder, and only a row appended to the log's commit
 table makes it visible. A job that dies halfway leaves an attempt nobody reads,
 and the previous version stays current; a replayed batch is recognised by its
-id and skipped. ``publish`` replaces a table's contents this way,
-``VersionedTable`` merges new rows into its latest version (copy on write),
-and ``LatestTable`` appends new versions and merges them on read.
+id and skipped. ``publish`` replaces a table's contents this way, and
+``LatestTable`` appends new versions and merges them on read.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ def workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> st
     return f"{shared_root(spark)}/graincheck/{digest}"
 
 
-COMMITS_SCHEMA = "batch string, attempt string, seq long"
+COMMITS_SCHEMA = "batch string, attempt string, seq long, covers array<string>"
 TOKEN_LENGTH = 24
 
 
@@ -67,9 +66,10 @@ class CommitLog:
 
     ``<location>/data/batch=<token>/attempt=<uuid>`` holds one write attempt,
     where the token is a hash of the batch id, so any id is a safe folder name;
-    ``<location>/_commits`` is a Parquet table of ``(batch, attempt, seq)``
+    ``<location>/_commits`` is a Parquet table of ``(batch, attempt, seq, covers)``
     rows. The first committed attempt of a batch is the batch; later attempts
-    of a committed batch are never made.
+    of a committed batch are never made. ``covers`` names the batches whose rows
+    a batch holds in merged form; readers leave those out.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -94,11 +94,21 @@ class CommitLog:
             first.setdefault(r["batch"], (r["batch"], r["attempt"], r["seq"]))
         return sorted(first.values(), key=lambda c: c[2])
 
-    def append(self, batch: str, df: DataFrame, known_new: bool = False) -> str | None:
+    def live(self) -> list[str]:
+        """Ids of the committed batches that no other batch covers."""
+        table = self._commit_table()
+        return [] if table is None else [r["batch"] for r in self._uncovered(table).select("batch").distinct().collect()]
+
+    @staticmethod
+    def _uncovered(commits: DataFrame) -> DataFrame:
+        return commits.join(commits.select(F.explode("covers").alias("batch")), "batch", "left_anti")
+
+    def append(self, batch: str, df: DataFrame, known_new: bool = False, covers: Sequence[str] = ()) -> str | None:
         """Write ``df`` as ``batch`` and commit it; return its attempt, or None when already committed.
 
         ``known_new`` skips the check for an earlier commit of ``batch``, for
-        callers that just made the id up or have checked it themselves.
+        callers that just made the id up or have checked it themselves. ``df`` takes
+        the place of the batches that ``covers`` names.
         """
         if not known_new and any(b == batch for b, _, _ in self.commits()):
             return None
@@ -106,7 +116,7 @@ class CommitLog:
         df.write.mode("errorifexists").parquet(self._folder(batch, attempt))
         # One writer per log: the clock orders its commits.
         seq = time.time_ns()
-        self.spark.createDataFrame([(batch, attempt, seq)], COMMITS_SCHEMA).write.mode("append").parquet(
+        self.spark.createDataFrame([(batch, attempt, seq, list(covers))], COMMITS_SCHEMA).write.mode("append").parquet(
             f"{self.location}/_commits")
         return attempt
 
@@ -117,11 +127,8 @@ class CommitLog:
         """The rows of one committed batch."""
         return self.spark.read.schema(schema).parquet(self._folder(batch, attempt))
 
-    def rows(self, schema: StructType, since: str | None = None) -> DataFrame:
-        """Rows of every committed batch, with their ``batch`` id; empty before the first.
-
-        With ``since``, only that batch and the batches committed after it.
-        """
+    def rows(self, schema: StructType) -> DataFrame:
+        """Rows of every committed batch that no other covers, with their ``batch`` id; empty before the first."""
         full = StructType(list(schema.fields) + [StructField("batch", StringType()),
                                                   StructField("attempt", StringType())])
         table = self._commit_table()
@@ -129,10 +136,7 @@ class CommitLog:
             return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("string"))
         data = self.spark.read.schema(full).option("basePath", f"{self.location}/data").parquet(
             f"{self.location}/data")
-        first = table.groupBy("batch").agg(F.min("seq").alias("seq"), F.min_by("attempt", "seq").alias("attempt"))
-        if since is not None:
-            start = first.where(F.col("batch") == since).select(F.col("seq").alias("__start"))
-            first = first.crossJoin(F.broadcast(start)).where(F.col("seq") >= F.col("__start"))
+        first = self._uncovered(table).groupBy("batch").agg(F.min_by("attempt", "seq").alias("attempt"))
         # Folders carry the batch's token; the commit table carries its id.
         committed = first.select(F.substring(F.sha1(F.col("batch")), 1, TOKEN_LENGTH).alias("__token"),
                                  "attempt", "batch")
@@ -143,44 +147,6 @@ class CommitLog:
         )
 
 
-class VersionedTable:
-    """A table whose versions are the committed batches of a ``CommitLog``.
-
-    ``apply`` writes the next version from the current one and commits it
-    under a batch id: a batch id already committed is skipped, so re-running a
-    merge changes nothing, and a run stopped before its commit leaves the
-    previous version current.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        self.spark = spark
-        self.log = CommitLog(spark, location)
-        self.schema = schema
-
-    def state(self) -> tuple[int, set[str]]:
-        """Number of committed versions and the batch ids applied so far."""
-        commits = self.log.commits()
-        return len(commits), {b for b, _, _ in commits}
-
-    def current(self) -> DataFrame:
-        """The latest committed version; empty with the table's schema before the first."""
-        commits = self.log.commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        batch, attempt, _ = commits[-1]
-        return self.log.batch(batch, attempt, self.schema)
-
-    def apply(self, batch_id: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Commit ``build(current)`` as the next version under ``batch_id``; return the current table."""
-        commits = self.log.commits()
-        if any(b == batch_id for b, _, _ in commits):
-            return self.current()
-        current = (self.log.batch(commits[-1][0], commits[-1][1], self.schema) if commits
-                   else self.spark.createDataFrame([], self.schema))
-        attempt = self.log.append(batch_id, build(current), known_new=True)
-        return self.log.batch(batch_id, attempt, self.schema)
-
-
 def publish(df: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` with ``df`` and return it as written.
 
@@ -195,7 +161,12 @@ def publish(df: DataFrame, location: str) -> DataFrame:
 
 def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The current version of a table written with ``publish``."""
-    return VersionedTable(spark, location, schema).current()
+    log = CommitLog(spark, location)
+    commits = log.commits()
+    if not commits:
+        return spark.createDataFrame([], schema)
+    batch, attempt, _ = commits[-1]
+    return log.batch(batch, attempt, schema)
 
 
 class LatestTable:
@@ -205,11 +176,12 @@ class LatestTable:
     batch, not of the table; a batch id already committed is skipped.
     ``current`` keeps, per key (NULL a key of its own), the first row in
     ``order`` (a column name sorted newest first, or ``Column`` sort orders)
-    among the latest compacted base and the batches committed after it. An
+    among the compacted base and the batches it does not cover. An
     older version therefore never replaces a newer one, and the result does
     not depend on how rows were split into batches or their order. Every
     ``compact_every`` merges the current state is written as the new base,
-    which keeps reads proportional to the table plus the batches since.
+    which keeps reads proportional to the table plus the batches since. A base
+    names the batches it covers, so one committed meanwhile is still read.
     """
 
     COMPACTED = "compacted-"
@@ -231,27 +203,22 @@ class LatestTable:
         if any(b == batch_id for b, _, _ in commits):
             return False
         self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields]), known_new=True)
-        if self.compact_every:
-            since_base = 0
-            for b, _, _ in commits:
-                since_base = 0 if b.startswith(self.COMPACTED) else since_base + 1
-            if since_base + 1 >= self.compact_every:
+        if self.compact_every and len(commits) + 1 >= self.compact_every:
+            if sum(not b.startswith(self.COMPACTED) for b in self.log.live()) >= self.compact_every:
                 self.compact()
         return True
 
-    def _base(self) -> str | None:
-        bases = [b for b, _, _ in self.log.commits() if b.startswith(self.COMPACTED)]
-        return bases[-1] if bases else None
-
     def current(self) -> DataFrame:
         """One row per key: the first in ``order`` among the rows merged so far."""
         from graincheck.operators.repair import keep_first
 
-        rows = self.log.rows(self.schema, since=self._base()).drop("batch")
+        rows = self.log.rows(self.schema).drop("batch")
         return keep_first(rows, self.keys, self.order)
 
     def compact(self) -> DataFrame:
         """Write the current state as the new base and return it."""
         batch = f"{self.COMPACTED}{uuid.uuid4().hex}"
-        attempt = self.log.append(batch, self.current(), known_new=True)
+        # Listed before the rows are read: the base may hold more than it covers, never less.
+        covered = self.log.live()
+        attempt = self.log.append(batch, self.current(), known_new=True, covers=covered)
         return self.log.batch(batch, attempt, self.schema)

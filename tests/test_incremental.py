@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from graincheck.operators.ingest import VersionedTable, merge_latest
-from graincheck.sources.store import CommitLog, _token, publish
+from graincheck.operators.ingest import merge_latest
+from graincheck.sources.store import CommitLog, LatestTable, _token, publish
 from graincheck.plans import builds, ingest, models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.streaming import jobs as streaming_jobs
@@ -134,28 +134,27 @@ def test_upsert_batches_in_any_order(spark, data_root, tmp_folder):
     expected = sorted(merge_latest(spark.createDataFrame([], CASES), cases, ["case_id"], "last_modified")
                       .collect())
     for order in ([0, 1, 2], [2, 0, 1]):
-        table = VersionedTable(spark, f"{tmp_folder}/target-{order[0]}", CASES)
+        table = LatestTable(spark, f"{tmp_folder}/target-{order[0]}", CASES, ["case_id"], "last_modified")
         for i in order:
-            table.apply(f"year-{i}", lambda cur, i=i: merge_latest(cur, years[i], ["case_id"], "last_modified"))
+            assert table.merge(f"year-{i}", years[i])
         assert sorted(table.current().collect()) == expected
         # Re-running an applied batch changes nothing.
-        table.apply("year-1", lambda cur: merge_latest(cur, years[1], ["case_id"], "last_modified"))
-        assert table.state()[0] == 3
+        assert not table.merge("year-1", years[1])
+        assert len(table.log.commits()) == 3
         assert sorted(table.current().collect()) == expected
 
 
 def test_upsert_survives_a_stop(spark, data_root, tmp_folder):
     cases = Desk(spark, f"{data_root}/sf0.01").cases
     location = f"{tmp_folder}/target"
-    table = VersionedTable(spark, location, CASES)
-    table.apply("first", lambda cur: merge_latest(cur, cases.where(F.year("last_modified") == 2023),
-                                                   ["case_id"], "last_modified"))
-    # A stop after writing the next version but before committing it leaves
+    table = LatestTable(spark, location, CASES, ["case_id"], "last_modified")
+    table.merge("first", cases.where(F.year("last_modified") == 2023))
+    # A stop after writing the next batch but before committing it leaves
     # an attempt folder that is not part of the table.
     cases.limit(3).write.parquet(f"{location}/data/batch={_token('rest')}/attempt=stopped")
-    assert table.state()[0] == 1
+    assert len(table.log.commits()) == 1
     assert table.current().count() == cases.where(F.year("last_modified") == 2023).select("case_id").distinct().count()
-    table.apply("rest", lambda cur: merge_latest(cur, cases, ["case_id"], "last_modified"))
+    table.merge("rest", cases)
     expected = merge_latest(spark.createDataFrame([], CASES), cases, ["case_id"], "last_modified")
     assert sorted(table.current().collect()) == sorted(expected.collect())
 
@@ -268,8 +267,6 @@ def test_commit_log_ignores_a_crashed_attempt(spark, tmp_folder):
 
 
 def test_latest_table_merges_on_read(spark, data_root, tmp_folder):
-    from graincheck.sources.store import LatestTable
-
     cases = Desk(spark, f"{data_root}/sf0.01").cases
     years = [cases.where(F.year("last_modified") == y) for y in (2023, 2024, 2025)]
     expected = Counter(map(tuple, merge_latest(spark.createDataFrame([], CASES), cases, ["case_id"],
@@ -287,9 +284,22 @@ def test_latest_table_merges_on_read(spark, data_root, tmp_folder):
     assert Counter(map(tuple, table.current().collect())) == expected
 
 
-def test_latest_table_compacts_itself(spark, tmp_folder):
-    from graincheck.sources.store import LatestTable
+def test_compaction_keeps_a_batch_committed_meanwhile(spark, tmp_folder, monkeypatch):
+    table = LatestTable(spark, f"{tmp_folder}/race", spark.range(0).schema, ["id"], "id", compact_every=None)
+    table.merge("a", spark.range(3))
+    read = table.current
 
+    def read_then_merge():
+        rows = read()
+        table.merge("b", spark.range(3, 5))
+        return rows
+
+    monkeypatch.setattr(table, "current", read_then_merge)
+    table.compact()
+    assert sorted(r["id"] for r in read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_latest_table_compacts_itself(spark, tmp_folder):
     schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
     table = LatestTable(spark, f"{tmp_folder}/auto", schema, ["k"], "v", compact_every=2)
     for i, rows in enumerate([[("a", 1), (None, 5)], [("a", 3), ("b", 1)], [("a", 2), ("b", 4)]]):
