@@ -180,6 +180,23 @@ def test_language_model_is_a_distribution_and_learns(spark, docs, empty):
     assert language_model.score_corpus(empty, F.lit(True)).collect() == []
 
 
+def test_language_model_of_a_corpus_in_parts_equals_the_whole(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_CELLS", 50)
+    trains = F.coalesce(F.col("doc_id") % 3 != 1, F.lit(True))
+    model = language_model.train(docs.where(trains))
+    scored = by_id(language_model.score_corpus(docs, trains))
+    expected = model.score([(text or "").encode() for text in ODD])
+    assert [scored[n]["score"] for n in range(len(ODD))] == pytest.approx(expected.tolist(), rel=1e-5)
+
+
+def test_language_model_keeps_rare_contexts_of_a_large_corpus(spark):
+    letters = np.random.default_rng(3).integers(97, 123, size=(12, 125_000), dtype=np.uint8)
+    texts = spark.createDataFrame([(n, row.tobytes().decode()) for n, row in enumerate(letters)], "doc_id long, text string")
+    # Nearly every context occurs once, so the byte that followed it has a probability of one half.
+    scored = language_model.score_corpus(texts, F.lit(True)).collect()
+    assert all(r["score"] > -0.4 * letters.shape[1] for r in scored)
+
+
 def test_languages_from_text_and_other_evidence(spark):
     english, german = "the cat and the dog went to the house with them", "der hund und die katze gehen mit ihnen nach haus"
     corpus = spark.createDataFrame([(n, t, lang) for n in range(30) for t, lang in ((english, "en"), (german, "de"))], "doc_id long, text string, lang string")
