@@ -46,7 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with the digests that prove the round trip."""
-    return queries.bpe_digests(docs, queries.byte_level_vocabulary())
+    return queries.bpe_tokens(docs, queries.byte_level_vocabulary())
 
 
 STAGES = [

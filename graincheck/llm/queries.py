@@ -63,13 +63,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids
     joined by commas) and ``decoded_sha256`` (of the decoded text).
     """
-    return bpe_digests(table(spark, data_dir, "documents"), byte_level_vocabulary())
+    return bpe_tokens(table(spark, data_dir, "documents"), byte_level_vocabulary()).drop("ids")
 
 
-def bpe_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
+def bpe_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The token ids of every document, their number, and digests of the ids and of the decoded text."""
     encoded = docs.select("doc_id", bpe.encode_text(whole_text("text"), vocabulary).alias("ids"))
     return encoded.select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),

@@ -229,3 +229,4 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     found = by_id(corpus_pipeline.run(spark, data_root + "/sf0.001"))
     assert 0.5 * docs.count() < len(found) < docs.count()
     assert all(r["n_tokens"] > 0 and r["decoded_sha256"] != hashlib.sha256(b"").hexdigest() for r in found.values())
+    assert all(hashlib.sha256(",".join(map(str, r["ids"])).encode()).hexdigest() == r["ids_sha256"] for r in found.values())
