@@ -48,6 +48,7 @@ _AT = (
 )
 _DISGUISE = re.compile(rf"(?P<number>{_NUMBER})|(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
 _ONES = re.compile(r"\bone[\s,-]+one\b")
+_PAIR = re.compile(rf"{_SPELLED}[\s,-]+{_SPELLED}")
 _NUMBER_PART = re.compile(rf"(?P<dot>{_DOT})|(?P<plus>plus|\+)|(?P<digit>{_SPELLED})", re.IGNORECASE)
 #: A text without any of these has no disguise that the second step could undo.
 _HINT = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@|\.)\s*[\])}>]|\s@|@\s", re.IGNORECASE)
@@ -157,7 +158,8 @@ def plain_words(m: re.Match) -> list[tuple[str, int, int]]:
 
 def _spells_numbers(lower: str) -> bool:
     """Whether a text may hold a spelled-out number. "one" is too common a syllable to count alone."""
-    return sum(lower.count(word) for word in DIGIT_WORDS if word != "one") >= 2 or bool(_ONES.search(lower))
+    others = sum(lower.count(word) for word in DIGIT_WORDS if word != "one")
+    return others >= 2 or bool((_PAIR if others else _ONES).search(lower))
 
 
 def disguised_spans(text: str) -> list[tuple[int, str, int]]:

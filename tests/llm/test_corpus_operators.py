@@ -121,6 +121,8 @@ def test_contamination_finds_phrases_and_near_phrases(spark, docs, empty):
     ("write jоhn@exаmple.com today", "jоhn@exаmple.com"),
     ("host one two seven dot zero dot zero dot one is up", "one two seven dot zero dot zero dot one"),
     ("call plus one five five five zero one two three four five six", "plus one five five five zero one two three four five six"),
+    ("call +1 555 123 45 one two today", "+1 555 123 45 one two"),
+    ("call +1 555 123 45 two-one today", "+1 555 123 45 two-one"),
     ("meet at noon, look at example.com, the dot on the i", None),
     ("one two three four, sold at 5 @ 3.50 each", None),
 ])
