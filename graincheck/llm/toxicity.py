@@ -9,7 +9,7 @@ overall verdict. While training, those probabilities come from models that did n
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,46 +57,86 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a ridge logistic regression, by Newton's method. The first feature is the bias."""
-    weights = np.zeros(features.shape[1])
-    ridge = np.full(features.shape[1], _RIDGE)
+@dataclass
+class Features:
+    """A sparse table of texts: a bias, the numbers (from 1) of the words in each text, and dense columns after them."""
+
+    words: np.ndarray
+    rows: np.ndarray
+    n_words: int
+    dense: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's sum of weights."""
+        sums = np.bincount(self.rows, weights=weights[self.words], minlength=len(self.dense))
+        return weights[0] + sums + self.dense @ weights[1 + self.n_words :]
+
+    def sums(self, values: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each feature's sum of the texts' values, times the feature to a power."""
+        found = np.bincount(self.words, weights=values[self.rows], minlength=1 + self.n_words)
+        found[0] = values.sum()
+        return np.concatenate([found, values @ self.dense**power])
+
+    def of(self, texts: np.ndarray) -> Features:
+        """The table of the texts where the mask holds."""
+        own = texts[self.rows]
+        return Features(self.words[own], (np.cumsum(texts) - 1)[self.rows[own]], self.n_words, self.dense[texts])
+
+
+def fit_logistic(features: Features, labels: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights of a ridge logistic regression, by Newton's method with conjugate gradients for each step.
+
+    ``start`` may hold weights known to be close, which saves steps.
+    """
+    ridge = np.full(1 + features.n_words + features.dense.shape[1], _RIDGE)
     ridge[0] = 1e-6
-    for _ in range(25):
-        p = _sigmoid(features @ weights)
-        slope = features.T @ (p - labels) + ridge * weights
-        bend = (features * (p * (1 - p) + 1e-9)[:, None]).T @ features + np.diag(ridge)
-        step = np.linalg.solve(bend, slope)
+    weights = np.zeros(len(ridge)) if start is None else start.copy()
+    for _ in range(50):
+        p = _sigmoid(features.times(weights))
+        bend = p * (1 - p) + 1e-9
+        left = features.sums(p - labels) + ridge * weights
+        scale = features.sums(bend, 2) + ridge
+        step, way = np.zeros(len(ridge)), left / scale
+        size = first = left @ way
+        while size > 1e-4 * first and size > 1e-12:
+            bent = features.sums(bend * features.times(way)) + ridge * way
+            length = size / (way @ bent)
+            step += length * way
+            left = left - length * bent
+            size, before = left @ (left / scale), size
+            way = left / scale + size / before * way
         weights -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     return weights
 
 
-def fit_chain(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
+def fit_chain(features: Features, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
     """One model per label column; each also gets the out-of-fold probabilities of those before it."""
     weights = []
     for k in range(labels.shape[1]):
         weights.append(fit_logistic(features, labels[:, k]))
-        held_out = np.zeros(len(features))
+        if k + 1 == labels.shape[1]:
+            break
+        held_out = np.zeros(len(labels))
         for fold in range(_FOLDS):
             own = folds == fold
             if own.any() and (~own).any():
-                held_out[own] = _sigmoid(features[own] @ fit_logistic(features[~own], labels[~own, k]))
-        features = np.column_stack([features, held_out])
+                held_out[own] = _sigmoid(features.of(own).times(fit_logistic(features.of(~own), labels[~own, k], weights[k])))
+        features = replace(features, dense=np.column_stack([features.dense, held_out]))
     return weights
 
 
 def train(
     docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id", text_col: str = "text",
-    max_rows: int = 20_000, max_words: int = 200, min_evidence: float = 4.0,
+    max_rows: int = 20_000, min_evidence: float = 4.0,
 ) -> ToxicityChain:
     """Fit a chain on labelled texts.
 
     ``labels`` has one row per labelled document; ``categories`` maps names, in chain order, to
     boolean columns over ``labels`` joined with ``docs``. At most ``max_rows`` labelled
-    documents are used, picked by a hash of their id. The models read at most ``max_words``
-    words: those found in at least five texts whose rate in a category's texts
+    documents are used, picked by a hash of their id. The models read all
+    words found in at least five texts whose rate in a category's texts
     exceeds the rate elsewhere by ``min_evidence`` standard errors. Rows with a NULL label
     count as not toxic; without labelled rows every probability is one half.
     """
@@ -125,18 +165,21 @@ def train(
     words: list[str] = []
     if evidence:
         strongest = counted.where("n >= 5").withColumn("evidence", F.greatest(F.lit(0.0), *evidence))
-        top = strongest.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "word").limit(max_words)
+        top = strongest.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "word")
         words = [r["word"] for r in top.collect()]
-    known = F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")
-    sample = rows.select("id", F.array_intersect("words", known).alias("words"), *marks).orderBy("id").collect()
+    number = {w: 1 + n for n, w in enumerate(words)}
+
+    @F.arrow_udf("array<int>")
+    def numbered(column: pa.Array) -> pa.Array:
+        return pa.array([[number[w] for w in v.as_py() if w in number] for v in column], pa.list_(pa.int32()))
+
+    sample = rows.select("id", numbered("words").alias("words"), *marks).orderBy("id").toArrow()
     rows.unpersist()
 
-    number = {w: 1 + n for n, w in enumerate(words)}
-    features = np.zeros((len(sample), 1 + len(words)))
-    features[:, 0] = 1
-    for n, row in enumerate(sample):
-        features[n, [number[w] for w in row["words"]]] = 1
-    given = np.array([[row[m] for m in marks] for row in sample], dtype=float).reshape(-1, len(names))
+    found = sample["words"].combine_chunks()
+    texts = np.repeat(np.arange(len(sample)), found.value_lengths().to_numpy(zero_copy_only=False))
+    features = Features(found.flatten().to_numpy().astype(np.int64), texts, len(words), np.zeros((len(sample), 0)))
+    given = np.column_stack([sample[m].to_numpy() for m in marks]).astype(float)
     return ToxicityChain(names, words, fit_chain(features, given, np.arange(len(sample)) % _FOLDS))
 
 

@@ -224,6 +224,15 @@ def test_toxicity_chain_on_held_out_texts(spark):
     assert nothing.probabilities("blighter") == [0.5]
 
 
+def test_toxicity_uses_every_telling_word(spark):
+    # Made-up words stand for abuse: 300 of them, each in six toxic texts.
+    abuse = [f"{a}{b}q" for a in "abcdefghijklmno" for b in "abcdefghijklmnopqrst"]
+    rows = [(n, " ".join(abuse[(n + k * 7) % 300] for k in range(3)) if n < 600 else "plain talk", int(n < 600)) for n in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.train(table.drop("toxic"), table.drop("text"), {"toxicity": F.col("toxic") == 1})
+    assert all(chain.probabilities(word)[0] > 2 * chain.probabilities("")[0] for word in abuse)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
