@@ -163,21 +163,15 @@ def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-#: Words that mark two kinds of abuse within texts labelled toxic.
-ABUSE = {"insult": "idiot|moron|clown|loser|stupid", "contempt": "trash|scum|worthless|pathetic|disgusting"}
-
-
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict toxicity for every document with a chain of models fitted on the labelled ones.
 
-    The labels give one overall verdict; the two categories before it are its texts with a
-    word of that kind. One row per document: ``doc_id``, the probabilities ``insult``,
-    ``contempt`` and ``toxicity``, and ``toxic`` (the last is at least one half).
+    The chain follows the labels: quality, then toxicity. One row per document: ``doc_id``, the
+    probabilities ``quality`` and ``toxicity``, and ``toxic`` (the latter is at least one half).
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    toxic = F.col("toxic") == 1
-    categories = {kind: toxic & F.col("text").rlike(rf"(?i)\b(?:{words})\b") for kind, words in ABUSE.items()}
-    chain = toxicity.train(docs, table(spark, data_dir, "labels").select("doc_id", "toxic"), categories | {"toxicity": toxic})
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    chain = toxicity.train(docs, labels, {"quality": F.col("quality") == 1, "toxicity": F.col("toxic") == 1})
     scored = docs.select("doc_id", toxicity.category_probabilities("text", chain).alias("p"))
     return scored.select("doc_id", "p.*").withColumn("toxic", F.col("toxicity") >= 0.5)
 

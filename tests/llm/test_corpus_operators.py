@@ -233,6 +233,16 @@ def test_toxicity_uses_every_telling_word(spark):
     assert all(chain.probabilities(word)[0] > 2 * chain.probabilities("")[0] for word in abuse)
 
 
+def test_toxicity_report_follows_the_labels(spark, tmp_folder):
+    # Made-up words stand for good and for abusive texts of any language.
+    rows = [(n, "lumen " * (n % 2) + "zorgel " * (n % 5 == 0) + "und so fort", n % 2, int(n % 5 == 0)) for n in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{tmp_folder}/documents.parquet")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_folder}/labels.parquet")
+    found = by_id(queries.toxicity_report(spark, tmp_folder))
+    assert all((found[n]["quality"] >= 0.5, found[n]["toxic"]) == (quality == 1, toxic == 1) for n, _, quality, toxic in rows)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
