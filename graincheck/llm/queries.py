@@ -7,6 +7,7 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from functools import partial
@@ -21,12 +22,15 @@ from graincheck.llm import (
     language_model,
     pii,
     quality,
+    sentence_pieces,
     simhash,
+    spelling,
     token_files,
     toxicity,
     url_filters,
+    vector_codes,
 )
-from graincheck.llm._shared import whole_text
+from graincheck.llm._shared import pinned, whole_text
 from graincheck.sources.store import shared_root
 
 
@@ -188,3 +192,62 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages_of(docs: DataFrame) -> DataFrame:
     profiles = language_id.language_profiles(docs)
     return language_id.identify(docs, profiles, declared=F.col("lang"), host=F.col("source"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece vocabulary, decode it again, and return digests of both.
+
+    One row per document: ``doc_id``, ``n_tokens`` (begin and end ids included), ``ids_sha256`` (of the
+    ids as little-endian 32-bit integers) and ``decoded_sha256`` (of the decoded text).
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", sentence_pieces.encode_and_decode(whole_text("text"), model).alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("coded.tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.tokens", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes with codebooks fitted on all of them.
+
+    Embeddings that are missing or hold missing or infinite components are left out. One row per
+    other: ``vec_id``, ``code`` (two hex digits per part), ``error`` (squared distance to its
+    entries), ``label_error`` (summed over equal labels) and ``codebooks_sha256``.
+    """
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    vectors = vectors.where(vector_codes.usable("embedding"))
+    books = vector_codes.fit_codebooks(vectors, "vec_id", "embedding")
+    if books is None:
+        return vectors.select(
+            "vec_id", *(F.lit(None).cast(kind).alias(c) for c, kind in
+                        [("code", "string"), ("error", "long"), ("label_error", "long"), ("codebooks_sha256", "string")])
+        )
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = pinned(vector_codes.encode_vectors(vectors, "embedding", books))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return vector_codes.with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every word of the documents to the common form that it is one letter away from.
+
+    Words have five letters or more and occur three times or more. A 97th of all occurrences, chosen
+    by a hash of document and word, loses one letter first, so that every corpus holds misspellings
+    whose right form is known. One row per word: ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``.
+    """
+    docs = table(spark, data_dir, "documents")
+    found = docs.select("doc_id", F.explode(spelling.words_of(F.col("text"))).alias("word")).where(F.length("word") >= 5)
+    key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word"))
+    found = found.select("word", F.crc32(key.cast("binary")).alias("hash"))
+    at = (F.col("hash") % F.length("word")).cast("int")
+    cut = F.concat(F.col("word").substr(F.lit(1), at), F.col("word").substr(at + 2, F.length("word")))
+    words = found.select(F.when(F.col("hash") % 97 == 0, cut).otherwise(F.col("word")).alias("word"))
+    counted = words.where(F.length("word") >= 5).groupBy("word").agg(F.count("*").alias("n")).where("n >= 3")
+    return spelling.variants(counted)
