@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graincheck.functions import percent_half_up, safe_ratio
@@ -111,6 +111,65 @@ def top_duplicate_keys(
     return top_duplicates(df, keys, limit, count_name="row_count", weight=weight)
 
 
+def profile_with_examples(
+    df: DataFrame, keys: str | Sequence[str], limit: int = 5, tolerance: float = 1.001, weight: str | None = None
+) -> DataFrame:
+    """``key_profile`` and, for a table that fans out, its ``limit`` most repeated keys beside it.
+
+    The profile columns, then ``example_rank`` (from 1), the keys and ``row_count``: one row per
+    example. A table not flagged gives one row with those NULL. Profile and examples come from the
+    same grouped counts, so ``df`` is read and shuffled once.
+    """
+    keys = as_keys(keys)
+    check_columns(df, keys + ([weight] if weight else []), reserved=[*PROFILE_COLUMNS, "example_rank", "row_count"])
+    counts = group_counts(df, keys, weight)
+    examples = top_duplicate_keys(counts, keys, limit, weight=N)
+    # At most ``limit`` rows, so neither the ranking nor the join needs a shuffle.
+    rank = F.row_number().over(Window.orderBy(*order_largest_first("row_count", keys)))
+    examples = examples.select(rank.alias("example_rank"), *keys, "row_count")
+    return key_profile(counts, keys, tolerance, weight=N).join(
+        F.broadcast(examples), F.col("fanout_detected"), "left")
+
+
+#: Text longer than this is told apart by its digest, so that long values need no shuffle of their own.
+LONGEST_VALUE = 64
+
+
+def compact_text(value: Column) -> Column:
+    """A column as text of a bounded length; equal exactly where the values are.
+
+    Values longer than ``LONGEST_VALUE`` become their SHA-256, marked by a length that no short value has.
+    """
+    text = value.cast("string")
+    digest = F.rpad(F.sha2(text.cast("binary"), 256), LONGEST_VALUE + 1, "#")
+    return F.when(F.length(text) > LONGEST_VALUE, digest).otherwise(text)
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """Every column of a table: type, rows, NULLs and the exact number of distinct values.
+
+    One row per column: ``position`` (from 1), ``column_name``, ``data_type``, ``row_count``, ``null_rows``
+    and ``distinct_values`` (non-NULL; text as stored). All columns are counted in one pass: each row
+    gives one (column, value) pair per column, and the pairs are counted together, so
+    a value that fills a column is one row per map task by the time it is shuffled.
+    """
+    columns = df.sparkSession.createDataFrame(
+        [(n, name, kind) for n, (name, kind) in enumerate(df.dtypes, 1)],
+        "position int, column_name string, data_type string",
+    )
+    pairs = F.array(*(
+        F.struct(F.lit(n).alias("position"), compact_text(df[name]).alias("value")) for n, name in enumerate(df.columns, 1)
+    ))
+    counts = group_counts(df.select(F.inline(pairs)), ["position", "value"])
+    found = counts.groupBy("position").agg(
+        F.sum(N).alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col(N))).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    numbers = ["row_count", "null_rows", "distinct_values"]
+    return columns.join(found, "position", "left").select(
+        *columns.columns, *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in numbers))
+
+
 def oversized_groups(
     df: DataFrame,
     keys: str | Sequence[str],

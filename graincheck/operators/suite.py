@@ -3,6 +3,7 @@
 * ``growth_suite`` compares each table with its own baseline and drills into
   the key groups of those that grew;
 * ``run_checks`` applies declared checks and reports one row per check;
+* ``publish_if_passing`` lets readers see a new build only if its checks pass;
 * ``profile_tables`` profiles several tables' keys in one report;
 * ``write_and_profile`` writes a table, then profiles the files as written.
 """
@@ -19,6 +20,7 @@ from graincheck.functions import key_json
 from graincheck.operators._kernel import as_keys, total_rows
 from graincheck.operators.checks import check_key_ratio, check_not_null
 from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, unsorted_groups
+from graincheck.sources.store import stage
 
 SUMMARY_COLUMNS = ["model", "base_count", "model_count", "row_increase", "status"]
 DETAIL_COLUMNS = ["model", "group_key", "group_row_count", "percent_of_total"]
@@ -166,6 +168,23 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     return out.orderBy("__grain_pos").drop("__grain_pos")
 
 
+def publish_if_passing(
+    df: DataFrame, location: str, checks: Callable[[DataFrame], Sequence[Check]], name: str | None = None
+) -> DataFrame:
+    """Write ``df`` aside, check it as written, and publish it only if every check passes.
+
+    ``checks`` gives the checks of the written table. A build that fails one is never seen by readers
+    of ``location`` (``graincheck.sources.store.read_published``) or of ``name``; they keep the version
+    before it. Returns the results of ``run_checks``, one row per check, as they stood then.
+    """
+    build = stage(df, location)
+    results = run_checks(checks(build.table))
+    rows = results.collect()  # one per check
+    if all(row["passed"] for row in rows):
+        build.publish(name)
+    return df.sparkSession.createDataFrame(rows, results.schema)
+
+
 def profile_tables(specs: Sequence[tuple[str, DataFrame, Sequence[str]]], tolerance: float = 1.001) -> DataFrame:
     """Key profile of several tables in one report: ``model``, then ``key_profile``'s columns."""
     if not specs:

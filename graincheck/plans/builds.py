@@ -3,17 +3,19 @@
 Each job takes the Spark session and the folder holding the raw extracts,
 reads them with their declared schemas, writes its result under the workspace
 (``graincheck.sources.store``) as a new committed version that replaces an
-earlier build without deleting it, and returns the table as written. The
-session can also read the latest build by the model's name, for example with
-``spark.table("account_cases")``.
+earlier build without deleting it, and returns the table as written. Every
+session that shares the catalog can also read the latest build by the model's
+name, for example with ``spark.table("account_cases")``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graincheck.operators.profile import PROFILE_COLUMNS, key_profile, row_counts
+from graincheck.operators.profile import PROFILE_COLUMNS, describe_columns, key_profile, row_counts
 from graincheck.operators.suite import Check, key_ratio_check, not_null_check, run_checks
 from graincheck.operators.checks import check_base_count
 from graincheck.plans import models
@@ -22,9 +24,7 @@ from graincheck.sources.store import publish, workspace
 
 
 def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame, warehouse: str | None) -> DataFrame:
-    written = publish(df, f"{workspace(spark, data_dir, warehouse)}/{name}")
-    written.createOrReplaceTempView(name)
-    return written
+    return publish(df, f"{workspace(spark, data_dir, warehouse)}/{name}", name)
 
 
 def build_account_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -90,6 +90,21 @@ def build_and_test_models(spark: SparkSession, data_dir: str, warehouse: str | N
     return _write(spark, data_dir, "model_test_results", run_checks(checks), warehouse)
 
 
+def describe_models_by_name(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the three account models, then describe every column of the tables read by their names.
+
+    One row per model and column: ``model``, ``position``, ``column_name``, ``data_type``, ``row_count``,
+    ``null_rows`` and ``distinct_values`` (exact, NULL left out).
+    """
+    jobs = [build_account_cases, build_account_case_comments, build_account_cases_with_fix]
+    names = [job.__name__.removeprefix("build_") for job in jobs]
+    for job in jobs:
+        job(spark, data_dir, warehouse)
+    return reduce(DataFrame.unionByName, (
+        describe_columns(spark.table(name)).select(F.lit(name).alias("model"), "*") for name in names
+    ))
+
+
 def post_hook_profile_account_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write ``account_cases``, then profile the written table on ``account_id``.
 

@@ -9,6 +9,7 @@ be too large to store.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from graincheck.operators.profile import (
     id_profile,
     key_profile,
     oversized_groups,
+    profile_with_examples,
     top_duplicate_ids,
     top_duplicate_keys,
 )
+from graincheck.operators.references import find_references
 from graincheck.operators.repair import keep_first
 from graincheck.operators.suite import (
     SuiteEntry,
@@ -58,6 +61,30 @@ def analyze_fanout_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def fanout_profile_with_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key profile of the three account models on ``case_id``, each with its five most repeated cases.
+
+    One row per example (``example_rank``, ``case_id``, ``row_count``); a model that does not fan out
+    has one row without an example.
+    """
+    d = Desk(spark, data_dir)
+    tables = {
+        "account_cases": (models.account_cases_bag(d.accounts, d.cases), WEIGHT),
+        "account_case_comments": (models.account_case_comments_bag(d.accounts, d.cases, d.case_comments), WEIGHT),
+        "account_cases_with_fix": (models.account_cases_with_fix(d.accounts, d.cases, d.case_comments), None),
+    }
+    return reduce(DataFrame.unionByName, (
+        profile_with_examples(table, ["case_id"], weight=weight).select(F.lit(model).alias("model"), "*")
+        for model, (table, weight) in tables.items()
+    ))
+
+
+def map_join_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the raw extracts refer to another extract's ids, and how many rows a join gives."""
+    d = Desk(spark, data_dir)
+    return find_references({name: getattr(d, name) for name in ID_COLUMNS}, ID_COLUMNS)
+
+
 def _suite_entries(d: Desk) -> list[SuiteEntry]:
     # The declared suite: each model against its own baseline, with drill-down keys.
     return [

@@ -9,8 +9,9 @@ Nothing is ever overwritten or deleted. A table is a ``CommitLog``: every write
 goes to a fresh attempt folder, and only a row appended to the log's commit
 table makes it visible. A job that dies halfway leaves an attempt nobody reads,
 and the previous version stays current; a replayed batch is recognised by its
-id and skipped. ``publish`` replaces a table's contents this way, and
-``LatestTable`` appends new versions and merges them on read.
+id and skipped. ``publish`` replaces a table's contents this way, ``stage`` writes a
+version that can be tested before readers see it, and ``LatestTable`` appends new
+versions and merges them on read.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import hashlib
 import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,20 +114,29 @@ class CommitLog:
         """
         if not known_new and any(b == batch for b, _, _ in self.commits()):
             return None
+        attempt = self.write(batch, df)
+        self.commit(batch, attempt, covers)
+        return attempt
+
+    def write(self, batch: str, df: DataFrame) -> str:
+        """Write ``df`` as an attempt at ``batch`` that no reader sees yet; return the attempt."""
         attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(self._folder(batch, attempt))
+        df.write.mode("errorifexists").parquet(self.folder(batch, attempt))
+        return attempt
+
+    def commit(self, batch: str, attempt: str, covers: Sequence[str] = ()) -> None:
+        """Make a written attempt visible, in place of the batches that ``covers`` names."""
         # One writer per log: the clock orders its commits.
         seq = time.time_ns()
         self.spark.createDataFrame([(batch, attempt, seq, list(covers))], COMMITS_SCHEMA).write.mode("append").parquet(
             f"{self.location}/_commits")
-        return attempt
 
-    def _folder(self, batch: str, attempt: str) -> str:
+    def folder(self, batch: str, attempt: str) -> str:
         return f"{self.location}/data/batch={_token(batch)}/attempt={attempt}"
 
     def batch(self, batch: str, attempt: str, schema: StructType) -> DataFrame:
         """The rows of one committed batch."""
-        return self.spark.read.schema(schema).parquet(self._folder(batch, attempt))
+        return self.spark.read.schema(schema).parquet(self.folder(batch, attempt))
 
     def rows(self, schema: StructType) -> DataFrame:
         """Rows of every committed batch that no other covers, with their ``batch`` id; empty before the first."""
@@ -147,16 +158,60 @@ class CommitLog:
         )
 
 
-def publish(df: DataFrame, location: str) -> DataFrame:
+@dataclass(frozen=True)
+class StagedBuild:
+    """A new version of a table, written but not yet seen by its readers.
+
+    ``table`` reads it as written. ``publish`` makes it the current version; a build that is never
+    published stays aside, and readers keep the version before it.
+    """
+
+    log: CommitLog
+    batch: str
+    attempt: str
+    table: DataFrame
+
+    @property
+    def path(self) -> str:
+        """The folder that holds the build's files."""
+        return self.log.folder(self.batch, self.attempt)
+
+    def publish(self, name: str | None = None) -> DataFrame:
+        """Make the build current and return it; with ``name``, also readable as a table of that name."""
+        self.log.commit(self.batch, self.attempt)
+        if name is not None:
+            name_table(self.log.spark, name, self.path)
+        return self.table
+
+
+def stage(df: DataFrame, location: str) -> StagedBuild:
+    """Write ``df`` as the next version of the table at ``location`` without publishing it."""
+    log = CommitLog(df.sparkSession, location)
+    batch = f"publish-{uuid.uuid4().hex}"
+    attempt = log.write(batch, df)
+    return StagedBuild(log, batch, attempt, log.batch(batch, attempt, df.schema))
+
+
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``spark.table(name)`` and SQL read the Parquet files at ``path``.
+
+    The name is a view in the session's catalog, so every session that shares the catalog finds it.
+    Naming another version replaces the view in one step. A temporary view of that name is dropped,
+    since it would hide the new one.
+    """
+    spark.catalog.dropTempView(name)
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{quoted}`")
+
+
+def publish(df: DataFrame, location: str, name: str | None = None) -> DataFrame:
     """Replace the table at ``location`` with ``df`` and return it as written.
 
     The new contents become a new committed version; earlier versions stay on
     storage, untouched, and a failed write leaves the previous version current.
+    ``name`` makes the new version readable under that name (see ``name_table``).
     """
-    log = CommitLog(df.sparkSession, location)
-    batch = f"publish-{uuid.uuid4().hex}"
-    attempt = log.append(batch, df, known_new=True)
-    return log.batch(batch, attempt, df.schema)
+    return stage(df, location).publish(name)
 
 
 def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
