@@ -15,12 +15,14 @@ its ``weight`` argument.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graincheck.operators._kernel import check_columns
+from graincheck.operators.repair import Link
 
 WEIGHT = "weight"
 
@@ -72,6 +74,45 @@ def bag_left_join(
     )
 
 
-def bag_rows(bag: DataFrame, weight: str = WEIGHT) -> DataFrame:
-    """One row: how many rows the bag stands for (``row_count``)."""
-    return bag.agg(F.coalesce(F.sum(F.col(weight).cast("long")), F.lit(0)).cast("long").alias("row_count"))
+def forecast_rows(root: DataFrame, links: Sequence[Link]) -> DataFrame:
+    """How many rows ``join_chain(root, links)`` has after each link, without joining them.
+
+    One row per level: ``level`` (0 for ``root`` itself) and ``row_count``. Counts are passed upwards:
+    each table is counted per key, multiplied by what hangs below it, and summed for the
+    table above, so every join is one row per key however far the chain would expand. A count that does not
+    fit a ``long`` fails rather than wraps around.
+    """
+    levels = [
+        _expanded(root, None, {c: c for c in root.columns}, links[:n], 0)
+        .agg(F.coalesce(F.sum(WEIGHT), F.lit(0)).cast("long").alias("row_count"))
+        .select(F.lit(n).alias("level"), "row_count")
+        for n in range(len(links) + 1)
+    ]
+    return reduce(DataFrame.unionAll, levels)
+
+
+def _columns(link: Link) -> dict[str, str]:
+    """The columns that a link adds: name in the chain to name in the child."""
+    if isinstance(link.columns, Mapping):
+        return {name: source for source, name in link.columns.items()}
+    return {c: c for c in (link.child.columns if link.columns is None else link.columns)
+            if link.columns is not None or c != link.child_on}
+
+
+def _expanded(table: DataFrame, key: str | None, columns: Mapping[str, str], later: Sequence[Link], start: int) -> DataFrame:
+    """``table`` as a bag over ``key`` whose weights count the rows that ``later`` links make of it.
+
+    ``columns`` are those it adds to the chain; links that join on one of them hang below it. Links before
+    ``start`` belong to tables above.
+    """
+    below = [(n, link) for n, link in enumerate(later) if n >= start and link.parent_on in columns]
+    used = list(dict.fromkeys([*([key] if key else []), *(columns[link.parent_on] for _, link in below)]))
+    rows = table.where(F.col(key).isNotNull()) if key else table
+    bag = to_bag(rows, used) if used else rows.agg(F.count(F.lit(1)).alias(WEIGHT))
+    for n, link in below:
+        counts = _expanded(link.child, link.child_on, _columns(link), later, n + 1).groupBy(
+            F.col(link.child_on).alias("__grain_rk")).agg(F.sum(WEIGHT).alias("__grain_rw"))
+        on = F.col(columns[link.parent_on]) == F.col("__grain_rk")
+        bag = bag.join(counts, on, "left").select(
+            *used, (F.col(WEIGHT) * F.coalesce("__grain_rw", F.lit(1))).alias(WEIGHT))
+    return bag

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graincheck.operators.bags import forecast_rows
 from graincheck.operators.profile import PROFILE_COLUMNS, describe_columns, key_profile, row_counts
+from graincheck.operators.repair import Link
 from graincheck.operators.suite import Check, key_ratio_check, not_null_check, run_checks
 from graincheck.operators.checks import check_base_count
 from graincheck.plans import models
@@ -105,6 +107,44 @@ def describe_models_by_name(spark: SparkSession, data_dir: str, warehouse: str |
     ))
 
 
+def guarded_model_builds(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, max_growth: float = 10.0
+) -> DataFrame:
+    """Forecast the rows of each joined model, and build only those within ``max_growth`` rows per baseline row.
+
+    One row per model: ``model``, ``base_count``, ``forecast_rows`` (exact, from counts per key),
+    ``growth_ratio``, ``status`` (``built`` or ``refused``) and ``written_rows``, counted in the table as
+    written and NULL for a refused model, of which nothing is joined or written.
+    """
+    d = Desk(spark, data_dir)
+    cases = Link(d.cases, "account_id", "account_id", ["case_id"])
+    comments = Link(d.case_comments, "case_id", "case_id", {"comment_id": "comment_id"})
+    history = Link(d.case_history, "case_id", "case_id", {"history_id": "history_id"})
+    # Model: the table it starts from, its links, how many of them its baseline has, and how to build it.
+    plans = {
+        "account_contacts": (d.accounts, [Link(d.contacts, "account_id", "account_id", ["contact_id"])], 0,
+                             lambda: models.account_contacts(d.accounts, d.contacts)),
+        "account_cases": (d.accounts, [cases], 0, lambda: models.account_cases(d.accounts, d.cases)),
+        "account_case_comments": (d.accounts, [cases, comments], 1,
+                                  lambda: models.account_case_comments(d.accounts, d.cases, d.case_comments)),
+        "account_case_history": (d.accounts, [cases, history], 1,
+                                 lambda: models.account_case_history(d.accounts, d.cases, d.case_history)),
+        "case_comments_history": (d.cases, [comments, history], 0,
+                                  lambda: models.case_comments_history(d.cases, d.case_comments, d.case_history)),
+    }
+    results = []
+    for model, (root, links, base_level, build) in plans.items():
+        levels = {row["level"]: row["row_count"] for row in forecast_rows(root, links).collect()}  # one per link
+        base, forecast = levels[base_level], levels[len(links)]
+        ratio = forecast / base if base else 0.0
+        allowed = ratio <= max_growth
+        written = _write(spark, data_dir, model, build(), warehouse).count() if allowed else None
+        results.append((model, base, forecast, ratio, "built" if allowed else "refused", written))
+    return spark.createDataFrame(
+        results, "model string, base_count bigint, forecast_rows bigint, growth_ratio double, status string, written_rows bigint"
+    )
+
+
 def post_hook_profile_account_cases(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write ``account_cases``, then profile the written table on ``account_id``.
 

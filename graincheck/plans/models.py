@@ -10,7 +10,7 @@
   apply the same patterns to the desk's other children.
 
 Every function takes DataFrames and returns a lazy DataFrame; the jobs in
-``graincheck.plans.jobs`` read the extracts and write the results.
+``graincheck.plans.builds`` read the extracts and write the results.
 """
 
 from __future__ import annotations
@@ -161,12 +161,25 @@ def account_case_history(accounts: DataFrame, cases: DataFrame, history: DataFra
         [
             Link(cases, "account_id", "account_id",
                  {**{c: c for c in CASE_COLUMNS}, "created_date": "case_created_date"}),
-            Link(history, "case_id", "case_id",
-                 ["history_id", "field", "old_value", "new_value", "changed_at"], split_hot_keys="auto"),
+            Link(history, "case_id", "case_id", HISTORY_COLUMNS, split_hot_keys="auto"),
         ],
     )
 
 
+HISTORY_COLUMNS = ["history_id", "field", "old_value", "new_value", "changed_at"]
+
+
+def case_comments_history(cases: DataFrame, comments: DataFrame, history: DataFrame) -> DataFrame:
+    """Case rows with every comment and every field change, which multiply each other.
+
+    Count its rows with ``forecast_rows`` before building it: a busy case can make it too large to store.
+    """
+    return join_chain(cases, [
+        Link(comments, "case_id", "case_id", COMMENT_COLUMNS, split_hot_keys="auto"),
+        Link(history, "case_id", "case_id", HISTORY_COLUMNS, split_hot_keys="auto"),
+    ])
+
+
 def account_cases_with_history_fix(accounts: DataFrame, cases: DataFrame, history: DataFrame) -> DataFrame:
     """``ACCOUNT_CASE_GRAIN`` with ``change_count`` and ``latest_change_at``."""
     return rollup_children(

@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from graincheck.operators.bags import forecast_rows
+from graincheck.operators.repair import Link, join_chain
 from graincheck.plans import builds, history, mart, orders, reports
-from graincheck.sources.desk import ID_COLUMNS
+from graincheck.sources.desk import ID_COLUMNS, Desk
 from graincheck.sources.store import read_published
 
 
@@ -181,3 +183,50 @@ def test_fanout_profile_with_examples(spark, desk):
         for rank, (n, _, _, key) in enumerate(repeated[:5], 1):
             want[(*profile, percent, True, rank, key, -n)] += 1
     assert plain(reports.fanout_profile_with_examples(spark, desk).collect()) == want
+
+
+def test_guarded_model_builds(spark, desk, tmp_folder):
+    tables = {name: rows(desk, name) for name in ("accounts", "cases", "contacts")}
+    per_case = [Counter(r["case_id"] for r in rows(desk, name)) for name in ("case_comments", "case_history")]
+    contacts = Counter(r["account_id"] for r in tables["contacts"])
+    joined = [r["case_id"] for r in joined_comment_models(desk)["account_cases"]]
+
+    def fanned(keys, *counts) -> int:
+        """Rows of a left join of ``keys`` to children with these counts per key."""
+        total = 0
+        for key in keys:
+            n = 1
+            for count in counts:
+                n *= max(1, count[key]) if key is not None else 1
+            total += n
+        return total
+
+    account_ids = [r["account_id"] for r in tables["accounts"]]
+    forecasts = {
+        "account_contacts": (len(account_ids), fanned(account_ids, contacts)),
+        "account_cases": (len(account_ids), len(joined)),
+        "account_case_comments": (len(joined), fanned(joined, per_case[0])),
+        "account_case_history": (len(joined), fanned(joined, per_case[1])),
+        "case_comments_history": (len(tables["cases"]), fanned([r["case_id"] for r in tables["cases"]], *per_case)),
+    }
+    for limit in (10.0, 3.0):
+        want = Counter(
+            (model, base, n, n / base, "built" if n / base <= limit else "refused", n if n / base <= limit else None)
+            for model, (base, n) in forecasts.items()
+        )
+        assert plain(builds.guarded_model_builds(spark, desk, tmp_folder, limit).collect()) == want
+        assert {"built", "refused"} == {key[4] for key in want}
+
+
+def test_row_forecast_equals_the_join_at_each_level(spark, data_root):
+    desk = Desk(spark, f"{data_root}/sf0.001")
+    links = [
+        Link(desk.cases, "account_id", "account_id", {"case_id": "case", "contact_id": "who"}),
+        Link(desk.case_comments, "case", "case_id", ["comment_id"]),
+        Link(desk.contacts, "who", "contact_id", ["email"]),
+        Link(desk.case_history, "case", "case_id", ["field"]),
+        Link(desk.contacts, "account_id", "account_id", {"contact_name": "colleague"}),
+    ]
+    found = forecast_rows(desk.accounts, links)
+    assert [r["row_count"] for r in found.orderBy("level").collect()] == [
+        join_chain(desk.accounts, links[:n]).count() for n in range(len(links) + 1)]
