@@ -7,20 +7,25 @@
 * ``dedupe_comment_redeliveries`` keeps the first delivery of every comment;
 * ``upsert_cases_current`` merges case versions into a current-state table,
   merged on read;
+* ``snapshot_case_versions`` keeps every version with the period it was valid in;
 * ``incremental_account_case_comments`` keeps ``account_case_comments``
   current as comment files arrive, as a restartable stream.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincheck.functions import is_iso_date
 from graincheck.operators.ingest import split_valid
 from graincheck.operators.repair import keep_first
+from graincheck.operators.versions import version_periods
 from graincheck.plans import models
-from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table
+from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table, table_path
+from graincheck.sources.files import unseen_rows
 from graincheck.sources.store import CommitLog, LatestTable, publish, workspace
 from graincheck.streaming.changelog import read_files, run_available
 
@@ -80,26 +85,44 @@ def dedupe_comment_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
     return keep_first(comments, ["comment_id"], [F.col("loaded_at").asc()])
 
 
+def merge_new_files(spark: SparkSession, path: str, target: LatestTable) -> bool:
+    """Merge the files at ``path`` that ``target`` has not seen in their present version; False if there are none."""
+    new = unseen_rows(spark, path, target.schema, target.log)
+    if new is None:
+        return False
+    rows, files = new
+    return target.merge(f"files-{uuid.uuid4().hex}", rows, covers=files)
+
+
 def upsert_cases_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the files of the cases extract into the current-state cases table, newest version winning.
 
-    Cases are read as a file stream, so each run merges the files that arrived
-    since the last one. The target is merged on read (``LatestTable``): a
-    micro-batch is appended under its id, so a restart applies it at most once,
-    and a merge costs the batch, not the table. The current state keeps, per
-    ``case_id``, the version with the greatest ``last_modified``, in whatever
-    order versions arrive.
+    Each run merges the files that are new, or that were exported again under their old name, since the
+    last one. The target is merged on read (``LatestTable``): rows and the list of files
+    they came from are committed together, so a restart applies a file once, and a merge costs the
+    new files, not the table. The current state keeps, per ``case_id``, the version with the greatest
+    ``last_modified``, in whatever order versions arrive.
     """
     location = f"{workspace(spark, data_dir, warehouse)}/cases_current"
     target = LatestTable(spark, f"{location}/versions", CASES, ["case_id"], "last_modified")
-    run_available(
-        read_files(spark, data_dir, "cases", CASES).writeStream.foreachBatch(
-            lambda batch, batch_id: target.merge(str(batch_id), batch)),
-        f"{location}/_checkpoint",
-    )
+    merge_new_files(spark, table_path(data_dir, "cases"), target)
     return target.current()
 
 
+def snapshot_case_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the cases extract into the history of every case, and return each version with its period.
+
+    One row per ``case_id`` and ``last_modified``: the columns of the version, ``valid_from``, ``valid_to``
+    (NULL for the newest) and ``is_current``. Periods follow from the versions merged so far, so a
+    version that arrives late splits the period it falls into, and merging a version again changes nothing.
+    """
+    location = f"{workspace(spark, data_dir, warehouse)}/case_versions"
+    versions = LatestTable(spark, location, CASES, ["case_id", "last_modified"], "last_modified")
+    merge_new_files(spark, table_path(data_dir, "cases"), versions)
+    periods = version_periods(versions.current(), "case_id", "last_modified").drop("last_modified")
+    return periods.withColumn("is_current", F.col("valid_to").isNull())
+
+
 def incremental_account_case_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None
                                       ) -> DataFrame:
     """``account_case_comments`` kept current as comment files arrive.
@@ -118,6 +141,7 @@ def incremental_account_case_comments(spark: SparkSession, data_dir: str, wareho
     run_available(
         comments.writeStream.foreachBatch(lambda batch, batch_id: loaded.append(str(batch_id), batch)),
         f"{location}/_checkpoint",
+        table_path(data_dir, "case_comments"),
     )
     return models.account_case_comments(d.accounts, d.cases, loaded.rows(CASE_COMMENTS).drop("batch"))
 
@@ -156,3 +180,11 @@ SELECT case_id, account_id, contact_id, subject, priority, status, origin, creat
 FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY last_modified DESC) AS rn FROM cases)
 WHERE rn = 1
 """
+
+SNAPSHOT_CASE_VERSIONS_SQL = """
+SELECT case_id, account_id, contact_id, subject, priority, status, origin, created_date,
+       last_modified AS valid_from,
+       lead(last_modified) OVER (PARTITION BY case_id ORDER BY last_modified) AS valid_to,
+       lead(last_modified) OVER (PARTITION BY case_id ORDER BY last_modified) IS NULL AS is_current
+FROM (SELECT DISTINCT ON (case_id, last_modified) * FROM cases)
+"""

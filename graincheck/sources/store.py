@@ -101,6 +101,11 @@ class CommitLog:
         table = self._commit_table()
         return [] if table is None else [r["batch"] for r in self._uncovered(table).select("batch").distinct().collect()]
 
+    def covered(self) -> set[str]:
+        """Everything that committed batches cover: other batches, and files taken in."""
+        table = self._commit_table()
+        return set() if table is None else {r[0] for r in table.select(F.explode("covers")).distinct().collect()}
+
     @staticmethod
     def _uncovered(commits: DataFrame) -> DataFrame:
         return commits.join(commits.select(F.explode("covers").alias("batch")), "batch", "left_anti")
@@ -250,14 +255,17 @@ class LatestTable:
         self.order = [F.col(order).desc_nulls_last()] if isinstance(order, str) else list(order)
         self.compact_every = compact_every
 
-    def merge(self, batch_id: str, rows: DataFrame) -> bool:
-        """Append ``rows`` as batch ``batch_id``; False when it was already merged."""
+    def merge(self, batch_id: str, rows: DataFrame, covers: Sequence[str] = ()) -> bool:
+        """Append ``rows`` as batch ``batch_id``; False when it was already merged.
+
+        ``covers`` may name what the batch takes in, such as its files (``graincheck.sources.files``).
+        """
         if batch_id.startswith(self.COMPACTED):
             raise ValueError(f"batch ids starting with {self.COMPACTED!r} are reserved")
         commits = self.log.commits()
         if any(b == batch_id for b, _, _ in commits):
             return False
-        self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields]), known_new=True)
+        self.log.append(batch_id, rows.select(*[f.name for f in self.schema.fields]), known_new=True, covers=covers)
         if self.compact_every and len(commits) + 1 >= self.compact_every:
             if sum(not b.startswith(self.COMPACTED) for b in self.log.live()) >= self.compact_every:
                 self.compact()

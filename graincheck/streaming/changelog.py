@@ -12,13 +12,18 @@ an aggregate over them. Running values that only grow go through
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from graincheck.sources.files import file_versions
 from graincheck.sources.store import CommitLog, LatestTable
 
+_FILES = StructType().add("path", "string").add("version", "string")
+
 
 def stream_source_path(data_dir: str, name: str) -> str:
     """Path a file stream reads for one extract under ``data_dir``.
@@ -86,10 +91,24 @@ def read_latest(spark: SparkSession, location: str, schema: str | StructType, ke
     return LatestTable(spark, location, schema, keys, order).current()
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; rerunning resumes from ``checkpoint``."""
+def run_available(writer: DataStreamWriter, checkpoint: str, extract: str) -> None:
+    """Process everything available now, then stop; rerunning resumes from ``checkpoint``.
+
+    ``extract`` is the file or folder that the stream reads. A file stream never reads a name twice, so a file
+    that was changed after it was read would be missed without a word; this raises an error instead.
+    """
+    spark = SparkSession.active()
+    log = CommitLog(spark, f"{checkpoint}_files")
+    known = {r["path"]: r["version"] for r in log.rows(_FILES).collect()}  # one short row per file
+    present = {path: version for version, path in file_versions(spark, extract).items()}
+    changed = sorted(path for path, version in present.items() if known.get(path, version) != version)
+    if changed:
+        raise ValueError(f"files changed after the stream had read them; export them under new names: {changed[:5]}")
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
+    new = [(path, version) for path, version in present.items() if path not in known]
+    if new:
+        log.append(f"files-{uuid.uuid4().hex}", spark.createDataFrame(new, _FILES), known_new=True)

@@ -3,7 +3,8 @@
 Each job reads an extract as a file stream, keeps its state in the stream's
 checkpoint under the workspace, and processes what is available before
 returning the current result. Rerunning a job resumes from its checkpoint:
-files already processed are not read again and nothing is counted twice.
+files already processed are not read again and nothing is counted twice. A
+file that was changed after it was read stops the job with an error.
 
 Exact distinct counts need to remember every id seen, so those jobs keep
 their de-duplication state for as long as late rows may arrive. Unless the
@@ -17,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from graincheck.functions import safe_ratio
-from graincheck.operators.checks import check_key_ratio
 from graincheck.operators.profile import key_profile
-from graincheck.sources.desk import CASE_COMMENTS, USERS
+from graincheck.sources.desk import CASE_COMMENTS, USERS, table_path
 from graincheck.sources.store import workspace
 from graincheck.streaming.changelog import (
     merge_latest_batch,
@@ -53,18 +53,17 @@ def stream_comments_batch_checks(spark: SparkSession, data_dir: str, warehouse:
     results = f"{location}/results"
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        profile = key_profile(batch, ["comment_id"], tolerance=max_ratio)
-        failed = check_key_ratio(batch, ["comment_id"], max_ratio).select(F.lit(True).alias("failed"))
-        row = profile.crossJoin(failed.agg(F.count(F.lit(1)).alias("failures"))).select(
+        row = key_profile(batch, ["comment_id"], tolerance=max_ratio).select(
             F.col("total_rows").alias("row_count"),
             F.col("distinct_groups").alias("unique_combinations"),
             "fanout_ratio",
             F.lit(float(max_ratio)).alias("max_allowed_ratio"),
-            (F.col("failures") == 0).alias("passed"),
+            (~F.col("fanout_detected")).alias("passed"),
         )
         write_batch(row, results, batch_id)
 
-    run_available(_comments_stream(spark, data_dir).writeStream.foreachBatch(check), f"{location}/_checkpoint")
+    run_available(_comments_stream(spark, data_dir).writeStream.foreachBatch(check),
+                  f"{location}/_checkpoint", table_path(data_dir, "case_comments"))
     changes = read_changes(spark, results, "row_count bigint, unique_combinations bigint, fanout_ratio double, "
                                            "max_allowed_ratio double, passed boolean")
     return changes.select("batch_id", "row_count", "unique_combinations", "fanout_ratio", "max_allowed_ratio",
@@ -82,7 +81,7 @@ def stream_case_comments_dedup(spark: SparkSession, data_dir: str, warehouse: st
     table = f"{location}/table"
     deduped = _comments_stream(spark, data_dir).dropDuplicates(["comment_id"])
     run_available(deduped.writeStream.format("parquet").option("path", table).outputMode("append"),
-                  f"{location}/_checkpoint")
+                  f"{location}/_checkpoint", table_path(data_dir, "case_comments"))
     try:
         return spark.read.schema(CASE_COMMENTS).parquet(table)
     except AnalysisException:
@@ -109,7 +108,7 @@ def stream_comment_counts_per_case(spark: SparkSession, data_dir: str, warehouse
     )
     run_available(counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["case_id"], "comment_count")),
-        f"{location}/_checkpoint")
+        f"{location}/_checkpoint", table_path(data_dir, "case_comments"))
     return read_latest(spark, changes, "case_id string, comment_count bigint", ["case_id"], "comment_count")
 
 
@@ -124,7 +123,7 @@ def stream_key_profile_comments(spark: SparkSession, data_dir: str, warehouse: s
     per_id = _comments_stream(spark, data_dir).groupBy("comment_id").agg(F.count(F.lit(1)).alias("rows"))
     run_available(per_id.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["comment_id"], "rows")),
-        f"{location}/_checkpoint")
+        f"{location}/_checkpoint", table_path(data_dir, "case_comments"))
     latest = read_latest(spark, changes, "comment_id string, rows bigint", ["comment_id"], "rows")
     summary = latest.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
@@ -157,7 +156,7 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
     flat = latest.select("customer_id", F.col("v.rank.time").alias("created_at"), "v.name", "v.email")
     run_available(flat.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["customer_id"], [_newest().desc()])),
-        f"{location}/_checkpoint")
+        f"{location}/_checkpoint", table_path(data_dir, "users"))
     newest = read_latest(spark, changes, "customer_id bigint, created_at timestamp, name string, email string",
                          ["customer_id"], [_newest().desc()])
     return newest.select("customer_id", "name", "email", "created_at")
@@ -181,7 +180,7 @@ def stream_daily_comment_volume(spark: SparkSession, data_dir: str, warehouse: s
     )
     run_available(daily.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: merge_latest_batch(batch, changes, batch_id, ["created_date"], "comments")),
-        f"{location}/_checkpoint")
+        f"{location}/_checkpoint", table_path(data_dir, "case_comments"))
     return read_latest(spark, changes, "created_date string, comments bigint", ["created_date"], "comments")
 
 

@@ -51,6 +51,29 @@ def test_upsert_merges_files_that_arrive_later(spark, desk, tmp_folder):
     assert rows(again) == rows(found)
 
 
+def test_an_extract_exported_again_is_merged(spark, desk, tmp_folder):
+    folder, full = desk
+    os.makedirs(folder)
+    first = full.cases.orderBy("last_modified").limit(100)
+    for part in (first, full.cases, full.cases):
+        part.toPandas().to_parquet(f"{folder}/cases.parquet", coerce_timestamps="us", index=False)
+        current = ingest.upsert_cases_current(spark, folder, f"{tmp_folder}/wh")
+        versions = ingest.snapshot_case_versions(spark, folder, f"{tmp_folder}/wh")
+    expected = full.cases.groupBy("case_id").agg(F.max("last_modified"))
+    assert rows(current.select("case_id", "last_modified")) == rows(expected)
+    assert versions.count() == full.cases.select("case_id", "last_modified").distinct().count()
+    assert rows(versions.where("is_current").select("case_id", "valid_from")) == rows(expected)
+
+
+def test_a_stream_reports_a_file_that_changed(spark, desk, tmp_folder):
+    folder, full = desk
+    add_file(full.case_comments.limit(50), f"{folder}/case_comments.parquet", "1")
+    jobs.stream_daily_comment_volume(spark, folder, f"{tmp_folder}/wh")
+    add_file(full.case_comments, f"{folder}/case_comments.parquet", "1")
+    with pytest.raises(ValueError, match="changed"):
+        jobs.stream_daily_comment_volume(spark, folder, f"{tmp_folder}/wh")
+
+
 def test_incremental_model_gains_comments_of_late_cases_and_accounts(spark, desk, data_root, tmp_folder):
     folder, full = desk
     add_file(full.case_comments, f"{folder}/case_comments.parquet", "1")

@@ -38,6 +38,7 @@ CASES = [
     (ingest.quarantine_case_comments, ingest.QUARANTINE_CASE_COMMENTS_SQL),
     (assertions.orphan_case_comments, assertions.ORPHAN_CASE_COMMENTS_SQL),
     (ingest.upsert_cases_current, ingest.UPSERT_CASES_CURRENT_SQL),
+    (ingest.snapshot_case_versions, ingest.SNAPSHOT_CASE_VERSIONS_SQL),
     (ingest.ingest_accounts_dedup, ingest.INGEST_ACCOUNTS_DEDUP_SQL),
     (ingest.dedupe_comment_redeliveries, ingest.DEDUPE_COMMENT_REDELIVERIES_SQL),
     (ingest.incremental_account_case_comments, models.ACCOUNT_CASE_COMMENTS_SQL),
