@@ -87,11 +87,8 @@ def dedupe_comment_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def merge_new_files(spark: SparkSession, path: str, target: LatestTable) -> bool:
     """Merge the files at ``path`` that ``target`` has not seen in their present version; False if there are none."""
-    new = unseen_rows(spark, path, target.schema, target.log)
-    if new is None:
-        return False
-    rows, files = new
-    return target.merge(f"files-{uuid.uuid4().hex}", rows, covers=files)
+    rows, files = unseen_rows(spark, path, target.schema, target.log.covered())
+    return bool(files) and target.merge(f"files-{uuid.uuid4().hex}", rows, covers=files)
 
 
 def upsert_cases_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

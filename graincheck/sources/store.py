@@ -285,3 +285,22 @@ class LatestTable:
         covered = self.log.live()
         attempt = self.log.append(batch, self.current(), known_new=True, covers=covered)
         return self.log.batch(batch, attempt, self.schema)
+
+
+class TallyTable(LatestTable):
+    """A table of running totals: one row per ``keys``, kept by adding up signed changes.
+
+    A batch holds changes: ``sums`` are added and may be negative, ``maxes`` only rise. A key whose first
+    sum is zero is gone. Like any ``LatestTable`` it is merged on read and compacts itself.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: list[str],
+                 sums: list[str], maxes: list[str], compact_every: int | None = 32):
+        super().__init__(spark, location, schema, keys, keys[0], compact_every)
+        self.sums, self.maxes = list(sums), list(maxes)
+
+    def current(self) -> DataFrame:
+        """One row per key that is there: its sums and maxima over all changes merged so far."""
+        totals = self.log.rows(self.schema).groupBy(*self.keys).agg(
+            *(F.sum(c).alias(c) for c in self.sums), *(F.max(c).alias(c) for c in self.maxes))
+        return totals.where(F.col(self.sums[0]) != 0)

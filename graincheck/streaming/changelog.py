@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from graincheck.sources.files import file_versions
+from graincheck.sources.files import file_versions, refuse_changed
 from graincheck.sources.store import CommitLog, LatestTable
 
-_FILES = StructType().add("path", "string").add("version", "string")
-
 
 def stream_source_path(data_dir: str, name: str) -> str:
     """Path a file stream reads for one extract under ``data_dir``.
@@ -99,16 +97,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str, extract: str) -> No
     """
     spark = SparkSession.active()
     log = CommitLog(spark, f"{checkpoint}_files")
-    known = {r["path"]: r["version"] for r in log.rows(_FILES).collect()}  # one short row per file
-    present = {path: version for version, path in file_versions(spark, extract).items()}
-    changed = sorted(path for path, version in present.items() if known.get(path, version) != version)
-    if changed:
-        raise ValueError(f"files changed after the stream had read them; export them under new names: {changed[:5]}")
+    known, present = log.covered(), file_versions(spark, extract)
+    refuse_changed(present, known)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
-    new = [(path, version) for path, version in present.items() if path not in known]
+    new = sorted(present.keys() - known)
     if new:
-        log.append(f"files-{uuid.uuid4().hex}", spark.createDataFrame(new, _FILES), known_new=True)
+        # The log holds no rows, only the names of the files read.
+        log.append(f"files-{uuid.uuid4().hex}", spark.createDataFrame([], "path string"), known_new=True, covers=new)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graincheck.functions import percent_half_up
-from graincheck.plans import assertions, builds, ingest
+from graincheck.plans import assertions, builds, incremental, ingest
 from graincheck.sources.desk import Desk
 from graincheck.streaming import jobs
 
@@ -88,6 +88,33 @@ def test_incremental_model_gains_comments_of_late_cases_and_accounts(spark, desk
     assert rows(found) == rows(expected)
 
 
+def test_signed_changes_equal_a_full_build(spark, desk, data_root, tmp_folder, monkeypatch):
+    folder, full = desk
+    expected = rows(builds.build_account_cases_with_fix(spark, f"{data_root}/sf0.001", f"{tmp_folder}/full"))
+
+    def run():
+        return rows(incremental.incremental_account_cases_with_fix(spark, folder, f"{tmp_folder}/wh"))
+
+    # Every table in three parts; comments come before their cases, and cases before their accounts.
+    for step in range(3):
+        for name, offset in (("case_comments", 0), ("cases", 1), ("accounts", 2)):
+            table = getattr(full, name)
+            part = F.pmod(F.xxhash64(*table.columns), F.lit(3)) == (step + offset) % 3
+            add_file(table.where(part), f"{folder}/{name}.parquet", str(step))
+        if step == 1:  # a run that dies before its commit leaves no trace
+            with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+                broken.setattr(incremental.TallyTable, "merge", lambda *_, **__: (_ for _ in ()).throw(RuntimeError()))
+                run()
+        found = run()
+        assert run() == found
+    assert found == expected
+
+    model = incremental.TallyTable(spark, f"{tmp_folder}/wh/incremental_account_cases_with_fix/model", incremental.CHANGES,
+                                   incremental.ACCOUNT_CASE_GRAIN, ["joined_rows", "comment_count"], ["latest_comment_date"])
+    model.compact()
+    assert run() == expected
+
+
 def test_one_off_growth_test_against_counted_rows(spark, data_root):
     full = Desk(spark, f"{data_root}/sf0.001")
     accounts = [r["account_id"] for r in full.accounts.collect()]
