@@ -60,3 +60,32 @@ def model_fanout_over_time(spark: SparkSession, data_dir: str, tolerance: float
         .select("load_month", (F.col(TOTAL) + F.col("so_far")).alias("total_rows"), F.col(GROUPS).alias("distinct_groups"))
         .select("*", ratio.alias("fanout_ratio"), (ratio > F.lit(float(tolerance))).alias("fanout_detected"))
     )
+
+
+def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments and field changes of every known case in one order, each event with its contents.
+
+    Stacked instead of joined, the two can't multiply each other. One row per event: ``case_id``,
+    ``event_no`` (from 1), ``event_at``, ``event_type``, ``event_id`` and the columns of its type.
+    Events are numbered within each month and then moved up by the case's earlier months,
+    so that even a case with a large share of all events is ordered by many tasks.
+    """
+    d = Desk(spark, data_dir)
+    comments = keep_first(d.case_comments, ["comment_id"], [F.col("loaded_at").asc()]).select(
+        "case_id", F.col("loaded_at").alias("event_at"), F.lit("comment").alias("event_type"),
+        F.col("comment_id").alias("event_id"), "comment_body")
+    rest = [F.col(c).asc_nulls_last() for c in d.case_history.columns if c != "history_id"]
+    changes = keep_first(d.case_history, ["history_id"], rest).select(
+        "case_id", F.col("changed_at").alias("event_at"), F.lit("change").alias("event_type"),
+        F.col("history_id").cast("string").alias("event_id"), "field", "old_value", "new_value")
+    events = comments.unionByName(changes, allowMissingColumns=True).withColumn("month", F.trunc(utc_date(F.col("event_at")), "month"))
+    events = events.join(d.cases.select("case_id").distinct(), "case_id", "left_semi")
+
+    earlier = Window.partitionBy("case_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = group_counts(events, ["case_id", "month"]).select(
+        "case_id", "month", F.coalesce(F.sum(N).over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("case_id", "month").orderBy("event_at", "event_type", "event_id"))
+    return events.withColumn("place", place).join(offsets, ["case_id", "month"]).select(
+        "case_id", (F.col("before") + F.col("place")).alias("event_no"), "event_at", "event_type", "event_id",
+        "comment_body", "field", "old_value", "new_value",
+    )

@@ -44,3 +44,21 @@ def overstated_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     share = F.when(F.col("order_total") == 0, F.lit(0.0)).otherwise(F.col("joined_total") / F.col("order_total"))
     return totals.withColumn("overstatement", share)
+
+
+def allocated_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value per supplier, each order's total split evenly over its line items.
+
+    One row per ``l_suppkey`` (NULL: orders without line items, or items without a supplier):
+    ``joined_rows``, ``order_count``, ``joined_total`` as the plain join would report it, and
+    ``allocated_total``, which adds up to the orders' own total.
+    """
+    lines = spark.read.parquet(f"{data_dir}/lineitem.parquet").groupBy(
+        F.col("l_orderkey").alias("o_orderkey"), "l_suppkey").agg(F.count("*").alias("own"))
+    rows = _orders_with_lines(spark, data_dir).join(lines, "o_orderkey", "left")
+    own, price = F.coalesce("own", F.lit(1)), F.col("price")
+    joined = price * own.cast("decimal(12,0)")
+    return rows.groupBy("l_suppkey").agg(
+        F.sum(own).alias("joined_rows"), F.count("*").alias("order_count"), _total(joined).alias("joined_total"),
+        _total((joined / F.col("rows").cast("decimal(12,0)")).cast("decimal(32,10)")).alias("allocated_total"),
+    )

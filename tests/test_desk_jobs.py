@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graincheck.operators.bags import forecast_rows
 from graincheck.operators.repair import Link, join_chain
-from graincheck.plans import builds, history, mart, orders, reports
+from graincheck.plans import builds, causes, history, mart, orders, reports
 from graincheck.sources.desk import ID_COLUMNS, Desk
 from graincheck.sources.store import read_published
 
@@ -230,3 +230,72 @@ def test_row_forecast_equals_the_join_at_each_level(spark, data_root):
     found = forecast_rows(desk.accounts, links)
     assert [r["row_count"] for r in found.orderBy("level").collect()] == [
         join_chain(desk.accounts, links[:n]).count() for n in range(len(links) + 1)]
+
+
+def test_allocated_order_totals(spark, desk):
+    lines, prices = by(rows(desk, "lineitem"), "l_orderkey"), {}
+    want = defaultdict(lambda: [0, set(), 0.0, 0.0])
+    for order in rows(desk, "orders"):
+        key, price = order["o_orderkey"], order["o_totalprice"] or 0
+        prices[key] = price
+        own = lines.get(key, [{"l_suppkey": None}])
+        for line in own:
+            total = want[line["l_suppkey"]]
+            total[:] = [total[0] + 1, total[1] | {key}, total[2] + price, total[3] + price / len(own)]
+    found = orders.allocated_order_totals(spark, desk).collect()
+    assert {r["l_suppkey"]: (r["joined_rows"], r["order_count"]) for r in found} == {k: (v[0], len(v[1])) for k, v in want.items()}
+    for row in found:
+        assert (row["joined_total"], row["allocated_total"]) == pytest.approx(tuple(want[row["l_suppkey"]][2:]))
+    assert sum(r["allocated_total"] for r in found) == pytest.approx(sum(prices.values()))
+
+
+def test_lost_and_multiplied_rows(spark, desk):
+    tables = {name: rows(desk, name) for name in ("accounts", "cases", "case_comments")}
+    uses = {name: Counter() for name in tables}
+    cases, comments = defaultdict(list), defaultdict(list)
+    for n, case in enumerate(tables["cases"]):
+        cases[case["account_id"]].append(n)
+    for n, comment in enumerate(tables["case_comments"]):
+        comments[comment["case_id"]].append(n)
+    total = 0
+    for a, account in enumerate(tables["accounts"]):
+        for c in cases.get(account["account_id"], [None]) if account["account_id"] is not None else [None]:
+            case_id = None if c is None else tables["cases"][c]["case_id"]
+            for m in comments.get(case_id, [None]) if case_id is not None else [None]:
+                total += 1
+                uses["accounts"][a] += 1
+                uses["cases"][c] += 1
+                uses["case_comments"][m] += 1
+    want = Counter()
+    for name, table in tables.items():
+        counts = [uses[name][n] for n in range(len(table))]
+        want[(name, len(table), counts.count(0), counts.count(1), sum(c > 1 for c in counts), sum(counts))] += 1
+    assert plain(causes.lost_and_multiplied_rows(spark, desk).collect()) == want
+    assert ("accounts", total) in {(key[0], key[5]) for key in want}
+
+
+def test_explain_duplicate_keys(spark, desk):
+    tables = {name: (rows(desk, name), key) for name, key in ID_COLUMNS.items()}
+    tables["account_case_comments"] = joined_comment_models(desk)["account_case_comments"], "case_id"
+    want = Counter()
+    for name, (table, key) in tables.items():
+        repeated = [group for group in by(table, key).values() if len(group) > 1]
+        for column in table[0].keys() - {key}:
+            want[(name, column, len(repeated), sum(len({r[column] for r in group}) > 1 for group in repeated))] += 1
+    assert plain(causes.explain_duplicate_keys(spark, desk).collect()) == want
+
+
+def test_case_timeline(spark, desk):
+    known = {r["case_id"] for r in rows(desk, "cases")} - {None}
+    events = defaultdict(list)
+    for comment_id, deliveries in by(rows(desk, "case_comments"), "comment_id").items():
+        first = min(deliveries, key=lambda r: r["loaded_at"])
+        events[first["case_id"]].append((utc(first["loaded_at"]), "comment", comment_id, first["comment_body"], None, None, None))
+    for history_id, (change, *_) in by(rows(desk, "case_history"), "history_id").items():
+        events[change["case_id"]].append(
+            (utc(change["changed_at"]), "change", str(history_id), None, change["field"], change["old_value"], change["new_value"]))
+    want = Counter(
+        (case_id, n, *event) for case_id, own in events.items() if case_id in known
+        for n, event in enumerate(sorted(own, key=lambda e: (e[0], e[1], e[2].encode())), 1)
+    )
+    assert plain(history.case_timeline(spark, desk).collect()) == want
