@@ -193,7 +193,7 @@ def score_corpus(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_c
     words = words.repartition("word")  # one shuffle serves both the counts and their way back
     corpus = F.sum("trained").over(Window.partitionBy("word"))
     known = words.withColumn("n", corpus).where("n != trained").select("owner", "at", "n", F.lit(None).cast("binary").alias("scores"))
-    known = known.union(_cell_scores(blocks).select("owner", "slice", F.lit(None).cast("long"), "scores"))
+    known = known.union(_cell_scores(blocks).select("owner", "slice", "slices", "scores"))
     sums = blocks.drop("words", "cell_counts").groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(
         _block_sums, "id long, n_tokens long, n_known long, log_counts double, score double"
     )
@@ -264,12 +264,13 @@ def _text_blocks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(build, schema)
 
 
-def _slices(cells: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings the cells of each slice together, and where all slices but the first start."""
+def _slices(cells: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings the cells of each slice together, the slices that have any, and where all but the first start."""
     mixed = cells.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
     part = (mixed % np.uint64(slices)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(1, slices))
+    present, starts = np.unique(part[order], return_index=True)
+    return order, present, starts[1:]
 
 
 class _Places:
@@ -296,7 +297,7 @@ class _Places:
 
 
 def _cell_scores(blocks: DataFrame) -> DataFrame:
-    """log10 of the probability of every block's cells: ``owner`` (the block), ``slice`` and packed ``scores``."""
+    """log10 of the probability of every block's cells: ``owner`` (the block), ``slice``, how many ``slices`` there are, packed ``scores``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,18 +313,19 @@ def _cell_scores(blocks: DataFrame) -> DataFrame:
     schema = "slice long, owner long, cells binary, scores binary"
 
     def sliced(owner: int | None, cells: np.ndarray, scores: np.ndarray | None) -> pa.RecordBatch:
-        order, starts = _slices(cells, slices)
-        values = [None] * slices if scores is None else [_packed(part) for part in np.split(scores[order], starts)]
+        # A row per slice that has cells: with many slices never more rows than cells.
+        order, present, starts = _slices(cells, slices)
+        values = [None] * len(present) if scores is None else [_packed(part) for part in np.split(scores[order], starts)]
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(range(slices), pa.int64()), pa.array([owner] * slices, pa.int64()),
+                pa.array(present, pa.int64()), pa.array([owner] * len(present), pa.int64()),
                 pa.array([_packed(part) for part in np.split(cells[order], starts)], pa.binary()), pa.array(values, pa.binary()),
             ],
             names=["slice", "owner", "cells", "scores"],
         )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column("cell").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        held = [(b.column("cell").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
         if held:
             cells, counts = map(np.concatenate, zip(*held))
             seen = counts > 0
@@ -345,20 +347,22 @@ def _cell_scores(blocks: DataFrame) -> DataFrame:
         found = [_packed(scores[np.searchsorted(known, _unpacked(r["cells"], np.int64))]) for r in asked]
         return pa.table({
             "owner": pa.array([r["owner"] for r in asked], pa.int64()),
-            "slice": pa.array([r["slice"] for r in asked], pa.int64()), "scores": pa.array(found, pa.binary()),
+            "slice": pa.array([r["slice"] for r in asked], pa.int64()),
+            "slices": pa.array([slices] * len(asked), pa.int64()), "scores": pa.array(found, pa.binary()),
         })
 
     # All contexts that end in the same two bytes meet in one task, and with them all they fall back on.
     ending = F.shiftright("cell", 8).bitwiseAND(F.lit(0xFFFF))
     model = cells.repartition(ending).mapInArrow(fit, schema)
     asked = blocks.select("block", "cells").mapInArrow(ask, schema)
-    return model.union(asked).groupBy("slice").applyInArrow(answer, "owner long, slice long, scores binary")
+    return model.union(asked).groupBy("slice").applyInArrow(answer, "owner long, slice long, slices long, scores binary")
 
 
 def _block_sums(block: pa.Table, known: pa.Table) -> pa.Table:
     """Each document's sums over its tokens and cells.
 
-    ``known`` has the corpus counts of words that differ from the block's own, and the scores of its cells by slice.
+    ``known`` has the corpus counts of words that differ from the block's own, and the scores of its cells by
+    slice (``at``, of ``n``).
     """
     row = {name: block.column(name)[0] for name in block.column_names}
     sizes = row["sizes"].values.to_numpy()
@@ -374,7 +378,8 @@ def _block_sums(block: pa.Table, known: pa.Table) -> pa.Table:
     parts = sorted((at, scores) for at, scores in zip(known["at"].to_numpy()[~is_word].tolist(), known["scores"].drop_null().to_pylist()))
     cells = _unpacked(row["cells"].as_py(), np.int64)
     cell_scores = np.empty(len(cells))
-    cell_scores[_slices(cells, len(parts))[0]] = np.concatenate([_unpacked(scores, np.float32) for _, scores in parts])
+    slices = int(known["n"].to_numpy()[~is_word][0])
+    cell_scores[_slices(cells, slices)[0]] = np.concatenate([_unpacked(scores, np.float32) for _, scores in parts])
     places, sums = _Places(cells), []
     for run in _runs(texts):
         own, first = _cells(run)

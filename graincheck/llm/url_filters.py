@@ -8,7 +8,8 @@ at or before its own key, and keeps those rules that still contain it and whose
 
 URLs are dealt evenly over sweeps by a hash of the whole URL row, so a host with a third of
 all URLs is spread like any other. Each sweep gets a copy of the rule rows, which are sorted and
-spilled like other rows and never have to fit in memory.
+spilled like other rows and never have to fit in memory. There are only so many sweeps that
+all copies together are no more than the URLs.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
     return parents.join(keyed, "key").groupBy(F.col("at").alias("key")).agg(F.collect_list("rule").alias("stack"))
 
 
+def sweep_count(urls: int, rule_hosts: int, partitions: int) -> int:
+    """How many sweeps to deal URLs over: enough for all tasks, unless copied rules would outnumber the URLs."""
+    return max(1, min(4 * partitions, urls // max(1, rule_hosts)))
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
@@ -62,13 +68,13 @@ def judge_urls(
     ``path``, ``rule`` (host and path, NULL if none fits) and ``verdict`` (``default`` if
     none fits). A NULL URL or one without ``://`` has an empty host and path and fits no rule.
     """
-    spark = pages.sparkSession
-    sweeps = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stacks = rule_stacks(rules)
+    sweeps = sweep_count(pages.count(), stacks.count(), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     url = F.col(url_col)
     urls = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"),
                         F.pmod(F.xxhash64(id_col, url_col), F.lit(sweeps)).alias("sweep"))
     urls = urls.withColumns({"key": host_key(F.col("host")), "is_url": F.lit(True)})
-    copies = rule_stacks(rules).select(
+    copies = stacks.select(
         "key", "stack", F.lit(False).alias("is_url"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sweeps - 1).cast("long"))).alias("sweep")
     )
     order = Window.partitionBy("sweep").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)

@@ -48,13 +48,25 @@ def test_bpe_equals_the_library_and_decodes_back(docs, empty, vocabulary):
 
     library = Tokenizer.from_str(vocabulary)
     coded = docs.select("doc_id", "text", bpe.encode_text("text", vocabulary).alias("ids"))
-    for row in coded.withColumn("back", bpe.decode_ids("ids", vocabulary)).collect():
-        assert row["back"] == row["text"]
+    both = bpe.encode_and_decode("text", vocabulary).alias("both")
+    for row in coded.select("*", bpe.decode_ids("ids", vocabulary).alias("back"), both).collect():
+        assert row["back"] == row["text"] and tuple(row["both"]) == (row["ids"], row["back"])
         if row["text"] is not None:
             assert row["ids"] == library.encode(row["text"], add_special_tokens=False).ids
     assert empty.select(bpe.encode_text("text", vocabulary)).collect() == []
 
 
+def test_token_file_ids_equal_the_library_on_whole_texts(data_root, vocabulary):
+    import pyarrow.parquet as pq
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(vocabulary)
+    texts = [t or "" for t in [*ODD, *pq.read_table(f"{data_root}/sf0.001/documents.parquet")["text"].to_pylist()]]
+    texts += ["Ünïcode ωορδς, don't. ª º ², हिन्दी", "l'été\n\n  naïve", "<|endoftext|>x<|endoftext|>"]
+    for text, ids in zip(texts, token_files.tokenize(texts, vocabulary)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_give_back_every_document(docs, empty, vocabulary, tmp_folder):
     encode = partial(token_files.tokenize, tokenizer_json=vocabulary)
     files = token_files.write_token_files(docs, tmp_folder, encode)
@@ -233,6 +245,22 @@ def test_toxicity_uses_every_telling_word(spark):
     assert all(chain.probabilities(word)[0] > 2 * chain.probabilities("")[0] for word in abuse)
 
 
+def test_held_out_predictions_rank_texts(spark, data_root, monkeypatch):
+    # Real labels: what the second model learns from must come from models that fit and tell texts apart.
+    fitted, stored = [], []
+    fit, keep = toxicity._fit, toxicity.pinned
+    monkeypatch.setattr(toxicity, "_fit", lambda *given: fitted.extend(fit(*given)) or fitted[-len(given[3]) :])
+    monkeypatch.setattr(toxicity, "pinned", lambda df: stored.append(keep(df)) or stored[-1])
+    docs, labels = (queries.table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    marks = {"quality": F.col("quality") == 1, "toxicity": F.col("toxic") == 1}
+    toxicity.train(docs, labels.withColumn("text", F.lit("other")), marks)
+    assert len(fitted) == 5 and all(np.abs(weights).max() < 20 for weights in fitted)
+    rows = stored[-1].select("earlier0", "label0").toPandas().sort_values("earlier0")
+    good = rows["label0"].to_numpy() == 1
+    # The share of pairs of a good and a poor text that are in the right order.
+    assert np.cumsum(~good)[good].sum() / (good.sum() * (~good).sum()) > 0.7
+
+
 def test_toxicity_report_follows_the_labels(spark, tmp_folder):
     # Made-up words stand for good and for abusive texts of any language.
     rows = [(n, "lumen " * (n % 2) + "zorgel " * (n % 5 == 0) + "und so fort", n % 2, int(n % 5 == 0)) for n in range(400)]
@@ -251,3 +279,26 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     assert 0.5 * docs.count() < len(found) < docs.count()
     assert all(r["n_tokens"] > 0 and r["decoded_sha256"] != hashlib.sha256(b"").hexdigest() for r in found.values())
     assert all(hashlib.sha256(",".join(map(str, r["ids"])).encode()).hexdigest() == r["ids_sha256"] for r in found.values())
+
+
+def test_rules_are_never_copied_more_often_than_there_are_urls():
+    for urls, hosts in ((10**11, 10**6), (1000, 4), (0, 3), (5, 100), (10**6, 0)):
+        sweeps = url_filters.sweep_count(urls, hosts, 20_000)
+        assert 1 <= sweeps <= 80_000 and (sweeps == 1 or sweeps * hosts <= urls)
+
+
+def test_cells_are_asked_for_in_proportion_to_the_corpus():
+    # With a slice for every few cells, a block sends rows for the slices that it has cells in, and no more.
+    cells = np.random.default_rng(4).integers(1 << 48, size=1000)
+    for slices in (1, 10, 10_000, 10_000_000):
+        order, present, starts = language_model._slices(cells, slices)
+        assert len(present) == len(starts) + 1 <= min(slices, len(cells))
+        assert sorted(order.tolist()) == list(range(1000))
+
+
+def test_scores_do_not_depend_on_the_number_of_slices(docs, monkeypatch):
+    trains = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))
+    whole = sorted(language_model.score_corpus(docs, trains).collect(), key=repr)
+    monkeypatch.setattr(language_model, "SLICE_CELLS", 3)
+    for a, b in zip(whole, sorted(language_model.score_corpus(docs, trains).collect(), key=repr), strict=True):
+        assert a == b
