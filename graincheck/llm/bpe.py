@@ -211,6 +211,29 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
     return encode(text)
 
 
+def encode_and_decode(text: Column | str, tokenizer_json: str) -> Column:
+    """A struct of each text's token ``ids`` and of the text ``decoded`` from them; NULL stays NULL in both.
+
+    Equals ``encode_text`` and then ``decode_ids``, in one pass with one copy of the vocabulary.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = codec(tokenizer_json)
+        for column in columns:
+            found: list[bytes] = []
+            for some in slices((value.as_py() or "" for value in column), 1_000_000):
+                found += coder.encode(some)
+            decoded = [
+                coder.decode(np.frombuffer(ids, dtype="<i4").tolist()) if value.is_valid else None
+                for ids, value in zip(found, column)
+            ]
+            yield pa.StructArray.from_arrays([int_lists(found, column), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        coder.memory.forget()
+
+    return run(text)
+
+
 def decode_ids(ids: Column | str, tokenizer_json: str) -> Column:
     """The text that token ids stand for; NULL stays NULL. Special tokens are written out."""
 
