@@ -2,8 +2,9 @@
 
 By Bayes' rule the evidence adds up in logarithms: how likely the text's letter triples are
 in each language, the language its markup declares, its address suffix, and how often its host
-publishes in that language. Host shares are smoothed towards the shares of the whole corpus, so
-a host with few documents says little. All tables are learnt from the corpus by grouped counts.
+publishes in that language. A host's shares are smoothed towards those of its domain, these towards the
+domain above, and at last towards the whole corpus, so a host with few documents says little. All
+tables are learnt from the corpus by grouped counts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graincheck.llm._shared import pinned
+from graincheck.operators.repair import join_children
 
 #: The answer for texts that fit no language of the corpus.
 UNKNOWN = "und"
@@ -77,6 +79,31 @@ def text_evidence(text: Column | str, profiles: dict[str, np.ndarray]) -> Column
     return weigh(text)
 
 
+def host_priors(shares: DataFrame, names: list[str], base: list[float]) -> DataFrame:
+    """Log prior of each language per ``host``, smoothed level by level.
+
+    ``shares`` counts documents (``n``) by ``host`` and ``text_language``. The whole corpus (``base``) is the
+    prior of a host's last label, that of ``org`` the prior of ``example.org``, and so on down to
+    the host itself: each level counts as much as its documents allow against ``HOST_PRIOR``.
+    """
+    hosts = shares.groupBy("host").agg(*(F.sum(F.when(F.col("text_language") == name, F.col("n")).otherwise(0)).alias(f"n{k}")
+                                         for k, name in enumerate(names)))
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    levels = hosts.select("*", F.posexplode(domains).alias("depth", "domain"))
+    counts = levels.groupBy("domain").agg(F.array(*(F.sum(f"n{k}").cast("double") for k in range(len(names)))).alias("counts"))
+    # Very many hosts can share a domain such as "com".
+    chains = join_children(counts, levels, "domain", ["host", "depth"], split_hot_keys="auto").groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "counts"))).alias("levels"))
+
+    def smoothed(prior: Column, level: Column) -> Column:
+        total = F.aggregate(level["counts"], F.lit(0.0), lambda a, b: a + b)
+        return F.zip_with(prior, level["counts"], lambda share, n: (n + HOST_PRIOR * share) / (total + HOST_PRIOR))
+
+    start = F.array(*(F.lit(float(b)) for b in base))
+    return chains.select("host", F.transform(F.aggregate("levels", start, smoothed), lambda p: F.log(p)).alias("prior"))
+
+
 def identify(
     docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
     declared: Column | None = None, suffix: Column | None = None, host: Column | None = None,
@@ -102,13 +129,7 @@ def identify(
     everywhere = {r["text_language"]: r["n"] for r in shares.groupBy("text_language").agg(F.sum("n").alias("n")).collect()}
     total = sum(everywhere.values()) + len(names)
     base = [(everywhere.get(name, 0) + 1) / total for name in names]
-    of_host = shares.where(F.col("host").isNotNull()).groupBy("host").agg(
-        F.sum("n").alias("host_docs"),
-        *(F.sum(F.when(F.col("text_language") == name, F.col("n")).otherwise(0)).alias(f"n{k}") for k, name in enumerate(names)),
-    )
-    of_host = of_host.select("host", F.array(
-        *(F.log((F.col(f"n{k}") + HOST_PRIOR * b) / (F.col("host_docs") + HOST_PRIOR)) for k, b in enumerate(base))
-    ).alias("prior"))
+    of_host = host_priors(shares.where(F.col("host").isNotNull()), names, base)
 
     def says(column: str, name: str, trust: float) -> Column:
         """Evidence of a declared language; one outside the corpus's languages says nothing."""

@@ -72,13 +72,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The token ids of every document, their number, and digests of the ids and of the decoded text."""
-    encoded = docs.select("doc_id", bpe.encode_text(whole_text("text"), vocabulary).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", bpe.encode_and_decode(whole_text("text"), vocabulary).alias("coded"))
+    return coded.select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -189,6 +189,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages_of(table(spark, data_dir, "documents")).withColumn("kept", F.col("language") != language_id.UNKNOWN)
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every web page from its text, its markup, and the address it lies at.
+
+    One row per page: ``page_id``, ``language``, ``probability`` and ``text_language``.
+    """
+    host = F.nullif(url_filters.host_of(F.col("url")), F.lit(""))
+    pages = table(spark, data_dir, "pages").select(
+        "page_id", host.alias("host"),
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ").alias("text"),
+        F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)), F.lit("")).alias("lang"),
+    )
+    profiles = language_id.language_profiles(pages)
+    return language_id.identify(
+        pages, profiles, id_col="page_id", declared=F.col("lang"), suffix=F.element_at(F.split("host", r"\."), -1), host=F.col("host"))
+
+
 def languages_of(docs: DataFrame) -> DataFrame:
     profiles = language_id.language_profiles(docs)
     return language_id.identify(docs, profiles, declared=F.col("lang"), host=F.col("source"))

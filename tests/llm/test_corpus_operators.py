@@ -245,6 +245,29 @@ def test_toxicity_uses_every_telling_word(spark):
     assert all(chain.probabilities(word)[0] > 2 * chain.probabilities("")[0] for word in abuse)
 
 
+def test_host_priors_are_smoothed_level_by_level(spark):
+    counts = {("a.example.org", "de"): 30, ("b.example.org", "en"): 2, ("org", "en"): 5, ("c.net", "de"): 1}
+    shares = spark.createDataFrame([(*key, n) for key, n in counts.items()], "host string, text_language string, n long")
+    names, base = ["de", "en"], [0.25, 0.75]
+    found = {r["host"]: r["prior"] for r in language_id.host_priors(shares, names, base).collect()}
+    assert found.keys() == {host for host, _ in counts}
+    for host, prior in found.items():
+        want, labels = base, host.split(".")
+        for depth in range(1, len(labels) + 1):
+            domain = ".".join(labels[-depth:])
+            n = [sum(c for (h, name), c in counts.items() if name == k and f".{h}".endswith(f".{domain}")) for k in names]
+            want = [(own + language_id.HOST_PRIOR * w) / (sum(n) + language_id.HOST_PRIOR) for own, w in zip(n, want)]
+        assert prior == pytest.approx(np.log(want).tolist())
+
+
+def test_pages_are_identified_by_all_evidence(spark, data_root):
+    pages = queries.table(spark, f"{data_root}/sf0.001", "pages")
+    found = {r["page_id"]: r for r in queries.page_languages(spark, f"{data_root}/sf0.001").collect()}
+    declared = {r["page_id"]: r["lang"] for r in pages.selectExpr("page_id", "regexp_extract(html, 'lang=\"([a-z]+)', 1) AS lang").collect()}
+    assert found.keys() == declared.keys()
+    assert np.mean([found[n]["language"] == lang for n, lang in declared.items()]) > 0.9
+
+
 def test_held_out_predictions_rank_texts(spark, data_root, monkeypatch):
     # Real labels: what the second model learns from must come from models that fit and tell texts apart.
     fitted, stored = [], []
