@@ -49,11 +49,6 @@ def check_columns(df: DataFrame, columns: Sequence[str], reserved: Sequence[str]
         raise ValueError(f"key columns {clash} clash with output columns {list(reserved)}")
 
 
-def row_weight(weight: str | None) -> Column:
-    """How many rows one input row stands for."""
-    return F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-
-
 def group_counts(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Rows per key combination, NULL a value: ``keys..., __grain_n``.
 

@@ -2,7 +2,7 @@
 
 For tables where an exact pass is too costly, these trade a bounded error for
 less work: HyperLogLog distinct counts, a Greenwald-Khanna quantile sketch,
-a sample-then-verify search for heavy keys, and a key-consistent sample for
+exact heavy keys from one grouped count, and a key-consistent sample for
 the rows-per-key ratio.
 """
 

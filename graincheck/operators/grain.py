@@ -4,11 +4,13 @@ A column set is a *grain* of a table when its distinct combinations (NULL a
 value) are as many as the table's distinct rows. ``minimal_grains`` finds every
 grain of up to ``max_width`` columns of which no proper subset is a grain.
 
-Three exact rules keep the work small:
+Four exact rules keep the work small:
 
 * supersets of single-column grains are skipped;
 * a set whose columns' distinct counts multiply to fewer than the rows cannot be
   a grain;
+* one collision proves that a set is no grain, and most sets collide within the first
+  ``SAMPLE_ROWS`` rows, so only those that don't are counted over the whole table;
 * two rows that collide on a set also collide on each of its columns. So sets
   containing the most selective column that is not a grain by itself (the
   *anchor*) are checked only on the rows whose anchor value is shared with
@@ -28,6 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows in which wider sets are first looked at.
+SAMPLE_ROWS = 20_000
+
+
 def _distinct_counts(rows: DataFrame, sets: list[tuple[str, ...]]) -> tuple[dict[tuple[str, ...], int], int]:
     """Distinct combinations of each column set (NULL a value) and the row count, in one job.
 
@@ -69,9 +75,10 @@ def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None
     """Minimal column sets of up to ``max_width`` columns identifying a distinct row of ``df``.
 
     Sets are returned in the table's column order, narrowest first. ``df``
-    should be checkpointed or written by the caller, since it is read three
+    should be checkpointed or written by the caller, since it is read up to three
     times: once for single columns, then once for the wider sets with the
-    anchor (over its colliding rows only) and once for the others.
+    anchor (over its colliding rows only) and once for the others, as far as
+    any of these are left after a look at the first rows.
     """
     columns = list(columns or df.columns)
     rows = df.select(*columns).distinct()
@@ -88,6 +95,9 @@ def minimal_grains(df: DataFrame, max_width: int = 3, columns: list[str] | None
             if prod(selectivity[c] for c in combo) < n:
                 continue
             (anchored if anchor in combo else others).append(combo)
+    if anchored or others:
+        counts, total = _distinct_counts(df.select(*columns).limit(SAMPLE_ROWS).distinct(), anchored + others)
+        anchored, others = ([s for s in sets if counts[s] == total] for sets in (anchored, others))
     unique = set()
     if anchored:
         counts, total = _distinct_counts(_colliding_rows(rows, anchor), anchored)

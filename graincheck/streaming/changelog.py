@@ -13,6 +13,8 @@ an aggregate over them. Running values that only grow go through
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +62,22 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap, unless the session names a store.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, off the JVM heap, unless the session names a store.
 
     Exact de-duplication keeps one state entry per id seen, which outgrows an
     executor's heap on large streams. A stream records its store in its
-    checkpoint, so a restart keeps the store it started with.
+    checkpoint, so a restart keeps the store it started with. The session's settings are left as they were.
     """
-    if spark.conf.get(STATE_STORE, None) is None:
+    unset = spark.conf.get(STATE_STORE, None) is None
+    if unset:
         spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
 
 
 def merge_latest_batch(batch: DataFrame, location: str, batch_id: int, keys: list[str], order) -> None:
@@ -99,8 +108,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str, extract: str) -> No
     log = CommitLog(spark, f"{checkpoint}_files")
     known, present = log.covered(), file_versions(spark, extract)
     refuse_changed(present, known)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with rocksdb_state(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error

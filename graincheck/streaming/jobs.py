@@ -23,7 +23,6 @@ from graincheck.sources.desk import CASE_COMMENTS, USERS, table_path
 from graincheck.sources.store import workspace
 from graincheck.streaming.changelog import (
     merge_latest_batch,
-    prefer_rocksdb_state,
     read_changes,
     read_files,
     read_latest,
@@ -33,7 +32,6 @@ from graincheck.streaming.changelog import (
 
 
 def _comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    prefer_rocksdb_state(spark)
     return read_files(spark, data_dir, "case_comments", CASE_COMMENTS)
 
 
@@ -149,7 +147,6 @@ def stream_users_latest(spark: SparkSession, data_dir: str, warehouse: str | Non
     """
     location = _location(spark, data_dir, "users_latest", warehouse)
     changes = f"{location}/changes"
-    prefer_rocksdb_state(spark)
     users = read_files(spark, data_dir, "users", USERS)
     latest = users.groupBy("customer_id").agg(
         F.max(F.struct(_newest().alias("rank"), F.col("name"), F.col("email"))).alias("v"))

@@ -130,8 +130,12 @@ small = st.one_of(st.none(), st.integers(0, 2))
 @SETTINGS
 @given(st.lists(st.tuples(small, small, small, small), min_size=1, max_size=12))
 def test_minimal_grains_match_brute_force(spark, rows):
-    from graincheck.operators.grain import minimal_grains
+    from unittest import mock
+
+    from graincheck.operators import grain
 
     columns = ["a", "b", "c", "d"]
     df = spark.createDataFrame(rows, "a long, b long, c long, d long")
-    assert minimal_grains(df, max_width=3) == brute_force_grains(rows, columns, 3)
+    # Looking at few rows first leaves more to count, and the same answer.
+    with mock.patch.object(grain, "SAMPLE_ROWS", 1 + len(rows) // 2):
+        assert grain.minimal_grains(df, max_width=3) == brute_force_grains(rows, columns, 3)
