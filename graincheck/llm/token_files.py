@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,52 +28,73 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graincheck.llm._shared import WordMemory, pinned, slices, word_chunks
+from graincheck.llm._shared import pinned, slices, word_chunks
+from graincheck.llm.bpe import PRETOKEN, byte_alphabet
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 _HAS_CHECKSUMS = 0x80
+#: The character that stands for each byte in a byte-level vocabulary.
+_LETTERS = byte_alphabet()
+
+
+class Words(dict):
+    """Packed ids of words, asked of the library's model when they first come up."""
+
+    #: Words are forgotten beyond this number, which bounds a worker's memory.
+    MOST = 300_000
+
+    def __init__(self, tokenize: Callable):
+        self.tokenize = tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        # Letters alone, with or without a space before them, are never cut.
+        parts = [word] if (word[1:] if word[:1] == " " else word).isalpha() else PRETOKEN.findall(word)
+        if len(parts) == 1:
+            tokens = self.tokenize(word.encode().decode("latin-1").translate(_LETTERS))
+            found = array("i", [token.id for token in tokens]).tobytes()
+        else:
+            found = b"".join([self[part] for part in parts])
+        self[word] = found
+        return found
 
 
 class LibraryEncoder:
     """The ``tokenizers`` library behind a memory of the words it has already encoded.
 
-    For tokenizers with a byte-level pre-tokenizer, which never joins two words.
+    Where the tokenizer cuts texts in the usual byte-level way, texts are cut here and only new words
+    are given to the library's model. Any other tokenizer encodes whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        #: Special tokens by their text; a text is always cut at them before anything else.
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
-        self.memory = WordMemory(self._word_ids)
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        """Ids of all texts in a row."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(e.ids for e in found), dtype="<i4")
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. A special token between them keeps them apart in a single call."""
-        if not self.special:
-            return [self._ids([word]).tobytes() for word in words]
-        mark, mark_id = next(iter(self.special.items()))
-        found: list[bytes] = []
-        for at in range(0, len(words), 2000):
-            ids = self._ids([mark.join([*words[at : at + 2000], ""])])
-            data, ends = ids.tobytes(), (np.flatnonzero(ids == mark_id) * 4).tolist()
-            found += [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
-        return found
+        cutter = self.tokenizer.pre_tokenizer
+        self.by_words = (
+            self.tokenizer.normalizer is None and isinstance(cutter, pre_tokenizers.ByteLevel)
+            and cutter.use_regex and not cutter.add_prefix_space
+        )
+        #: Texts of added tokens, which are looked for before a text is cut.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = Words(self.tokenizer.model.tokenize)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text. A text that spells a special token is encoded in one go."""
-        plain = [not any(mark in text for mark in self.special) for text in texts]
-        found = self.memory.join([word_chunks(text) if known else [] for text, known in zip(texts, plain)])
-        return [ids if known else self._ids([text]).tobytes() for text, ids, known in zip(texts, found, plain)]
+        """Packed 32-bit ids of each text."""
+        if len(self.words) > Words.MOST:
+            self.words.clear()
+        known = self.words.__getitem__
+        return [
+            b"".join(map(known, word_chunks(text))) if self.by_words and not any(mark in text for mark in self.added)
+            else self._whole(text)
+            for text in texts
+        ]
 
 
 @lru_cache(maxsize=2)
