@@ -221,14 +221,17 @@ def encode_and_decode(text: Column | str, tokenizer_json: str) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = codec(tokenizer_json)
         for column in columns:
-            found: list[bytes] = []
+            at = 0
+            # Results leave in parts, so a worker never holds those of a whole batch.
             for some in slices((value.as_py() or "" for value in column), 1_000_000):
-                found += coder.encode(some)
-            decoded = [
-                coder.decode(np.frombuffer(ids, dtype="<i4").tolist()) if value.is_valid else None
-                for ids, value in zip(found, column)
-            ]
-            yield pa.StructArray.from_arrays([int_lists(found, column), pa.array(decoded, pa.string())], ["ids", "decoded"])
+                found = coder.encode(some)
+                given = column.slice(at, len(found))
+                at += len(found)
+                decoded = [
+                    coder.decode(np.frombuffer(ids, dtype="<i4").tolist()) if value.is_valid else None
+                    for ids, value in zip(found, given)
+                ]
+                yield pa.StructArray.from_arrays([int_lists(found, given), pa.array(decoded, pa.string())], ["ids", "decoded"])
         coder.memory.forget()
 
     return run(text)
