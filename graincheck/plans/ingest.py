@@ -7,9 +7,7 @@
 * ``dedupe_comment_redeliveries`` keeps the first delivery of every comment;
 * ``upsert_cases_current`` merges case versions into a current-state table,
   merged on read;
-* ``snapshot_case_versions`` keeps every version with the period it was valid in;
-* ``incremental_account_case_comments`` keeps ``account_case_comments``
-  current as comment files arrive, as a restartable stream.
+* ``snapshot_case_versions`` keeps every version with the period it was valid in.
 """
 
 from __future__ import annotations
@@ -23,11 +21,9 @@ from graincheck.functions import is_iso_date
 from graincheck.operators.ingest import split_valid
 from graincheck.operators.repair import keep_first
 from graincheck.operators.versions import version_periods
-from graincheck.plans import models
-from graincheck.sources.desk import CASES, CASE_COMMENTS, Desk, read_table, table_path
+from graincheck.sources.desk import CASES, Desk, read_table, table_path
 from graincheck.sources.files import unseen_rows
-from graincheck.sources.store import CommitLog, LatestTable, publish, workspace
-from graincheck.streaming.changelog import read_files, run_available
+from graincheck.sources.store import LatestTable, publish, workspace
 
 
 def comment_rules() -> list:
@@ -120,29 +116,6 @@ def snapshot_case_versions(spark: SparkSession, data_dir: str, warehouse: str |
     return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def incremental_account_case_comments(spark: SparkSession, data_dir: str, warehouse: str | None = None
-                                      ) -> DataFrame:
-    """``account_case_comments`` kept current as comment files arrive.
-
-    Comments are read as a file stream; each micro-batch's rows are committed
-    under their batch id, so a replayed batch is applied once and the stream's
-    checkpoint reads each file once across restarts. The model is joined from
-    the comments loaded so far and the accounts and cases as they are now, so it
-    equals a full build even where a case, a case version or an account arrives
-    after its comments.
-    """
-    d = Desk(spark, data_dir)
-    location = f"{workspace(spark, data_dir, warehouse)}/incremental_account_case_comments"
-    loaded = CommitLog(spark, f"{location}/comments")
-    comments = read_files(spark, data_dir, "case_comments", CASE_COMMENTS)
-    run_available(
-        comments.writeStream.foreachBatch(lambda batch, batch_id: loaded.append(str(batch_id), batch)),
-        f"{location}/_checkpoint",
-        table_path(data_dir, "case_comments"),
-    )
-    return models.account_case_comments(d.accounts, d.cases, loaded.rows(CASE_COMMENTS).drop("batch"))
-
-
 INGEST_CASE_COMMENTS_CLEAN_SQL = """
 SELECT comment_id, case_id, comment_body, created_date, is_public, loaded_at
 FROM (

@@ -83,7 +83,7 @@ def test_incremental_model_gains_comments_of_late_cases_and_accounts(spark, desk
     ]):
         add_file(cases, f"{folder}/cases.parquet", str(step))
         add_file(accounts, f"{folder}/accounts.parquet", str(step))
-        found = ingest.incremental_account_case_comments(spark, folder, f"{tmp_folder}/wh")
+        found = incremental.incremental_account_case_comments(spark, folder, f"{tmp_folder}/wh")
     expected = builds.build_account_case_comments(spark, f"{data_root}/sf0.001", f"{tmp_folder}/full")
     assert rows(found) == rows(expected)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from graincheck.operators.ingest import merge_latest
 from graincheck.sources.store import CommitLog, LatestTable, _token, publish
-from graincheck.plans import builds, ingest, models
+from graincheck.plans import builds, incremental, ingest, models
 from graincheck.sources.desk import CASES, Desk
 from graincheck.streaming import jobs as streaming_jobs
 
@@ -65,16 +65,16 @@ def test_incremental_model_equals_full_build(spark, arriving_desk, tmp_folder):
     desk, arrive = arriving_desk
     warehouse = f"{tmp_folder}/wh"
     arrive()
-    first = ingest.incremental_account_case_comments(spark, desk, warehouse).count()
+    first = incremental.incremental_account_case_comments(spark, desk, warehouse).count()
     arrive()
     arrive()
-    result = ingest.incremental_account_case_comments(spark, desk, warehouse)
+    result = incremental.incremental_account_case_comments(spark, desk, warehouse)
     d = Desk(spark, desk)
     full = models.account_case_comments(d.accounts, d.cases, d.case_comments)
     assert first < result.count()
     assert Counter(map(tuple, result.collect())) == Counter(map(tuple, full.collect()))
     # A rerun with nothing new applies nothing twice.
-    again = ingest.incremental_account_case_comments(spark, desk, warehouse)
+    again = incremental.incremental_account_case_comments(spark, desk, warehouse)
     assert again.count() == full.count()
 
 

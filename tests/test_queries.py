@@ -41,7 +41,7 @@ CASES = [
     (ingest.snapshot_case_versions, ingest.SNAPSHOT_CASE_VERSIONS_SQL),
     (ingest.ingest_accounts_dedup, ingest.INGEST_ACCOUNTS_DEDUP_SQL),
     (ingest.dedupe_comment_redeliveries, ingest.DEDUPE_COMMENT_REDELIVERIES_SQL),
-    (ingest.incremental_account_case_comments, models.ACCOUNT_CASE_COMMENTS_SQL),
+    (incremental.incremental_account_case_comments, models.ACCOUNT_CASE_COMMENTS_SQL),
     (incremental.incremental_account_cases_with_fix, models.ACCOUNT_CASES_WITH_FIX_SQL),
     (streaming_jobs.stream_comment_counts_per_case, streaming_jobs.STREAM_COMMENT_COUNTS_PER_CASE_SQL),
     (streaming_jobs.stream_key_profile_comments, streaming_jobs.STREAM_KEY_PROFILE_COMMENTS_SQL),
