@@ -57,8 +57,8 @@ __all__ = [
     "Check", "CommitLog", "LatestTable", "Link", "StagedBuild", "SuiteEntry", "approx_distinct", "approx_quantiles",
     "attach_children", "attach_version", "bag_left_join", "check_against_base", "check_base_count", "check_join_growth",
     "check_key_ratio", "check_not_null", "check_row_growth", "child_count_distribution", "describe_columns",
-    "find_references", "forecast_rows", "growth_details", "growth_suite", "growth_summary", "heavy_hitters", "id_profile", "join_chain",
-    "join_children", "keep_first", "key_profile", "key_ratio_check", "merge_latest", "minimal_grains", "not_null_check",
+    "find_references", "forecast_rows", "growth_details", "growth_suite", "growth_summary", "heavy_hitters",
+    "id_profile", "join_chain", "join_children", "keep_first", "key_profile", "key_ratio_check", "merge_latest", "minimal_grains", "not_null_check",
     "oversized_groups", "pad_childless", "profile_tables", "profile_with_examples", "publish", "publish_if_passing",
     "read_published", "rollup_children", "row_counts", "run_checks", "sampled_key_ratio", "split_valid", "stage",
     "to_bag", "top_duplicate_ids", "top_duplicate_keys", "version_periods", "write_and_profile",

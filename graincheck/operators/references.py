@@ -33,7 +33,8 @@ def find_references(tables: Mapping[str, DataFrame], ids: Mapping[str, str]) ->
     number = {(name, column): n for n, (name, column, _, _) in enumerate(columns)}
     long = reduce(DataFrame.unionAll, (
         table.select(F.inline(F.array(*(
-            F.struct(F.lit(number[name, column]).alias("column"), F.lit(kind).alias("kind"), compact_text(table[column]).alias("value"))
+            F.struct(F.lit(number[name, column]).alias("column"), F.lit(kind).alias("kind"),
+                     compact_text(table[column]).alias("value"))
             for at, column, kind, _ in columns if at == name
         ))))
         for name, table in tables.items() if any(at == name for at, _, _, _ in columns)

@@ -141,7 +141,8 @@ def guarded_model_builds(
         written = _write(spark, data_dir, model, build(), warehouse).count() if allowed else None
         results.append((model, base, forecast, ratio, "built" if allowed else "refused", written))
     return spark.createDataFrame(
-        results, "model string, base_count bigint, forecast_rows bigint, growth_ratio double, status string, written_rows bigint"
+        results, "model string, base_count bigint, forecast_rows bigint, growth_ratio double, status string, "
+                 "written_rows bigint"
     )
 
 

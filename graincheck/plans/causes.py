@@ -65,7 +65,9 @@ def _differences(name: str, spread: DataFrame, columns: Sequence[str]) -> DataFr
     """One row per column: keys with more than one row, and those whose rows differ in the column."""
     counts = spread.where("rows > 1").agg(
         F.count(F.lit(1)).alias("keys"), *(F.count_if(f"differs_{c}").alias(f"n{n}") for n, c in enumerate(columns)))
-    each = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"n{n}").alias("differing_keys")) for n, c in enumerate(columns)))
+    each = F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{n}").alias("differing_keys")) for n, c in enumerate(columns)
+    ))
     return counts.select("keys", F.inline(each)).select(
         F.lit(name).alias("table_name"), "column_name", F.col("keys").alias("repeated_keys"), "differing_keys")
 

@@ -78,7 +78,8 @@ def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = keep_first(d.case_history, ["history_id"], rest).select(
         "case_id", F.col("changed_at").alias("event_at"), F.lit("change").alias("event_type"),
         F.col("history_id").cast("string").alias("event_id"), "field", "old_value", "new_value")
-    events = comments.unionByName(changes, allowMissingColumns=True).withColumn("month", F.trunc(utc_date(F.col("event_at")), "month"))
+    events = comments.unionByName(changes, allowMissingColumns=True)
+    events = events.withColumn("month", F.trunc(utc_date(F.col("event_at")), "month"))
     events = events.join(d.cases.select("case_id").distinct(), "case_id", "left_semi")
 
     earlier = Window.partitionBy("case_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)

@@ -53,7 +53,8 @@ def model_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataF
     ``joined_rows`` counts the account and case rows behind a group, padded ones included.
     """
     both = {name: old[name].unionByName(new[name]) for name in old}
-    comments = both["case_comments"].groupBy("case_id").agg(F.sum("comments").alias("comments"), F.max("latest").alias("latest"))
+    comments = both["case_comments"].groupBy("case_id").agg(
+        F.sum("comments").alias("comments"), F.max("latest").alias("latest"))
     fresh = _pairs(new["accounts"], both["cases"]).unionByName(_pairs(old["accounts"], new["cases"]))
     fresh = fresh.join(comments, "case_id", "left").withColumn("joined", F.col(WEIGHT))
     touched = old["cases"].join(new["case_comments"].select("case_id"), "case_id", "left_semi")
@@ -98,7 +99,8 @@ def comment_changes(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> tup
     copies = F.explode(F.array_repeat(F.lit(0), F.col(WEIGHT).cast("int"))).alias("copy")
     rows = rows.select(*ACCOUNT_CASE_GRAIN, *COMMENT_COLUMNS.values(), copies).drop("copy")
 
-    told = {name: frame["case_comments"].select("case_id").distinct() for name, frame in (("old", old), ("new", new), ("both", both))}
+    told = {name: tables["case_comments"].select("case_id").distinct()
+            for name, tables in (("old", old), ("new", new), ("both", both))}
     silent = fresh.join(told["both"], "case_id", "left_anti").select(*ACCOUNT_CASE_GRAIN, F.col(WEIGHT).alias("joined_rows"))
     answered = known.join(told["new"], "case_id", "left_semi").join(told["old"], "case_id", "left_anti").select(
         *ACCOUNT_CASE_GRAIN, (-F.col(WEIGHT)).alias("joined_rows"))
@@ -157,7 +159,9 @@ def incremental_account_case_comments(spark: SparkSession, data_dir: str, wareho
     padding = TallyTable(spark, f"{location}/padding", PADDING, ACCOUNT_CASE_GRAIN, ["joined_rows"], [])
 
     def fold(name: str, rows: DataFrame) -> DataFrame:
-        return rows.where("case_id IS NOT NULL").select("case_id", *COMMENT_COLUMNS) if name == "case_comments" else _folded(name, rows)
+        if name != "case_comments":
+            return _folded(name, rows)
+        return rows.where("case_id IS NOT NULL").select("case_id", *COMMENT_COLUMNS)
 
     taken, files, old, new = _take_in(spark, data_dir, location, padding.log.covered(), fold)
     model = CommitLog(spark, f"{location}/rows")

@@ -34,9 +34,10 @@ def case_mart(
     Columns of an unknown account or contact are NULL; a case without activity has counts of 0.
     """
     newest = keep_first(cases, ["case_id"], [F.col("last_modified").desc_nulls_last()])
+    said = _activity(comments, "comment_id", "created_date", "comment_count", "latest_comment_date")
+    changed = _activity(history, "history_id", "changed_at", "change_count", "latest_change_at")
     rows = (
-        newest.join(_activity(comments, "comment_id", "created_date", "comment_count", "latest_comment_date"), "case_id", "left")
-        .join(_activity(history, "history_id", "changed_at", "change_count", "latest_change_at"), "case_id", "left")
+        newest.join(said, "case_id", "left").join(changed, "case_id", "left")
         .join(_once(accounts, "account_id", ["account_name", "industry", "segment"]), "account_id", "left")
         .join(_once(contacts, "contact_id", ["contact_name", "email"]), "contact_id", "left")
     )
@@ -62,5 +63,6 @@ def publish_case_mart(spark: SparkSession, data_dir: str, warehouse: str | None
     d = Desk(spark, data_dir)
     root = workspace(spark, data_dir, warehouse)
     mart = case_mart(d.accounts, d.contacts, d.cases, d.case_comments, d.case_history)
-    publish(publish_if_passing(mart, f"{root}/case_mart", mart_checks, "case_mart"), f"{root}/case_mart_checks", "case_mart_checks")
+    results = publish_if_passing(mart, f"{root}/case_mart", mart_checks, "case_mart")
+    publish(results, f"{root}/case_mart_checks", "case_mart_checks")
     return read_published(spark, f"{root}/case_mart", mart.schema)
