@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graincheck.llm import decontamination, language_id, pii, queries, simhash
+from graincheck.llm._shared import pinned
 from graincheck.sources.store import shared_root
 
 
@@ -40,7 +41,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    masked = docs.withColumn("text", pii.mask_personal_data("text", pii.find_personal_data("text")))
+    # Stored in between: two Python functions in one Spark stage would keep two workers per core in memory.
+    found = pinned(docs.withColumn("personal_data", pii.find_personal_data("text")))
+    masked = found.withColumn("text", pii.mask_personal_data("text", "personal_data")).select(docs.columns)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 

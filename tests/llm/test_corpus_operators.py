@@ -304,6 +304,18 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     assert all(hashlib.sha256(",".join(map(str, r["ids"])).encode()).hexdigest() == r["ids_sha256"] for r in found.values())
 
 
+def test_masking_runs_one_python_function_at_a_time(docs, capsys):
+    import corpus_pipeline
+
+    text = "Made up for the test: write to a@b.com"
+    table = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(99, text)], "doc_id long, text string"))
+    masked = corpus_pipeline.mask_personal_data(docs.sparkSession, table, "")
+    masked.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    hidden = text.replace("a@b.com", "[EMAIL]")
+    assert by_id(masked)[99].asDict() == {"doc_id": 99, "text": hidden, "n_chars": len(hidden)}
+
+
 def test_rules_are_never_copied_more_often_than_there_are_urls():
     for urls, hosts in ((10**11, 10**6), (1000, 4), (0, 3), (5, 100), (10**6, 0)):
         sweeps = url_filters.sweep_count(urls, hosts, 20_000)
